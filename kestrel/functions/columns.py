@@ -63,7 +63,7 @@ def text_to_int(col: Column | str) -> Column:
     col = F.col(col) if isinstance(col, str) else col
     t = F.trim(col)
     ok = t.rlike(r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$")
-    whole = F.try_cast(t, "decimal(38,10)")
+    whole = t.try_cast("decimal(38,10)")
     truncated = F.when(whole >= 0, F.floor(whole)).otherwise(F.ceil(whole))
     in_range = (truncated >= F.lit(-2147483648)) & (truncated <= F.lit(2147483647))
     return F.when(ok & in_range, truncated.cast("int"))
