@@ -31,7 +31,7 @@ from kestrel.session import ship_package
 
 # Optimiser defaults of the classic Keras API the networks were specified in.
 DEFAULT_RATES = {"sgd": 0.01, "adam": 0.001, "rmsprop": 0.001, "adagrad": 0.01, "adadelta": 1.0}
-CHUNK = 1 << 20
+CHUNK = 1 << 18
 
 
 @dataclass
@@ -280,8 +280,12 @@ def train(spark: SparkSession, data: DataFrame, spec: NetworkSpec, sparse: bool
           valid: DataFrame | None = None, history: bool = False):
     """Train on prepared ``data`` (see ``prepare``); returns ``(params, history_rows)``.
 
-    ``history_rows`` holds per-epoch mean loss and accuracy on ``data`` and
-    ``valid`` when ``history`` is set.
+    Each communication round broadcasts the weights, runs local epochs in
+    every partition and averages the results.  Partitions synchronise after
+    every epoch; a single partition runs all epochs in one round, which is
+    exactly sequential mini-batch training.  With ``history`` the rounds are
+    one epoch long and ``history_rows`` holds per-epoch mean loss and
+    accuracy on ``data`` and ``valid``.
     """
     ship_package(spark)
     params = init_params(spec)
@@ -290,53 +294,60 @@ def train(spark: SparkSession, data: DataFrame, spec: NetworkSpec, sparse: bool
     state_shapes = [s.shape for s in state]
     spec_json = spec.to_json()
     n_params = sum(int(np.prod(s)) for s in shapes)
+    single = data.rdd.getNumPartitions() == 1
+    per_round = 1 if (history or not single) else spec.epochs
     rows = []
     step_base = 0
-    for epoch in range(spec.epochs):
+    epoch = 0
+    while epoch < spec.epochs:
+        local_epochs = min(per_round, spec.epochs - epoch)
         bc = spark.sparkContext.broadcast((_flatten(params), _flatten(state), step_base))
 
-        def local_epoch(batches, _epoch=epoch):
+        def local_round(batches, _first=epoch, _count=local_epochs):
             from pyspark import TaskContext
             sp = NetworkSpec.from_json(spec_json)
             flat_p, flat_s, base = bc.value
             ps = _unflatten(flat_p, [np.empty(s) for s in shapes])
             st = _unflatten(flat_s, [np.empty(s) for s in state_shapes])
             pid = TaskContext.get().partitionId()
-            pdf = pd.concat(list(batches), ignore_index=True) if batches is not None else None
+            pdf = pd.concat(batches, ignore_index=True) if batches else None
             if pdf is None or len(pdf) == 0:
                 return
             x = _matrix(pdf, sp.inputs, sparse)
             y = pdf["label"].to_numpy()
-            rng = np.random.default_rng([sp.seed, _epoch, pid])
-            order = rng.permutation(len(y))
             step = base
-            for start in range(0, len(y), sp.batch_size):
-                sel = order[start:start + sp.batch_size]
-                step += 1
-                g = gradients(sp, ps, x[sel], y[sel], rng)
-                apply_update(sp, ps, st, g, step)
+            for e in range(_first, _first + _count):
+                rng = np.random.default_rng([sp.seed, e, pid])
+                order = rng.permutation(len(y))
+                for start in range(0, len(y), sp.batch_size):
+                    sel = order[start:start + sp.batch_size]
+                    step += 1
+                    g = gradients(sp, ps, x[sel], y[sel], rng)
+                    apply_update(sp, ps, st, g, step)
             flat = np.concatenate([_flatten(ps), _flatten(st), [float(step - base)]]) * len(y)
             for c in range(0, len(flat), CHUNK):
                 yield pd.DataFrame({"chunk": [c // CHUNK], "n": [len(y)], "data": [flat[c:c + CHUNK].tobytes()]})
 
         part_schema = "chunk int, n long, data binary"
-        pieces = data.mapInPandas(lambda it: local_epoch(list(it)), part_schema)
+        pieces = data.mapInPandas(lambda it: local_round(list(it)), part_schema)
 
         def combine(pdf: pd.DataFrame) -> pd.DataFrame:
             total = sum(np.frombuffer(b, dtype=np.float64) for b in pdf["data"])
             return pd.DataFrame({"chunk": [int(pdf["chunk"].iloc[0])], "n": [int(pdf["n"].sum())],
                                  "data": [np.asarray(total).tobytes()]})
 
-        summed = pieces.groupBy("chunk").applyInPandas(combine, part_schema).collect()
-        summed.sort(key=lambda r: r["chunk"])
+        summed = sorted(pieces.groupBy("chunk").applyInPandas(combine, part_schema).toLocalIterator(),
+                        key=lambda r: r["chunk"])
         n_total = summed[0]["n"]
         flat = np.concatenate([np.frombuffer(r["data"], dtype=np.float64) for r in summed]) / n_total
+        del summed
         params = _unflatten(flat[:n_params], params)
         state = _unflatten(flat[n_params:-1], state) if state else state
         step_base += int(round(flat[-1]))
-        bc.unpersist()
+        bc.destroy()
+        epoch += local_epochs
         if history:
-            row = {"epoch": epoch + 1}
+            row = {"epoch": epoch}
             row["loss"], row["accuracy"] = evaluate(spark, data, spec, params, sparse)
             if valid is not None:
                 row["val_loss"], row["val_accuracy"] = evaluate(spark, valid, spec, params, sparse)
@@ -363,7 +374,7 @@ def evaluate(spark: SparkSession, data: DataFrame, spec: NetworkSpec, params, sp
 
     agg = data.mapInPandas(score, "loss double, hits long, n long").agg(
         F.sum("loss").alias("loss"), F.sum("hits").alias("hits"), F.sum("n").alias("n")).first()
-    bc.unpersist()
+    bc.destroy()
     if not agg["n"]:
         return None, None
     return agg["loss"] / agg["n"], agg["hits"] / agg["n"]
@@ -399,9 +410,14 @@ def predict(spark: SparkSession, df: DataFrame, spec: NetworkSpec, params, keys:
 
 
 def save_network(spark: SparkSession, path: str, spec: NetworkSpec, params, extra: dict | None = None) -> None:
-    """Weights as Parquet (one row per tensor) and settings as JSON under ``path``."""
-    rows = [(i, json.dumps(list(p.shape)), p.astype(np.float64).tobytes()) for i, p in enumerate(params)]
-    spark.createDataFrame(rows, "tensor int, shape string, data binary").coalesce(1) \
+    """Weights as Parquet (tensors cut into chunks of rows) and settings as JSON under ``path``."""
+    def rows():
+        for i, p in enumerate(params):
+            flat = p.astype(np.float64).ravel()
+            for c in range(0, max(len(flat), 1), CHUNK):
+                yield (i, c // CHUNK, json.dumps(list(p.shape)), flat[c:c + CHUNK].tobytes())
+
+    spark.createDataFrame(list(rows()), "tensor int, chunk int, shape string, data binary") \
         .write.mode("overwrite").parquet(f"{path}/weights")
     meta = {"spec": json.loads(spec.to_json()), **(extra or {})}
     spark.createDataFrame([(json.dumps(meta, sort_keys=True),)], "meta string").coalesce(1) \
@@ -412,6 +428,10 @@ def load_network(spark: SparkSession, path: str):
     """Inverse of ``save_network``: ``(spec, params, extra)``."""
     meta = json.loads(spark.read.text(f"{path}/settings").first()[0])
     spec = NetworkSpec.from_json(json.dumps(meta.pop("spec")))
-    rows = sorted(spark.read.parquet(f"{path}/weights").collect(), key=lambda r: r["tensor"])
-    params = [np.frombuffer(r["data"], dtype=np.float64).reshape(json.loads(r["shape"])).copy() for r in rows]
+    rows = sorted(spark.read.parquet(f"{path}/weights").toLocalIterator(), key=lambda r: (r["tensor"], r["chunk"]))
+    params = []
+    for t in sorted({r["tensor"] for r in rows}):
+        part = [r for r in rows if r["tensor"] == t]
+        flat = np.concatenate([np.frombuffer(r["data"], dtype=np.float64) for r in part])
+        params.append(flat.reshape(json.loads(part[0]["shape"])).copy())
     return spec, params, meta
