@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 from kestrel.operators.ordering import ordered_index
 
 
-def _null_if_flat(stat: Column, sd: Column) -> Column:
-    return F.when(sd > 0, stat)
+def _null_if_flat(stat: Column, c: Column) -> Column:
+    """``stat`` unless the values are all equal (tested exactly, not by a rounded deviation)."""
+    return F.when(F.min(c) < F.max(c), stat)
 
 
 def moment_profile(df: DataFrame, measures: list[str] | tuple, by: list[str] | tuple = ()) -> DataFrame:
@@ -38,8 +39,8 @@ def moment_profile(df: DataFrame, measures: list[str] | tuple, by: list[str] | t
             F.avg(c).alias("mean"),
             F.max(c).alias("max"),
             sd.alias("stddev"),
-            _null_if_flat(F.skewness(c), sd).alias("skewness"),
-            _null_if_flat(F.kurtosis(c) + F.lit(3.0), sd).alias("kurtosis"),
+            _null_if_flat(F.skewness(c), c).alias("skewness"),
+            _null_if_flat(F.kurtosis(c) + F.lit(3.0), c).alias("kurtosis"),
         ).alias(f"_s_{m}"))
     wide = df.groupBy(*by).agg(*aggs)
     long = wide.select(*by, F.explode(F.array(*[F.col(f"_s_{m}") for m in measures])).alias("s"))
@@ -73,7 +74,8 @@ def pair_correlations(df: DataFrame, measures: list[str] | tuple) -> DataFrame:
         n = F.count(xa)
         cov = F.covar_pop(xa, xb)
         sa, sb = F.stddev_pop(xa), F.stddev_pop(xb)
-        corr = F.when((n >= 2) & (sa > 0) & (sb > 0), cov / (sa * sb))
+        varies = (F.min(xa) < F.max(xa)) & (F.min(xb) < F.max(xb))
+        corr = F.when((n >= 2) & varies, cov / (sa * sb))
         aggs.append(F.struct(n.alias("n"), F.when(n > 0, cov).alias("covariance"),
                              corr.alias("correlation")).alias(f"_p{k}"))
     wide = df.agg(*aggs)

@@ -20,7 +20,7 @@ m AS (
   FROM v GROUP BY measure
 )
 SELECT m.measure, CAST(m.n AS BIGINT) AS n, m.mn AS min, m.mean, m.mx AS max, m.sd AS stddev,
-       CASE WHEN m.sd > 0 THEN avg(power((v.value - m.mean) / m.sd, 3)) END AS skewness,
-       CASE WHEN m.sd > 0 THEN avg(power((v.value - m.mean) / m.sd, 4)) END AS kurtosis
+       CASE WHEN m.mn < m.mx THEN avg(power((v.value - m.mean) / m.sd, 3)) END AS skewness,
+       CASE WHEN m.mn < m.mx THEN avg(power((v.value - m.mean) / m.sd, 4)) END AS kurtosis
 FROM m JOIN v ON v.measure = m.measure
 GROUP BY m.measure, m.n, m.mn, m.mean, m.mx, m.sd
