@@ -44,10 +44,16 @@ def predict_class(model: PipelineModel, df: DataFrame) -> DataFrame:
     return out.withColumn("prediction", F.col("_pred").cast("int")).select(*keep)
 
 
-def fit_kmeans(df: DataFrame, features: list[str], k: int = 2, seed: int = 1):
-    """K-means with squared Euclidean distance on raw features."""
+def fit_kmeans(df: DataFrame, features: list[str], k: int = 2, seed: int = 1, max_iter: int = 1000):
+    """K-means with squared Euclidean distance on raw features, run to convergence.
+
+    With zero tolerance Lloyd's iterations stop only when no centre moves,
+    so every centre is the mean of its members and every point is nearest
+    its own centre.
+    """
     assembled = VectorAssembler(inputCols=list(features), outputCol="_features").transform(df)
-    model = KMeans(k=k, seed=seed, featuresCol="_features", predictionCol="_cluster").fit(assembled)
+    model = KMeans(k=k, seed=seed, maxIter=max_iter, tol=0.0, featuresCol="_features",
+                   predictionCol="_cluster").fit(assembled)
     return model, assembled
 
 

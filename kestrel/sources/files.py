@@ -48,9 +48,12 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None,
              multi_line: bool = True) -> DataFrame:
     """Read a CSV export with a header; every column is a string unless ``schema`` is given.
 
-    ``multi_line`` keeps quoted line breaks inside one record.
+    ``multi_line`` keeps quoted line breaks inside one record.  An empty
+    unquoted field reads as null and a quoted empty field (``""``) as the
+    empty string.
     """
     reader = (spark.read.option("header", True).option("quote", '"').option("escape", '"')
+              .option("nullValue", "\u0000").option("emptyValue", "")
               .option("multiLine", multi_line).option("inferSchema", False)
               .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
               .option("encoding", "UTF-8"))
