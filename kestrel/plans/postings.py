@@ -105,8 +105,8 @@ def text_length_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
 def description_word_frequencies(spark: SparkSession, data_dir: str, k: int = 150,
                                  stop_words=ENGLISH_STOP_WORDS) -> DataFrame:
     """The ``k`` most frequent description words, stop words removed: word-cloud counts."""
-    toks = drop_stop_words(word_tokens("job_description", min_len=2), stop_words)
-    words = postings(spark, data_dir).select(F.explode(toks).alias("word"))
+    words = postings(spark, data_dir).select(F.explode(word_tokens("job_description", min_len=2)).alias("word"))
+    words = words.where(~F.col("word").isin(list(stop_words)))
     counts = words.groupBy("word").agg(F.count(F.lit(1)).alias("count"))
     order = [F.col("count").desc(), F.col("word").asc()]
     top = counts.orderBy(*order).limit(k)

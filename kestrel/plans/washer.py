@@ -24,14 +24,21 @@ WINDOW_MEASURES = ("temperature", "voltage", "flowrate", "frequency", "hardness"
 WINDOW_FEATURES = tuple(f"{f}_{m}" for m in WINDOW_MEASURES for f in ("min", "max"))
 
 
-def readings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Distinct readings: repeated deliveries of a reading_id are kept once."""
-    return read_table(spark, data_dir, "washer_readings").dropDuplicates(["reading_id"])
+def readings(spark: SparkSession, data_dir: str, with_machine: bool = False) -> DataFrame:
+    """Distinct readings: repeated deliveries of a reading_id are kept once.
+
+    Copies are identical rows, so ``with_machine`` drops readings without a
+    machine before deduplication, where the filter reaches the Parquet scan.
+    """
+    df = read_table(spark, data_dir, "washer_readings")
+    if with_machine:
+        df = df.where(F.col("machine_id").isNotNull())
+    return df.dropDuplicates(["reading_id"])
 
 
 def sensor_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Moments of every measure per machine; readings without a machine are left out."""
-    df = readings(spark, data_dir).where(F.col("machine_id").isNotNull())
+    df = readings(spark, data_dir, with_machine=True)
     return moment_profile(df, WASHER_MEASURES, by=["machine_id"])
 
 
@@ -126,9 +133,8 @@ def _all_features_present():
 def window_frames(spark: SparkSession, data_dir: str, following: int = 10,
                   per_machine: bool = True, bucket_rows: int = 1 << 20) -> DataFrame:
     """Every reading with the min and max of each measure over itself and the next ``following``."""
-    df = readings(spark, data_dir).select("reading_id", "machine_id", "ts", *WINDOW_MEASURES)
-    if per_machine:
-        df = df.where(F.col("machine_id").isNotNull())
+    df = readings(spark, data_dir, with_machine=per_machine).select(
+        "reading_id", "machine_id", "ts", *WINDOW_MEASURES)
     by = ["machine_id"] if per_machine else []
     return forward_window(df, _window_aggregates(), ["ts", "reading_id"], following=following,
                           by=by, bucket_rows=bucket_rows)
@@ -245,3 +251,17 @@ def merge_readings(spark: SparkSession, batch: DataFrame, target: str) -> None:
         if existing is not None:
             rows = rows.join(existing, "reading_id", "left_anti")
         rows.write.mode("append").parquet(path)
+
+
+def late_arrivals(spark: SparkSession, data_dir: str, late_ms: int = 3_600_000) -> DataFrame:
+    """Per machine (null machine as its own row), distinct readings and those arriving late.
+
+    A reading is late when it arrives more than ``late_ms`` after it was
+    measured; ``late_share`` is late readings over all readings of the
+    machine.  Monitors the uplink of each machine.
+    """
+    delay = F.unix_micros(F.col("received_at")) / F.lit(1000) - F.col("ts")
+    return (readings(spark, data_dir).groupBy("machine_id")
+            .agg(F.count(F.lit(1)).alias("n"), F.count_if(delay > F.lit(late_ms)).alias("n_late"),
+                 F.max(delay).alias("max_delay_ms"))
+            .withColumn("late_share", F.col("n_late") / F.col("n")))
