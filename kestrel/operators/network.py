@@ -31,7 +31,7 @@ from kestrel.session import ship_package
 
 # Optimiser defaults of the classic Keras API the networks were specified in.
 DEFAULT_RATES = {"sgd": 0.01, "adam": 0.001, "rmsprop": 0.001, "adagrad": 0.01, "adadelta": 1.0}
-CHUNK = 1 << 18
+CHUNK = 1 << 16
 
 
 @dataclass
@@ -294,7 +294,9 @@ def train(spark: SparkSession, data: DataFrame, spec: NetworkSpec, sparse: bool
     state_shapes = [s.shape for s in state]
     spec_json = spec.to_json()
     n_params = sum(int(np.prod(s)) for s in shapes)
-    single = data.rdd.getNumPartitions() == 1
+    n_parts = data.rdd.getNumPartitions()
+    single = n_parts == 1
+    buckets = max(1, math.isqrt(n_parts - 1) + 1) if n_parts > 1 else 1
     per_round = 1 if (history or not single) else spec.epochs
     rows = []
     step_base = 0
@@ -326,17 +328,21 @@ def train(spark: SparkSession, data: DataFrame, spec: NetworkSpec, sparse: bool
                     apply_update(sp, ps, st, g, step)
             flat = np.concatenate([_flatten(ps), _flatten(st), [float(step - base)]]) * len(y)
             for c in range(0, len(flat), CHUNK):
-                yield pd.DataFrame({"chunk": [c // CHUNK], "n": [len(y)], "data": [flat[c:c + CHUNK].tobytes()]})
+                yield pd.DataFrame({"chunk": [c // CHUNK], "bucket": [pid % buckets], "n": [len(y)],
+                                    "data": [flat[c:c + CHUNK].tobytes()]})
 
-        part_schema = "chunk int, n long, data binary"
+        part_schema = "chunk int, bucket int, n long, data binary"
         pieces = data.mapInPandas(lambda it: local_round(list(it)), part_schema)
 
         def combine(pdf: pd.DataFrame) -> pd.DataFrame:
             total = sum(np.frombuffer(b, dtype=np.float64) for b in pdf["data"])
-            return pd.DataFrame({"chunk": [int(pdf["chunk"].iloc[0])], "n": [int(pdf["n"].sum())],
+            return pd.DataFrame({"chunk": [int(pdf["chunk"].iloc[0])], "bucket": [0], "n": [int(pdf["n"].sum())],
                                  "data": [np.asarray(total).tobytes()]})
 
-        summed = sorted(pieces.groupBy("chunk").applyInPandas(combine, part_schema).toLocalIterator(),
+        # Two-level sum: partitions are first combined in sqrt(P) buckets per chunk,
+        # so no group ever holds more than about sqrt(P) chunks.
+        partial = pieces.groupBy("chunk", "bucket").applyInPandas(combine, part_schema)
+        summed = sorted(partial.groupBy("chunk").applyInPandas(combine, part_schema).toLocalIterator(),
                         key=lambda r: r["chunk"])
         n_total = summed[0]["n"]
         flat = np.concatenate([np.frombuffer(r["data"], dtype=np.float64) for r in summed]) / n_total

@@ -4,6 +4,8 @@ classifier with save/load and scoring, and a comparison of network settings.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -135,14 +137,19 @@ def digit_grid_search(spark: SparkSession, data_dir: str, epochs: int = 1) -> Da
     feats = _labelled(scaled(images(spark, data_dir)))
     train = nn.prepare(feats.where(F.col("subset") == "train"), "label", sparse=False)
     test = nn.prepare(feats.where(F.col("subset") == "test"), "label", sparse=False)
-    rows = []
-    for act in ACTIVATIONS:
-        for opt in OPTIMIZERS:
-            spec = nn.NetworkSpec(inputs=PIXELS, hidden=[512], outputs=10, activation=act, output="softmax",
-                                  optimizer=opt, epochs=epochs, batch_size=128)
-            params, _ = nn.train(spark, train, spec)
-            _, acc = nn.evaluate(spark, test, spec, params, sparse=False)
-            rows.append((act, opt, float(acc) if acc is not None else None))
+
+    def fit(setting):
+        act, opt = setting
+        spec = nn.NetworkSpec(inputs=PIXELS, hidden=[512], outputs=10, activation=act, output="softmax",
+                              optimizer=opt, epochs=epochs, batch_size=128)
+        params, _ = nn.train(spark, train, spec)
+        _, acc = nn.evaluate(spark, test, spec, params, sparse=False)
+        return act, opt, float(acc) if acc is not None else None
+
+    # The nine fits are independent Spark jobs; running them side by side keeps the cluster busy.
+    settings = [(a, o) for a in ACTIVATIONS for o in OPTIMIZERS]
+    with ThreadPoolExecutor(max_workers=3) as pool:
+        rows = list(pool.map(fit, settings))
     schema = T.StructType([T.StructField("activation", T.StringType()), T.StructField("optimizer", T.StringType()),
                            T.StructField("accuracy", T.DoubleType())])
     ranked = sorted(rows, key=lambda r: (-(r[2] if r[2] is not None else -1.0), r[0], r[1]))

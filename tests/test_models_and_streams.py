@@ -209,3 +209,20 @@ def test_json_export_round_trip(spark, small_dir):
     back = accel.json_export(spark, small_dir)
     table = read_table(spark, small_dir, "accel_samples")
     assert back.exceptAll(table).count() == 0 and table.exceptAll(back).count() == 0
+
+
+def test_multi_partition_training_learns(spark):
+    # Made-up, linearly separable points for the test.
+    rng = np.random.default_rng(4)
+    x = rng.normal(size=(800, 4))
+    y = (x[:, 0] + 0.5 * x[:, 1] > 0).astype(int)
+    df = spark.createDataFrame([(row.tolist(), int(label)) for row, label in zip(x, y)],
+                               "features array<double>, label int")
+    data = nn.prepare(df, "label", sparse=False, rows_per_partition=100)
+    assert data.rdd.getNumPartitions() > 1
+    spec = nn.NetworkSpec(inputs=4, hidden=[8], outputs=2, activation="relu", optimizer="adam",
+                          learning_rate=0.02, epochs=8, batch_size=16)
+    params, history = nn.train(spark, data, spec, history=True)
+    assert [r["epoch"] for r in history] == list(range(1, 9))
+    assert history[-1]["loss"] < history[0]["loss"]
+    assert nn.evaluate(spark, data, spec, params, sparse=False)[1] > 0.9
