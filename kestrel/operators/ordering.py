@@ -4,8 +4,9 @@
 on the order keys (so one hot key is spread over many partitions by its
 later sort columns), sorted within each partition, and checkpointed so that
 partition contents stay fixed even if an executor is lost.  Each partition's
-row count then gives its starting offset; the offsets table has one row per
-partition, so it is small by construction and is broadcast.
+row count then gives its starting offset: the count table has one row per
+partition, so it is small by construction; the running sums are taken on the
+driver and the offsets are broadcast back.
 
 ``forward_window`` builds on it: rows are cut into buckets of consecutive
 index values, each bucket borrows the first ``following`` rows of the next
@@ -39,11 +40,13 @@ def ordered_index(df: DataFrame, order_by: list[str], by: list[str] | tuple = ()
               .withColumn("_mono", F.monotonically_increasing_id())
               .checkpoint(eager=True))
     ranged = ranged.withColumn("_local", F.col("_mono") - F.shiftleft(F.col("_part").cast("long"), 33))
-    counts = ranged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
-    offsets = counts.select(
-        "_part",
-        F.coalesce(F.sum("_n").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)),
-                   F.lit(0)).alias("_offset"))
+    counts = sorted((r["_part"], r["_n"]) for r in
+                    ranged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n")).collect())
+    rows, total = [], 0
+    for part, n_rows in counts:
+        rows.append((part, total))
+        total += n_rows
+    offsets = spark.createDataFrame(rows, "_part int, _offset long")
     indexed = (ranged.join(F.broadcast(offsets), "_part")
                .withColumn(index_col, F.col("_offset") + F.col("_local")))
     if by:

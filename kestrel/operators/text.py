@@ -21,7 +21,7 @@ def rake_keywords(docs: DataFrame, keys: list[str], text: str,
     digits and underscores).  A phrase is a run of non-stop tokens separated
     only by white space; stop words and any other character end it.  A
     word's degree is the summed length (in tokens) of every phrase occurrence
-    that contains it.  Returns ``(keys..., word, degree, first_pos)`` where
+    that contains it, each occurrence counted once.  Returns ``(keys..., word, degree, first_pos)`` where
     ``first_pos`` is the 0-based position of the word's first token.
 
     Phrases are found inside each row with array functions; the only shuffle
@@ -44,11 +44,18 @@ def rake_keywords(docs: DataFrame, keys: list[str], text: str,
     base = docs.select(*keys, joined.alias("_joined"))
     phrases = base.select(*keys, F.explode(F.split("_joined", r"\|")).alias("_p"))
     words = phrases.select(*keys, F.filter(F.split(F.trim(F.col("_p")), " "), lambda w: w != "").alias("_w"))
-    words = words.where(F.size("_w") > 0).select(*keys, F.size("_w").alias("_len"), F.explode("_w").alias("_wp"))
-    parts = F.split(F.col("_wp"), "#")
-    flat = words.select(*keys, parts[0].alias("word"), parts[1].cast("int").alias("_pos"), "_len")
-    return flat.groupBy(*keys, "word").agg(F.sum("_len").cast("long").alias("degree"),
-                                           F.min("_pos").alias("first_pos"))
+    names = F.transform("_w", lambda w: F.split(w, "#")[0])
+    items = F.transform("_w", lambda w, i: F.struct(
+        F.split(w, "#")[0].alias("word"),
+        F.split(w, "#")[1].cast("int").alias("pos"),
+        (F.array_position(names, F.split(w, "#")[0]) == i + 1).alias("first")))
+    flat = (words.where(F.size("_w") > 0)
+            .select(*keys, F.size("_w").alias("_len"), F.explode(items).alias("_it"))
+            .select(*keys, "_len", "_it.word", "_it.pos", "_it.first"))
+    # A phrase adds its length once to each distinct word in it, however often the word repeats there.
+    return flat.groupBy(*keys, "word").agg(
+        F.sum(F.when(F.col("first"), F.col("_len")).otherwise(0)).cast("long").alias("degree"),
+        F.min("pos").alias("first_pos"))
 
 
 def ngram_terms(tokens: Column, n_max: int = 3) -> Column:

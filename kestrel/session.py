@@ -31,6 +31,7 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
+        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
     )
     for key, value in (extra or {}).items():
         builder = builder.config(key, value)
@@ -41,10 +42,18 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
 
 
 def checkpoint_root(spark: SparkSession, required: bool = True) -> str | None:
-    """The shared folder named by the session for checkpoints and job output."""
+    """The shared folder named by the session for checkpoints and job output.
+
+    A session on a local master (one machine, so its disk is every
+    executor's disk) without a setting gets a fresh temporary folder; on a
+    cluster the setting is required.
+    """
     root = spark.sparkContext.getCheckpointDir()
     if not root:
         root = spark.conf.get("spark.checkpoint.dir", None)
+        if not root and required and spark.sparkContext.master.startswith("local"):
+            import tempfile
+            root = tempfile.mkdtemp(prefix="kestrel-checkpoints-")
         if root:
             spark.sparkContext.setCheckpointDir(root)
             root = spark.sparkContext.getCheckpointDir()

@@ -180,6 +180,12 @@ def test_rake_degrees(spark):
     assert got == {"fast": (3, 0), "data": (4, 1), "engine": (3, 2)}
 
 
+def test_rake_counts_each_phrase_once_per_word(spark):
+    df = spark.createDataFrame([(1, "data data, data")], "d long, t string")
+    got = {r["word"]: (r["degree"], r["first_pos"]) for r in rake_keywords(df, ["d"], "t", []).collect()}
+    assert got == {"data": (3, 0)}
+
+
 def test_rake_cuts_at_punctuation(spark):
     df = spark.createDataFrame([(1, "Big data, small data.")], "d long, t string")
     got = {r["word"]: r["degree"] for r in rake_keywords(df, ["d"], "t", []).collect()}
