@@ -78,3 +78,19 @@ def gram(df: DataFrame, features: str, dim: int, scale: float = 1.0) -> DataFram
     schema = T.StructType([T.StructField("j1", T.IntegerType()), T.StructField("j2", T.IntegerType()),
                            T.StructField("v", T.DoubleType())])
     return parts.groupBy("j1").applyInPandas(combine, schema)
+
+
+def row_sums(m: DataFrame) -> DataFrame:
+    return m.groupBy("i").agg(F.sum("v").alias("v"))
+
+
+def weighted_product_sum(u: DataFrame, s: DataFrame, w: DataFrame) -> DataFrame:
+    """``sum(U' (W o (U S)))`` without forming the second product.
+
+    The sum of all cells of ``U' M`` equals the dot product of ``U``'s row
+    sums with ``M``'s row sums, so only ``M = W o (U S)`` is multiplied out.
+    """
+    m = hadamard(w, multiply(u, s))
+    ru = row_sums(u).withColumnRenamed("v", "_u")
+    rm = row_sums(m).withColumnRenamed("v", "_m")
+    return ru.join(rm, "i").agg(F.sum(F.col("_u") * F.col("_m")).alias("total"))

@@ -256,3 +256,31 @@ def test_empty_and_single_row_inputs(spark):
 def test_column_names_with_symbols(spark):
     df = spark.createDataFrame([Row(**{"# Of Positions": 3.0}), Row(**{"# Of Positions": 5.0})])
     assert moment_profile(df, ["# Of Positions"]).first()["mean"] == 4.0
+
+
+def test_relational_and_feature_helpers(spark):
+    from kestrel.operators.features import argmax, one_hot, split_features_label, vector_components
+    from kestrel.operators.relational import (complete_cases, shift_time, sql_over_views, union_distinct,
+                                              zip_by_position)
+    df = spark.createDataFrame([(1, 2.0, None), (2, float("nan"), 3.0), (3, 1.0, 1.0)], "k long, a double, b double")
+    assert sorted(r["k"] for r in complete_cases(df, ["a", "b"]).collect()) == [2, 3]
+    left = spark.createDataFrame([(i, i) for i in range(100)], "t long, x long")
+    right = spark.createDataFrame([(i, 99 - i) for i in range(100)], "t long, y long")
+    zipped = zip_by_position([left, right], [["t"], ["y"]], ["x", "y"]).collect()
+    assert all(r["x"] == r["position"] and r["y"] == r["position"] for r in zipped) and len(zipped) == 100
+    u = union_distinct([df.select("k"), df.select("k")])
+    assert sql_over_views(spark, "SELECT count(*) AS n FROM t", t=u).first()["n"] == 3
+    arr = spark.createDataFrame([([0.5, 3.0, 3.0, 1.0], 2)], "v array<double>, c int")
+    r = arr.select(one_hot("c", 4).alias("h"), argmax("v").alias("m"), *vector_components("v", ["p", "q"]),
+                   *[c.alias(n) for c, n in zip(split_features_label("v", 3), ["f", "l"])],
+                   shift_time(F.lit(1000), 500).alias("t")).first()
+    assert r["h"] == [0.0, 0.0, 1.0, 0.0] and r["m"] == 1 and (r["p"], r["q"]) == (0.5, 3.0)
+    assert r["f"] == [0.5, 3.0, 3.0] and r["l"] == 1.0 and r["t"] == 1500
+
+
+def test_weighted_product_sum_uses_row_sums(spark):
+    def cells(m):
+        return spark.createDataFrame([(i, j, float(v)) for i, row in enumerate(m) for j, v in enumerate(row) if v],
+                                     "i long, j long, v double")
+    got = matrix.weighted_product_sum(cells([[1, 2], [3, 4]]), cells([[0, 1], [1, 0]]), cells([[1, 0], [2, 1]]))
+    assert got.first()["total"] == 83
