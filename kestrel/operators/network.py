@@ -297,7 +297,14 @@ def train(spark: SparkSession, data: DataFrame, spec: NetworkSpec, sparse: bool
     n_parts = data.rdd.getNumPartitions()
     single = n_parts == 1
     buckets = max(1, math.isqrt(n_parts - 1) + 1) if n_parts > 1 else 1
-    per_round = 1 if (history or not single) else spec.epochs
+    # One partition: averaging is the identity, so all epochs run in one task and
+    # per-epoch metrics are measured there (the validation rows ride along, flagged).
+    in_task_history = history and single and (valid is None or valid.rdd.getNumPartitions() == 1)
+    per_round = spec.epochs if (single and (not history or in_task_history)) else 1
+    source = data
+    if in_task_history and valid is not None:
+        source = (data.withColumn("_valid", F.lit(False))
+                  .unionByName(valid.withColumn("_valid", F.lit(True))).coalesce(1))
     rows = []
     step_base = 0
     epoch = 0
@@ -315,6 +322,11 @@ def train(spark: SparkSession, data: DataFrame, spec: NetworkSpec, sparse: bool
             pdf = pd.concat(batches, ignore_index=True) if batches else None
             if pdf is None or len(pdf) == 0:
                 return
+            held = None
+            if "_valid" in pdf.columns:
+                held = pdf[pdf["_valid"]].reset_index(drop=True)
+                pdf = pdf[~pdf["_valid"]].reset_index(drop=True)
+                held = (_matrix(held, sp.inputs, sparse), held["label"].to_numpy()) if len(held) else None
             x = _matrix(pdf, sp.inputs, sparse)
             y = pdf["label"].to_numpy()
             step = base
@@ -326,13 +338,20 @@ def train(spark: SparkSession, data: DataFrame, spec: NetworkSpec, sparse: bool
                     step += 1
                     g = gradients(sp, ps, x[sel], y[sel], rng)
                     apply_update(sp, ps, st, g, step)
+                if in_task_history:
+                    metrics = [np.nan] * 4
+                    for k, (mx, my) in enumerate([(x, y)] + ([held] if held is not None else [])):
+                        loss, hits = loss_and_hits(sp, forward(sp, ps, mx)[0], my)
+                        metrics[2 * k], metrics[2 * k + 1] = loss / len(my), hits / len(my)
+                    yield pd.DataFrame({"chunk": [-(e + 1)], "bucket": [0], "n": [1],
+                                        "data": [np.asarray(metrics, dtype=np.float64).tobytes()]})
             flat = np.concatenate([_flatten(ps), _flatten(st), [float(step - base)]]) * len(y)
             for c in range(0, len(flat), CHUNK):
                 yield pd.DataFrame({"chunk": [c // CHUNK], "bucket": [pid % buckets], "n": [len(y)],
                                     "data": [flat[c:c + CHUNK].tobytes()]})
 
         part_schema = "chunk int, bucket int, n long, data binary"
-        pieces = data.mapInPandas(lambda it: local_round(list(it)), part_schema)
+        pieces = source.mapInPandas(lambda it: local_round(list(it)), part_schema)
 
         def combine(pdf: pd.DataFrame) -> pd.DataFrame:
             total = sum(np.frombuffer(b, dtype=np.float64) for b in pdf["data"])
@@ -344,6 +363,15 @@ def train(spark: SparkSession, data: DataFrame, spec: NetworkSpec, sparse: bool
         partial = pieces.groupBy("chunk", "bucket").applyInPandas(combine, part_schema)
         summed = sorted(partial.groupBy("chunk").applyInPandas(combine, part_schema).toLocalIterator(),
                         key=lambda r: r["chunk"])
+        for r in summed:
+            if r["chunk"] < 0:
+                m = np.frombuffer(r["data"], dtype=np.float64)
+                row = {"epoch": -r["chunk"], "loss": float(m[0]), "accuracy": float(m[1])}
+                if valid is not None:
+                    row["val_loss"], row["val_accuracy"] = (None if np.isnan(m[2]) else float(m[2]),
+                                                            None if np.isnan(m[3]) else float(m[3]))
+                rows.append(row)
+        summed = [r for r in summed if r["chunk"] >= 0]
         n_total = summed[0]["n"]
         flat = np.concatenate([np.frombuffer(r["data"], dtype=np.float64) for r in summed]) / n_total
         del summed
@@ -352,13 +380,13 @@ def train(spark: SparkSession, data: DataFrame, spec: NetworkSpec, sparse: bool
         step_base += int(round(flat[-1]))
         bc.destroy()
         epoch += local_epochs
-        if history:
+        if history and not in_task_history:
             row = {"epoch": epoch}
             row["loss"], row["accuracy"] = evaluate(spark, data, spec, params, sparse)
             if valid is not None:
                 row["val_loss"], row["val_accuracy"] = evaluate(spark, valid, spec, params, sparse)
             rows.append(row)
-    return params, rows
+    return params, sorted(rows, key=lambda r: r["epoch"])
 
 
 def evaluate(spark: SparkSession, data: DataFrame, spec: NetworkSpec, params, sparse: bool):
