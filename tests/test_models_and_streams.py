@@ -226,3 +226,29 @@ def test_multi_partition_training_learns(spark):
     assert [r["epoch"] for r in history] == list(range(1, 9))
     assert history[-1]["loss"] < history[0]["loss"]
     assert nn.evaluate(spark, data, spec, params, sparse=False)[1] > 0.9
+
+
+def test_health_stream_across_batches_in_any_order(spark, mid_dir, scratch):
+    path, scored = vibration.train_health_model(spark, mid_dir)
+    batch = scored.toPandas().set_index("recording_id")["score"].sort_index()
+    pdf = read_table(spark, mid_dir, "vibration_samples").toPandas().sample(frac=1.0, random_state=7)
+    folder = os.path.join(scratch, "shuffled_samples")
+    os.makedirs(folder)
+    for k, part in enumerate(np.array_split(pdf, 5)):
+        spark.createDataFrame(part, schema=read_table(spark, mid_dir, "vibration_samples").schema) \
+            .coalesce(1).write.parquet(os.path.join(folder, f"part{k}"))
+    files = sorted(os.path.join(dp, f) for dp, _, fs in os.walk(folder) for f in fs if f.endswith(".parquet"))
+    flat = os.path.join(scratch, "shuffled_flat")
+    os.makedirs(flat)
+    for k, f in enumerate(files):
+        os.link(f, os.path.join(flat, f"batch{k}.parquet"))
+    from kestrel.sources.tables import SCHEMAS
+    stream = spark.readStream.schema(SCHEMAS["vibration_samples"]).option("maxFilesPerTrigger", 1).parquet(flat)
+    out, ck = os.path.join(scratch, "health_out"), os.path.join(scratch, "health_ck")
+    for _ in range(2):
+        scoring.run_available(scoring.health_stream(spark, stream, path), out, ck)
+    got = spark.read.parquet(out).toPandas()
+    assert got["recording_id"].is_unique
+    got = got.set_index("recording_id")["score"].sort_index()
+    assert list(got.index) == list(batch.index)
+    assert np.allclose(got.to_numpy(), batch.to_numpy(), atol=1e-9)
