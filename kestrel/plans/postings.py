@@ -219,7 +219,7 @@ def _training_tokens(spark: SparkSession, data_dir: str):
     norm = posting_text_normalize(spark, data_dir)
     split = postings_split(spark, data_dir).select(*DOC_KEY, "split")
     docs = norm.join(split, DOC_KEY).checkpoint(eager=True)
-    toks = F.filter(F.split(F.lower("joint"), r"[,\s]+"), lambda t: t != "")
+    toks = F.filter(F.split(F.lower("joint"), r"[,\s\p{Z}]+"), lambda t: t != "")
     tokens = docs.select(*DOC_KEY, "split", F.explode(toks).alias("token"))
     return docs, tokens
 

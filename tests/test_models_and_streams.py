@@ -252,3 +252,18 @@ def test_health_stream_across_batches_in_any_order(spark, mid_dir, scratch):
     got = got.set_index("recording_id")["score"].sort_index()
     assert list(got.index) == list(batch.index)
     assert np.allclose(got.to_numpy(), batch.to_numpy(), atol=1e-9)
+
+
+def test_quality_at_larger_scale(spark, data_root):
+    big = os.path.join(data_root, "sf0.1")
+    preds = digits.digit_softmax_training(spark, big)
+    n_train = digits.images(spark, big).where((F.col("subset") == "train") & F.col("label").isNotNull()).count()
+    acc = preds.agg(F.avg((F.col("label") == F.col("prediction")).cast("double"))).first()[0]
+    if n_train >= 800:
+        assert acc >= 0.9
+    scored = vibration.health_training(spark, big).toPandas()
+    test = scored[(scored["split"] == "test") & scored["healthy"].notna()]
+    healthy, broken = test[test["healthy"] == 1]["score"], test[test["healthy"] == 0]["score"]
+    if len(test) >= 10:
+        pairs = [1.0 if h > b else 0.5 if h == b else 0.0 for h in healthy for b in broken]
+        assert sum(pairs) / len(pairs) >= 0.9
