@@ -267,3 +267,26 @@ def test_quality_at_larger_scale(spark, data_root):
     if len(test) >= 10:
         pairs = [1.0 if h > b else 0.5 if h == b else 0.0 for h in healthy for b in broken]
         assert sum(pairs) / len(pairs) >= 0.9
+
+
+def test_ingest_merges_and_reruns_idempotently(spark, small_dir, scratch):
+    target = os.path.join(scratch, "washer_tables")
+    raw = read_table(spark, small_dir, "washer_readings")
+    first = washer.ingest(spark, small_dir, target=target)
+    n_clean = first.count()
+    assert n_clean == first.select("reading_id").distinct().count()
+    quarantine = spark.read.parquet(os.path.join(target, "quarantine"))
+    n_bad = quarantine.count()
+    assert set(r["reason"] for r in quarantine.select("reason").distinct().collect()) <= {
+        "no_machine", "no_measure", "received_before_ts"}
+    # Rerun on the same input: nothing changes.
+    washer.ingest(spark, small_dir, target=target)
+    assert spark.read.parquet(os.path.join(target, "clean")).count() == n_clean
+    assert spark.read.parquet(os.path.join(target, "quarantine")).count() == n_bad
+    # A later batch with new ids and already-known ids adds only the new readings.
+    newer = raw.limit(5).withColumn("reading_id", F.col("reading_id") + F.lit(10 ** 12)) \
+        .withColumn("machine_id", F.lit(7).cast("long")).withColumn("temperature", F.lit(90.0))
+    washer.merge_readings(spark, newer.unionByName(raw.limit(5)), target)
+    merged = spark.read.parquet(os.path.join(target, "clean"))
+    assert merged.count() == n_clean + newer.where(F.col("received_at") >= F.timestamp_millis("ts")).count()
+    assert merged.count() == merged.select("reading_id").distinct().count()
