@@ -112,16 +112,13 @@ def equal_width_histogram(long: DataFrame, bins: int = 10, key: str = "measure",
                     F.coalesce(F.col("count"), F.lit(0)).cast("long").alias("count")))
 
 
-def exact_quantiles(long: DataFrame, probs=(0.25, 0.5, 0.75), key: str = "measure",
-                    value: str = "value", names=("q1", "median", "q3")) -> DataFrame:
-    """Linearly interpolated quantiles per key, computed exactly at any scale.
+def _ranked(long: DataFrame, key: str, value: str) -> DataFrame:
+    """``(key, value, _r)`` with ``_r`` the 0-based rank of the value within its key (checkpointed)."""
+    return ordered_index(long.select(key, value), [value], by=[key], index_col="_r")
 
-    Values are ranked per key with ``ordered_index`` (range partitioning,
-    no single-task sort), then only the ranks around ``p (n - 1)`` are kept
-    and interpolated.  Returns ``(key, n, <names>...)``.
-    """
-    ranked = ordered_index(long.select(key, value), [value], by=[key], index_col="_r")
-    counts = long.groupBy(key).agg(F.count(F.lit(1)).alias("n"))
+
+def _quantiles_from_ranked(ranked: DataFrame, probs, key: str, value: str, names) -> DataFrame:
+    counts = ranked.groupBy(key).agg(F.count(F.lit(1)).alias("n"))
     wanted = counts.select(
         key, "n",
         F.explode(F.array(*[F.struct(F.lit(i).alias("qi"), (F.lit(p) * (F.col("n") - 1)).alias("pos"))
@@ -139,16 +136,32 @@ def exact_quantiles(long: DataFrame, probs=(0.25, 0.5, 0.75), key: str = "measur
             .agg(*[F.max(F.when(F.col("qi") == i, F.col("qv"))).alias(nm) for i, nm in enumerate(names)]))
 
 
+def exact_quantiles(long: DataFrame, probs=(0.25, 0.5, 0.75), key: str = "measure",
+                    value: str = "value", names=("q1", "median", "q3")) -> DataFrame:
+    """Linearly interpolated quantiles per key, computed exactly at any scale.
+
+    Values are ranked per key with ``ordered_index`` (range partitioning,
+    no single-task sort), then only the ranks around ``p (n - 1)`` are kept
+    and interpolated.  Returns ``(key, n, <names>...)``.
+    """
+    return _quantiles_from_ranked(_ranked(long, key, value), probs, key, value, names)
+
+
 def box_stats(long: DataFrame, whisker: float = 1.5, key: str = "measure", value: str = "value") -> DataFrame:
-    """Quartiles, fences, whiskers and outlier count per key, as a box plot draws them."""
-    q = exact_quantiles(long, key=key, value=value)
+    """Quartiles, fences, whiskers and outlier count per key, as a box plot draws them.
+
+    The input is read once: counts, quartiles and whiskers all come from the
+    checkpointed ranking.
+    """
+    ranked = _ranked(long, key, value).checkpoint(eager=True)
+    q = _quantiles_from_ranked(ranked, (0.25, 0.5, 0.75), key, value, ("q1", "median", "q3"))
     q = (q.withColumn("iqr", F.col("q3") - F.col("q1"))
          .withColumn("lower_fence", F.col("q1") - whisker * F.col("iqr"))
          .withColumn("upper_fence", F.col("q3") + whisker * F.col("iqr")))
     fences = q.select(key, "lower_fence", "upper_fence")
     v = F.col(value)
     inside = (v >= F.col("lower_fence")) & (v <= F.col("upper_fence"))
-    whiskers = (long.join(F.broadcast(fences), key).groupBy(key).agg(
+    whiskers = (ranked.join(F.broadcast(fences), key).groupBy(key).agg(
         F.min(F.when(inside, v)).alias("lower_whisker"),
         F.max(F.when(inside, v)).alias("upper_whisker"),
         F.count_if(~inside).alias("n_outliers")))
