@@ -94,3 +94,37 @@ def weighted_product_sum(u: DataFrame, s: DataFrame, w: DataFrame) -> DataFrame:
     ru = row_sums(u).withColumnRenamed("v", "_u")
     rm = row_sums(m).withColumnRenamed("v", "_m")
     return ru.join(rm, "i").agg(F.sum(F.col("_u") * F.col("_m")).alias("total"))
+
+
+def random_matrix(spark, rows: int, cols: int, seed: int) -> DataFrame:
+    """Dense ``rows x cols`` cells with uniform values in [0, 1) from a seeded hash of the cell."""
+    from kestrel.functions.columns import hash_fraction
+    cells = spark.range(rows * cols).select((F.col("id") / cols).cast("long").alias("i"),
+                                            (F.col("id") % cols).cast("long").alias("j"))
+    return cells.withColumn("v", hash_fraction(F.concat_ws(",", "i", "j"), seed))
+
+
+def matrix_map(m: DataFrame, fn, shape: tuple[int, int] | None = None) -> DataFrame:
+    """Apply ``fn`` (a function of the value column) to every cell.
+
+    When ``fn(0)`` is not 0 the absent cells matter, so ``shape`` must be
+    given and the zero cells are filled in first.
+    """
+    if shape is not None:
+        spark = m.sparkSession
+        grid = spark.range(shape[0] * shape[1]).select((F.col("id") / shape[1]).cast("long").alias("i"),
+                                                        (F.col("id") % shape[1]).cast("long").alias("j"))
+        m = grid.join(m, ["i", "j"], "left").select("i", "j", F.coalesce("v", F.lit(0.0)).alias("v"))
+    return m.select("i", "j", fn(F.col("v")).alias("v"))
+
+
+def to_matrix(df: DataFrame, index: str, cols: list[str]) -> DataFrame:
+    """Numeric columns of a table as cells; ``index`` is the row number, column order gives ``j``."""
+    arr = F.array(*[F.col(c).cast("double") for c in cols])
+    return cells_from_arrays(df.select(index, arr.alias("_a")), index, "_a")
+
+
+def from_matrix(m: DataFrame, cols: int, prefix: str = "c") -> DataFrame:
+    """Cells back to one row per ``i`` with columns ``<prefix>0..``; absent cells are 0."""
+    wide = m.groupBy("i").pivot("j", list(range(cols))).agg(F.first("v"))
+    return wide.select("i", *[F.coalesce(F.col(str(j)), F.lit(0.0)).alias(f"{prefix}{j}") for j in range(cols)])

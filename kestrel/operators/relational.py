@@ -49,3 +49,19 @@ def shift_time(ts: Column | str, millis: int) -> Column:
     """Epoch milliseconds moved by a duration."""
     ts = F.col(ts) if isinstance(ts, str) else ts
     return ts + F.lit(millis)
+
+
+def sequence_table(spark: SparkSession, start: int, stop: int, step: int = 1, name: str = "value") -> DataFrame:
+    """Integers from ``start`` up to (not including) ``stop``; a negative ``step`` counts down."""
+    return spark.range(start, stop, step).withColumnRenamed("id", name)
+
+
+def random_permutation(spark: SparkSession, n: int, seed: int = 42, name: str = "value") -> DataFrame:
+    """0..n-1 in a seeded random order, as ``(position, value)``.
+
+    The order is a seeded hash of each value, numbered with ``ordered_index``,
+    so it is reproducible and needs no single-task shuffle.
+    """
+    from kestrel.functions.columns import hash_fraction
+    base = spark.range(n).withColumnRenamed("id", name).withColumn("_h", hash_fraction(name, seed))
+    return ordered_index(base, ["_h", name], index_col="position").select("position", name)

@@ -8,11 +8,11 @@ works per machine or over the whole table.
 
 from __future__ import annotations
 
-import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kestrel.functions.columns import hash_fraction
+from kestrel.operators.features import pca_project
 from kestrel.operators.ordering import forward_window, ordered_index
 from kestrel.operators.stats import (approx_quartiles, box_stats, equal_width_histogram,
                                      moment_profile, pair_correlations, unpivot_measures)
@@ -160,48 +160,11 @@ def window_loss(spark: SparkSession, data_dir: str, following: int = 10) -> Data
             .withColumn("n_dropped", F.col("n_rows") - F.col("n_kept")))
 
 
-def principal_components(features: DataFrame, cols: list[str] | tuple, k: int = 3) -> np.ndarray:
-    """Top-``k`` unit eigenvectors of the covariance of ``cols`` (as columns of a matrix).
-
-    The covariance comes from one aggregate of sums and cross products, so
-    only a ``len(cols)`` squared matrix reaches the driver.  Each component is
-    signed so that its element of largest magnitude is positive.
-    """
-    cols = list(cols)
-    d = len(cols)
-    sums = [F.sum(F.col(c)).alias(f"s{i}") for i, c in enumerate(cols)]
-    prods = [F.sum(F.col(a) * F.col(b)).alias(f"p{i}_{j}")
-             for i, a in enumerate(cols) for j, b in enumerate(cols) if j >= i]
-    row = features.agg(F.count(F.lit(1)).alias("n"), *sums, *prods).first()
-    n = row["n"]
-    if n < 2:
-        raise ValueError("principal components need at least two rows")
-    mean = np.array([row[f"s{i}"] for i in range(d)], dtype=float) / n
-    cov = np.empty((d, d))
-    for i in range(d):
-        for j in range(i, d):
-            cov[i, j] = cov[j, i] = (row[f"p{i}_{j}"] - n * mean[i] * mean[j]) / (n - 1)
-    vals, vecs = np.linalg.eigh(cov)
-    order = np.argsort(vals)[::-1][:k]
-    comps = vecs[:, order]
-    for c in range(comps.shape[1]):
-        j = int(np.argmax(np.abs(comps[:, c])))
-        if comps[j, c] < 0:
-            comps[:, c] = -comps[:, c]
-    return comps
-
-
 def window_pca(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:
     """Complete window feature rows projected on their top three principal components."""
     feats = window_features(spark, data_dir).checkpoint(eager=True)
-    comps = principal_components(feats, WINDOW_FEATURES, k)
-    proj = []
-    for c in range(comps.shape[1]):
-        expr = F.lit(0.0)
-        for i, name in enumerate(WINDOW_FEATURES):
-            expr = expr + F.col(name) * F.lit(float(comps[i, c]))
-        proj.append(expr.alias(f"pc{c + 1}"))
-    return feats.select("reading_id", "machine_id", "ts", *proj)
+    projected = pca_project(feats, list(WINDOW_FEATURES), k)
+    return projected.select("reading_id", "machine_id", "ts", *[f"pc{c + 1}" for c in range(k)])
 
 
 def ingest(spark: SparkSession, data_dir: str, target: str | None = None,

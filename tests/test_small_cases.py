@@ -284,3 +284,46 @@ def test_weighted_product_sum_uses_row_sums(spark):
                                      "i long, j long, v double")
     got = matrix.weighted_product_sum(cells([[1, 2], [3, 4]]), cells([[0, 1], [1, 0]]), cells([[1, 0], [2, 1]]))
     assert got.first()["total"] == 83
+
+
+def test_generators_and_matrix_conversions(spark):
+    from kestrel.operators.relational import random_permutation, sequence_table
+    assert [r["value"] for r in sequence_table(spark, 99, -1, -1).collect()][:3] == [99, 98, 97]
+    perm = random_permutation(spark, 50, seed=3).collect()
+    assert sorted(r["value"] for r in perm) == list(range(50)) and sorted(r["position"] for r in perm) == list(range(50))
+    assert [r["value"] for r in sorted(perm, key=lambda r: r["position"])] != list(range(50))
+    m = matrix.random_matrix(spark, 4, 3, seed=5)
+    vals = [r["v"] for r in m.collect()]
+    assert len(vals) == 12 and all(0 <= v < 1 for v in vals)
+    table = spark.createDataFrame([(0, 1.0, 0.0), (1, 2.0, 3.0)], "i long, a double, b double")
+    cells = matrix.to_matrix(table, "i", ["a", "b"])
+    assert cells.count() == 3
+    back = matrix.from_matrix(cells, 2).orderBy("i").collect()
+    assert [(r["c0"], r["c1"]) for r in back] == [(1.0, 0.0), (2.0, 3.0)]
+    cos = matrix.matrix_map(cells, F.cos, shape=(2, 2)).orderBy("i", "j").collect()
+    assert [round(r["v"], 6) for r in cos] == [round(math.cos(v), 6) for v in (1.0, 0.0, 2.0, 3.0)]
+
+
+def test_min_max_scale_and_pca(spark):
+    from kestrel.operators.features import min_max_scale, pca_project
+    df = spark.createDataFrame([(1, 0.0, 5.0), (1, 10.0, 5.0), (2, 4.0, 1.0), (2, 8.0, 3.0)], "g long, a double, b double")
+    scaled, bounds = min_max_scale(df, ["a", "b"], by=["g"])
+    got = sorted((r["g"], r["a"], r["b"]) for r in scaled.collect())
+    assert got == [(1, 0.0, 0.0), (1, 1.0, 0.0), (2, 0.0, 0.0), (2, 1.0, 1.0)] and bounds.count() == 2
+    rng = np.random.default_rng(9)
+    x = rng.normal(size=(50, 4)) @ np.diag([5, 2, 1, 0.1])
+    pdf = spark.createDataFrame([tuple(map(float, r)) for r in x], "a double, b double, c double, d double")
+    out = np.array([[r["pc1"], r["pc2"]] for r in pca_project(pdf, ["a", "b", "c", "d"], k=2).collect()])
+    vals, vecs = np.linalg.eigh(np.cov(x, rowvar=False))
+    comps = vecs[:, np.argsort(vals)[::-1][:2]]
+    for c in range(2):
+        if comps[np.argmax(np.abs(comps[:, c])), c] < 0:
+            comps[:, c] *= -1
+    assert np.allclose(out, x @ comps, atol=1e-9)
+
+
+def test_min_max_scale_without_groups(spark):
+    from kestrel.operators.features import min_max_scale
+    df = spark.createDataFrame([(0.0,), (5.0,), (10.0,)], "a double")
+    scaled, _ = min_max_scale(df, ["a"])
+    assert sorted(r["a"] for r in scaled.collect()) == [0.0, 0.5, 1.0]
