@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from kestrel.functions.columns import (ENGLISH_STOP_WORDS, capitalize_words, drop_stop_words, hash_fraction,
+from kestrel.functions.columns import (ENGLISH_STOP_WORDS, capitalize_words, hash_fraction,
                                        split_tokens, strip_digits, strip_punctuation, text_to_int, title_case,
                                        token_count, word_tokens)
 from kestrel.operators.ordering import ordered_index
@@ -215,7 +215,8 @@ def postings_split(spark: SparkSession, data_dir: str, test: float = 0.2, valid:
     return tagged.unionByName(tests)
 
 
-def _training_tokens(spark: SparkSession, data_dir: str):
+def training_tokens(spark: SparkSession, data_dir: str):
+    """Distinct postings with label, joint text and split, and their lower-cased tokens."""
     norm = posting_text_normalize(spark, data_dir)
     split = postings_split(spark, data_dir).select(*DOC_KEY, "split")
     docs = norm.join(split, DOC_KEY).checkpoint(eager=True)
@@ -224,14 +225,15 @@ def _training_tokens(spark: SparkSession, data_dir: str):
     return docs, tokens
 
 
-def _is_training(col="split"):
+def is_training(col="split"):
+    """Training documents are the 'train' and 'valid' splits."""
     return F.col(col).isin("train", "valid")
 
 
 def title_vocabulary(spark: SparkSession, data_dir: str, size: int = 999) -> DataFrame:
     """The ``size`` most frequent training words, indexed from 1 (0 is reserved)."""
-    _, tokens = _training_tokens(spark, data_dir)
-    return ranked_vocabulary(tokens.where(_is_training()), DOC_KEY, "token", size)
+    _, tokens = training_tokens(spark, data_dir)
+    return ranked_vocabulary(tokens.where(is_training()), DOC_KEY, "token", size)
 
 
 def log_tfidf_features(docs: DataFrame, tokens: DataFrame, vocab: DataFrame, n_train: int) -> DataFrame:
@@ -247,22 +249,22 @@ def log_tfidf_features(docs: DataFrame, tokens: DataFrame, vocab: DataFrame, n_t
 
 def title_log_tfidf(spark: SparkSession, data_dir: str, size: int = 999) -> DataFrame:
     """Log TF-IDF weights of every posting over the training vocabulary."""
-    docs, tokens = _training_tokens(spark, data_dir)
-    vocab = ranked_vocabulary(tokens.where(_is_training()), DOC_KEY, "token", size)
-    n_train = docs.where(_is_training()).count()
+    docs, tokens = training_tokens(spark, data_dir)
+    vocab = ranked_vocabulary(tokens.where(is_training()), DOC_KEY, "token", size)
+    n_train = docs.where(is_training()).count()
     return log_tfidf_features(docs, tokens, vocab, n_train)
 
 
 def label_classes(docs: DataFrame) -> DataFrame:
     """Distinct training labels in code-point order, numbered from 0."""
-    labels = docs.where(_is_training() & F.col("label").isNotNull()).select("label").distinct()
+    labels = docs.where(is_training() & F.col("label").isNotNull()).select("label").distinct()
     return ordered_index(labels, ["label"], index_col="_i").select(
         "label", F.col("_i").cast("int").alias("label_index"))
 
 
 def title_label_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Class index of each posting's label, fixed by the sorted training labels."""
-    docs, _ = _training_tokens(spark, data_dir)
+    docs, _ = training_tokens(spark, data_dir)
     classes = label_classes(docs).checkpoint(eager=True)
     n_classes = classes.count()
     return (docs.join(classes, "label", "left")

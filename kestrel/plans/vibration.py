@@ -9,7 +9,6 @@ is the mean of its three axis probabilities.
 
 from __future__ import annotations
 
-import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -57,6 +56,7 @@ def recording_features(pdf: pd.DataFrame, length: int = LENGTH) -> pd.DataFrame
 def feature_rows(sample_df: DataFrame, length: int = LENGTH) -> DataFrame:
     """Per recording and axis, the scaled spectrum; grouped by recording in one shuffle."""
     ship_package(sample_df.sparkSession)
+
     def per_recording(pdf: pd.DataFrame) -> pd.DataFrame:
         out = recording_features(pdf, length)
         return out if out is not None else pd.DataFrame({"recording_id": [], "axis": [], "features": []})
@@ -84,8 +84,7 @@ def _with_split(df: DataFrame, test: float = 0.2, seed: int = 42) -> DataFrame:
 
 def recording_scores(spark: SparkSession, feats: DataFrame, spec: nn.NetworkSpec, params) -> DataFrame:
     """Mean axis probability of being healthy per recording, and the 0/1 call at 0.5."""
-    probs = nn.predict(spark, feats.withColumn("_row", F.concat_ws(":", "recording_id", "axis")),
-                       spec, params, ["recording_id", "axis"])
+    probs = nn.predict(spark, feats, spec, params, ["recording_id", "axis"])
     return (probs.groupBy("recording_id").agg(F.avg(F.col("probabilities")[0]).alias("score"))
             .withColumn("predicted", (F.col("score") >= 0.5).cast("int")))
 
