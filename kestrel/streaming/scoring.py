@@ -22,12 +22,26 @@ from kestrel.session import ship_package
 from kestrel.sources.tables import SCHEMAS
 
 
+def _is_directory(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory()
+
+
 def table_stream(spark: SparkSession, data_dir: str, name: str, max_files: int | None = None) -> DataFrame:
-    """The table ``name`` of ``data_dir`` as a file stream with its declared schema."""
-    reader = spark.readStream.schema(SCHEMAS[name]).option("pathGlobFilter", f"{name}.parquet")
+    """The table ``name`` of ``data_dir`` as a file stream with its declared schema.
+
+    A table stored as a folder of part files is streamed file by file; a
+    table stored as one file is picked out of ``data_dir`` by its name.
+    """
+    reader = spark.readStream.schema(SCHEMAS[name])
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(data_dir)
+    path = f"{data_dir.rstrip('/')}/{name}.parquet"
+    if _is_directory(spark, path):
+        return reader.parquet(path)
+    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(data_dir)
 
 
 def run_available(df: DataFrame, out: str, checkpoint: str) -> None:

@@ -290,3 +290,13 @@ def test_ingest_merges_and_reruns_idempotently(spark, small_dir, scratch):
     merged = spark.read.parquet(os.path.join(target, "clean"))
     assert merged.count() == n_clean + newer.where(F.col("received_at") >= F.timestamp_millis("ts")).count()
     assert merged.count() == merged.select("reading_id").distinct().count()
+
+
+def test_stream_reads_table_folders(spark, mid_dir, scratch):
+    folder = os.path.join(scratch, "as_folders")
+    read_table(spark, mid_dir, "digit_images").repartition(3).write.parquet(
+        os.path.join(folder, "digit_images.parquet"))
+    stream = scoring.table_stream(spark, folder, "digit_images", max_files=1)
+    out, ck = os.path.join(scratch, "folder_out"), os.path.join(scratch, "folder_ck")
+    scoring.run_available(stream.select("image_id"), out, ck)
+    assert spark.read.parquet(out).count() == read_table(spark, mid_dir, "digit_images").count()
