@@ -94,20 +94,23 @@ def smoothed_tfidf(docs: DataFrame, key: str, text: str, n_max: int = 3, min_len
 
 
 def cosine_pairs(weights: DataFrame, key: str, term: str = "term", weight: str = "weight",
-                 hot_term_rows: int = 50_000) -> DataFrame:
+                 hot_term_rows: int = 50_000, queries: DataFrame | None = None) -> DataFrame:
     """Dot products of unit vectors for every pair of different keys sharing a term.
 
     The join on term emits, per term, one row per pair of documents holding
     it.  A term held by more than ``hot_term_rows`` documents is split: its
     left side is spread over ``ceil(df / hot_term_rows)`` salts and its right
     side copied once per salt, so no single task receives all of a hot
-    term's pairs.  Partial sums are combined per pair.  Returns
+    term's pairs.  Partial sums are combined per pair.  With ``queries`` (a
+    table holding ``key``) only those keys are compared with the others,
+    which is exact for them and bounds the join by their terms.  Returns
     ``(<key>_a, <key>_b, score)``.
     """
     df = weights.groupBy(term).agg(F.count(F.lit(1)).alias("_df"))
     salted = weights.join(df, term).withColumn(
         "_salts", F.greatest(F.lit(1), F.ceil(F.col("_df") / F.lit(hot_term_rows))).cast("int"))
-    left = salted.select(F.col(key).alias(f"{key}_a"), term, F.col(weight).alias("_wa"),
+    query_side = salted if queries is None else salted.join(queries.select(key).distinct(), key, "left_semi")
+    left = query_side.select(F.col(key).alias(f"{key}_a"), term, F.col(weight).alias("_wa"),
                          F.pmod(F.xxhash64(F.col(key)), F.col("_salts")).cast("int").alias("_salt"))
     right = salted.select(F.col(key).alias(f"{key}_b"), term, F.col(weight).alias("_wb"),
                           F.explode(F.sequence(F.lit(0), F.col("_salts") - 1)).alias("_salt"))
@@ -119,7 +122,7 @@ def cosine_pairs(weights: DataFrame, key: str, term: str = "term", weight: str =
 
 
 def top_similar(pairs: DataFrame, weights: DataFrame, key: str, k: int = 10,
-                include_self: bool = True, digits: int = 9) -> DataFrame:
+                include_self: bool = True, digits: int = 9, queries: DataFrame | None = None) -> DataFrame:
     """The ``k`` most similar keys per query key, ranked by rounded score then key.
 
     Candidates are keys with a positive score; with ``include_self`` the
@@ -129,7 +132,8 @@ def top_similar(pairs: DataFrame, weights: DataFrame, key: str, k: int = 10,
     """
     cand = pairs.select(F.col(f"{key}_a").alias(f"query_{key}"), F.col(f"{key}_b").alias(key), "score")
     if include_self:
-        own = weights.groupBy(key).agg(F.sum(F.col("weight") * F.col("weight")).alias("score"))
+        mine = weights if queries is None else weights.join(queries.select(key).distinct(), key, "left_semi")
+        own = mine.groupBy(key).agg(F.sum(F.col("weight") * F.col("weight")).alias("score"))
         cand = cand.unionByName(own.select(F.col(key).alias(f"query_{key}"), F.col(key), "score"))
     cand = cand.where(F.col("score") > 0)
     w = Window.partitionBy(f"query_{key}").orderBy(F.round("score", digits).desc(), F.col(key).asc())

@@ -327,3 +327,14 @@ def test_min_max_scale_without_groups(spark):
     df = spark.createDataFrame([(0.0,), (5.0,), (10.0,)], "a double")
     scaled, _ = min_max_scale(df, ["a"])
     assert sorted(r["a"] for r in scaled.collect()) == [0.0, 0.5, 1.0]
+
+
+def test_similarity_for_requested_queries_only(spark):
+    docs = spark.createDataFrame([("a", "aa bb"), ("b", "aa cc"), ("c", "bb cc dd"), ("d", "ee")], "t string, kw string")
+    w = smoothed_tfidf(docs, "t", "kw", n_max=1, stop_words=())
+    full = {(r["t_a"], r["t_b"]): r["score"] for r in cosine_pairs(w, "t").collect() if r["t_a"] == "a"}
+    q = spark.createDataFrame([("a",)], "t string")
+    part = {(r["t_a"], r["t_b"]): r["score"] for r in cosine_pairs(w, "t", queries=q).collect()}
+    assert part == full
+    recs = top_similar(cosine_pairs(w, "t", queries=q), w, "t", queries=q).collect()
+    assert {r["query_t"] for r in recs} == {"a"} and recs[0]["t"] == "a" or min(recs, key=lambda r: r["rank"])["t"] == "a"
