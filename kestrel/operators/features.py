@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+import numpy as np
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -32,14 +33,13 @@ def argmax(col: Column | str) -> Column:
     return (F.array_position(col, F.array_max(col)) - 1).cast("int")
 
 
-def min_max_scale(df, cols: list[str], by: list[str] | tuple = ()):
+def min_max_scale(df: DataFrame, cols: list[str], by: list[str] | tuple = ()):
     """Scale each column to [0, 1] with its minimum and maximum (per ``by`` group).
 
     A constant column scales to 0.  Returns ``(scaled, bounds)``; keep the
     bounds table to scale new rows the same way.  Bounds are one row per
     group, joined back by the group key.
     """
-    from pyspark.sql import functions as F
     aggs = []
     for c in cols:
         aggs += [F.min(c).alias(f"_lo_{c}"), F.max(c).alias(f"_hi_{c}")]
@@ -55,29 +55,25 @@ def min_max_scale(df, cols: list[str], by: list[str] | tuple = ()):
     return joined.drop(*[f"_{s}_{c}" for c in cols for s in ("lo", "hi")]), bounds
 
 
-def principal_components(df, cols: list[str], k: int = 3):
+def principal_components(df: DataFrame, cols: list[str], k: int = 3) -> np.ndarray:
     """Top-``k`` unit eigenvectors of the covariance of ``cols``, as a ``len(cols) x k`` array.
 
-    One aggregate of sums and cross products gives the covariance, so only
-    a ``len(cols)``-square matrix reaches the driver.  Each component is
-    signed so that its element of largest magnitude is positive.
+    One aggregate of pairwise sample covariances (merged stably across
+    partitions) gives the matrix, so only a ``len(cols)``-square matrix
+    reaches the driver.  Each component is signed so that its element of
+    largest magnitude is positive.
     """
-    import numpy as np
-    from pyspark.sql import functions as F
     cols = list(cols)
     d = len(cols)
-    sums = [F.sum(F.col(c)).alias(f"s{i}") for i, c in enumerate(cols)]
-    prods = [F.sum(F.col(a) * F.col(b)).alias(f"p{i}_{j}")
+    pairs = [F.covar_samp(F.col(a), F.col(b)).alias(f"c{i}_{j}")
              for i, a in enumerate(cols) for j, b in enumerate(cols) if j >= i]
-    row = df.agg(F.count(F.lit(1)).alias("n"), *sums, *prods).first()
-    n = row["n"]
-    if n < 2:
+    row = df.agg(F.count(F.lit(1)).alias("n"), *pairs).first()
+    if row["n"] < 2:
         raise ValueError("principal components need at least two rows")
-    mean = np.array([row[f"s{i}"] for i in range(d)], dtype=float) / n
     cov = np.empty((d, d))
     for i in range(d):
         for j in range(i, d):
-            cov[i, j] = cov[j, i] = (row[f"p{i}_{j}"] - n * mean[i] * mean[j]) / (n - 1)
+            cov[i, j] = cov[j, i] = row[f"c{i}_{j}"]
     vals, vecs = np.linalg.eigh(cov)
     comps = vecs[:, np.argsort(vals)[::-1][:k]]
     for c in range(comps.shape[1]):
@@ -87,9 +83,8 @@ def principal_components(df, cols: list[str], k: int = 3):
     return comps
 
 
-def pca_project(df, cols: list[str], k: int = 3, prefix: str = "pc"):
+def pca_project(df: DataFrame, cols: list[str], k: int = 3, prefix: str = "pc") -> DataFrame:
     """Add ``<prefix>1..k``: dot products of the raw (uncentred) feature vector with the top components."""
-    from pyspark.sql import functions as F
     comps = principal_components(df, cols, k)
     out = []
     for c in range(comps.shape[1]):
