@@ -144,8 +144,13 @@ def title_keyword_documents(spark: SparkSession, data_dir: str, stop_words=ENGLI
 
 
 def title_ngram_tfidf(spark: SparkSession, data_dir: str, docs: DataFrame | None = None) -> DataFrame:
-    """Unit-length smoothed TF-IDF of 1- to 3-grams of each title's keyword document."""
-    docs = docs if docs is not None else title_keyword_documents(spark, data_dir)
+    """Unit-length smoothed TF-IDF of 1- to 3-grams of each title's keyword document.
+
+    The keyword documents are checkpointed first: they are read twice (for
+    the document count and for the terms) and extracting them is the
+    expensive step.
+    """
+    docs = docs if docs is not None else title_keyword_documents(spark, data_dir).checkpoint(eager=True)
     return smoothed_tfidf(docs, "title", "keywords", n_max=3)
 
 
