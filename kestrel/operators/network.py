@@ -29,7 +29,7 @@ from pyspark.sql import types as T
 
 from kestrel.session import ship_package
 
-# Optimiser defaults of the classic Keras API the networks were specified in.
+# Default learning rate per optimiser, the customary values for each method.
 DEFAULT_RATES = {"sgd": 0.01, "adam": 0.001, "rmsprop": 0.001, "adagrad": 0.01, "adadelta": 1.0}
 CHUNK = 1 << 16
 

@@ -19,7 +19,7 @@ from kestrel.operators.stats import (approx_quartiles, box_stats, equal_width_hi
 from kestrel.session import work_dir
 from kestrel.sources.tables import WASHER_MEASURES, read_table
 
-# The reference's feature order for the sliding window and its PCA.
+# Sensor order of the window features and of their principal-component input.
 WINDOW_MEASURES = ("temperature", "voltage", "flowrate", "frequency", "hardness", "speed")
 WINDOW_FEATURES = tuple(f"{f}_{m}" for m in WINDOW_MEASURES for f in ("min", "max"))
 
