@@ -228,3 +228,23 @@ def late_arrivals(spark: SparkSession, data_dir: str, late_ms: int = 3_600_000)
             .agg(F.count(F.lit(1)).alias("n"), F.count_if(delay > F.lit(late_ms)).alias("n_late"),
                  F.max(delay).alias("max_delay_ms"))
             .withColumn("late_share", F.col("n_late") / F.col("n")))
+
+
+def status_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per machine (null machine as its own row), distinct readings by normalised status.
+
+    A status is compared trimmed and lower-cased: ``ok`` and ``warn`` are
+    counted as such, null as missing, and anything else is an error whose
+    code is its first word (the diagnostic trace after it is ignored).
+    ``n_error_codes`` counts the machine's distinct error codes.
+    """
+    norm = F.lower(F.trim(F.col("status")))
+    is_error = norm.isNotNull() & ~norm.isin("ok", "warn")
+    code = F.when(is_error, F.split(F.trim(F.col("status")), r"\s+", 2)[0])
+    return (readings(spark, data_dir).groupBy("machine_id").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.count_if(norm == "ok").alias("n_ok"),
+        F.count_if(norm == "warn").alias("n_warn"),
+        F.count_if(is_error).alias("n_error"),
+        F.count_if(norm.isNull()).alias("n_missing"),
+        F.count_distinct(code).alias("n_error_codes")))
