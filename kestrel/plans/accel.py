@@ -134,3 +134,19 @@ def spectral_classification(spark: SparkSession, data_dir: str, test: float = 0.
                            T.StructField("split", T.StringType()), T.StructField("label", T.IntegerType()),
                            T.StructField("prediction", T.IntegerType())])
     return read_json(spark, target, schema)
+
+
+def recording_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per recording: rows delivered, distinct samples, repeated rows, null share per axis, class.
+
+    The data-quality view before training; one aggregate over the raw rows
+    and one over distinct samples, joined by recording.
+    """
+    raw = samples(spark, data_dir).groupBy("recording_id").agg(F.count(F.lit(1)).alias("n_rows"))
+    distinct = distinct_samples(spark, data_dir).groupBy("recording_id").agg(
+        F.count(F.lit(1)).alias("n_samples"),
+        *[F.avg(F.col(ax).isNull().cast("double")).alias(f"null_share_{ax}") for ax in AXES],
+        F.max("class").alias("class"))
+    return (raw.join(distinct, "recording_id")
+            .select("recording_id", "n_rows", "n_samples", (F.col("n_rows") - F.col("n_samples")).alias("n_repeated"),
+                    *[f"null_share_{ax}" for ax in AXES], "class"))

@@ -274,3 +274,17 @@ def title_label_index(spark: SparkSession, data_dir: str) -> DataFrame:
     n_classes = classes.count()
     return (docs.join(classes, "label", "left")
             .select(*DOC_KEY, "label", "label_index", F.lit(n_classes).cast("int").alias("n_classes")))
+
+
+def title_salary_by_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean lower and upper salary per title (as stored) and salary frequency.
+
+    Annual, hourly and daily amounts are not comparable, so each frequency
+    gets its own row.  Distinct postings count once; salaries are cast by
+    the integer rule of ``text_to_int`` and unparseable ones are skipped.
+    """
+    df = distinct_postings(spark, data_dir).where(F.col("business_title").isNotNull())
+    return df.groupBy("business_title", "salary_frequency").agg(
+        F.count(F.lit(1)).alias("n_postings"),
+        F.avg(text_to_int("salary_range_from").cast("double")).alias("mean_salary_from"),
+        F.avg(text_to_int("salary_range_to").cast("double")).alias("mean_salary_to"))
