@@ -116,3 +116,20 @@ def npy_ingest(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
     """Samples from a folder of ``<recording_id>.npy`` files, and the files that could not be read."""
     parsed = read_signal_files(spark, folder).checkpoint(eager=True)
     return signal_samples(parsed), signal_file_errors(parsed)
+
+
+def machine_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per washing machine: scored recordings, mean and latest health score, recordings called broken.
+
+    Scores come from the health network (trained as in ``health_training``);
+    the latest score is that of the machine's most recent scored recording.
+    Ranks machines for maintenance.
+    """
+    _, scored = train_health_model(spark, data_dir)
+    recs = read_table(spark, data_dir, "vibration_recordings").select("recording_id", "machine_id", "recorded_at")
+    joined = scored.join(recs, "recording_id")
+    return joined.groupBy("machine_id").agg(
+        F.count(F.lit(1)).alias("n_recordings"),
+        F.avg("score").alias("mean_score"),
+        F.max_by("score", F.struct("recorded_at", "recording_id")).alias("latest_score"),
+        F.count_if(F.col("predicted") == 0).alias("n_broken"))

@@ -300,3 +300,12 @@ def test_stream_reads_table_folders(spark, mid_dir, scratch):
     out, ck = os.path.join(scratch, "folder_out"), os.path.join(scratch, "folder_ck")
     scoring.run_available(stream.select("image_id"), out, ck)
     assert spark.read.parquet(out).count() == read_table(spark, mid_dir, "digit_images").count()
+
+
+def test_machine_health_summarises_scored_recordings(spark, mid_dir):
+    got = vibration.machine_health(spark, mid_dir).toPandas()
+    scored = vibration.health_training(spark, mid_dir).toPandas()
+    recs = read_table(spark, mid_dir, "vibration_recordings").toPandas()
+    assert got["n_recordings"].sum() == len(scored.merge(recs, on="recording_id"))
+    assert got["mean_score"].between(0, 1).all() and got["latest_score"].between(0, 1).all()
+    assert (got["n_broken"] <= got["n_recordings"]).all()
