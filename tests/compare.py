@@ -23,26 +23,32 @@ def duckdb_result(sql: str, data_dir: str) -> pd.DataFrame:
 
 
 def _norm(v, digits):
-    if v is None:
-        return None
-    if isinstance(v, float):
-        if math.isnan(v):
-            return None
-        return round(v, digits) + 0.0
-    if hasattr(v, "tolist"):
+    """Comparable form of one value: NaN and pandas missing values become None, arrays tuples."""
+    if hasattr(v, "tolist") and not isinstance(v, (str, bytes)):
         v = v.tolist()
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x, digits) for x in v)
+    if v is None or (isinstance(v, float) and math.isnan(v)) or v is pd.NaT:
+        return None
+    if isinstance(v, float):
+        return round(v, digits) + 0.0
     if isinstance(v, pd.Timestamp):
         return v.tz_localize(None) if v.tzinfo else v
+    try:
+        if pd.isna(v):
+            return None
+    except (TypeError, ValueError):
+        pass
     return v
 
 
+def _sort_key(row):
+    return tuple((x is None, str(type(x)), x if x is not None else 0) for x in row)
+
+
 def rows(pdf: pd.DataFrame, digits: int) -> list[tuple]:
-    out = []
-    for rec in pdf.astype(object).itertuples(index=False):
-        out.append(tuple(_norm(None if (not isinstance(v, (list, tuple)) and not hasattr(v, "tolist") and pd.isna(v)) else v, digits) for v in rec))
-    return sorted(out, key=lambda r: tuple((x is None, str(type(x)), x if x is not None else 0) for x in r))
+    out = [tuple(_norm(v, digits) for v in rec) for rec in pdf.astype(object).itertuples(index=False)]
+    return sorted(out, key=_sort_key)
 
 
 def assert_same(spark_df, sql: str, data_dir: str, digits: int = 6) -> None:
