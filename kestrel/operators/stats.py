@@ -93,14 +93,15 @@ def equal_width_histogram(long: DataFrame, bins: int = 10, key: str = "measure",
 
     The last bin is closed; a constant key is widened by 0.5 on each side.
     Empty bins are included.  Bounds are one row per key and are joined back
-    by key, so the value table is scanned twice but never shuffled whole.
+    by key; the planner broadcasts them when their measured size is small
+    and falls back to a shuffle join otherwise.
     """
     bounds = (long.groupBy(key).agg(F.min(value).alias("lo"), F.max(value).alias("hi"))
               .select(key,
                       F.when(F.col("lo") == F.col("hi"), F.col("lo") - 0.5).otherwise(F.col("lo")).alias("lo"),
                       F.when(F.col("lo") == F.col("hi"), F.col("hi") + 0.5).otherwise(F.col("hi")).alias("hi")))
     bounds = bounds.withColumn("w", (F.col("hi") - F.col("lo")) / F.lit(float(bins)))
-    binned = (long.join(F.broadcast(bounds), key)
+    binned = (long.join(bounds, key)
               .select(key, F.least(F.floor((F.col(value) - F.col("lo")) / F.col("w")),
                                    F.lit(bins - 1)).cast("int").alias("bin"))
               .groupBy(key, "bin").agg(F.count(F.lit(1)).alias("count")))
@@ -127,7 +128,7 @@ def _quantiles_from_ranked(ranked: DataFrame, probs, key: str, value: str, names
                            F.floor("q.pos").cast("long").alias("lo_r"),
                            F.ceil("q.pos").cast("long").alias("hi_r"))
     needed = wanted.select(key, F.explode(F.array_distinct(F.array("lo_r", "hi_r"))).alias("_r")).distinct()
-    picked = ranked.join(F.broadcast(needed), [key, "_r"]).select(key, "_r", value)
+    picked = ranked.join(needed, [key, "_r"]).select(key, "_r", value)
     lo = picked.withColumnRenamed("_r", "lo_r").withColumnRenamed(value, "lo_v")
     hi = picked.withColumnRenamed("_r", "hi_r").withColumnRenamed(value, "hi_v")
     q = (wanted.join(lo, [key, "lo_r"]).join(hi, [key, "hi_r"])
@@ -161,7 +162,7 @@ def box_stats(long: DataFrame, whisker: float = 1.5, key: str = "measure", value
     fences = q.select(key, "lower_fence", "upper_fence")
     v = F.col(value)
     inside = (v >= F.col("lower_fence")) & (v <= F.col("upper_fence"))
-    whiskers = (ranked.join(F.broadcast(fences), key).groupBy(key).agg(
+    whiskers = (ranked.join(fences, key).groupBy(key).agg(
         F.min(F.when(inside, v)).alias("lower_whisker"),
         F.max(F.when(inside, v)).alias("upper_whisker"),
         F.count_if(~inside).alias("n_outliers")))

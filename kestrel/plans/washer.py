@@ -91,7 +91,7 @@ def iqr_outliers(spark: SparkSession, data_dir: str, whisker: float = 1.5) -> Da
     values = _measure_values(spark, data_dir, keep=("reading_id", "machine_id", "ts"))
     fences = box_stats(values.select("measure", "value"), whisker=whisker).select(
         "measure", "lower_fence", "upper_fence")
-    return (values.join(F.broadcast(fences), "measure")
+    return (values.join(fences, "measure")
             .where((F.col("value") < F.col("lower_fence")) | (F.col("value") > F.col("upper_fence")))
             .select("reading_id", "measure", "machine_id", "ts", "value", "lower_fence", "upper_fence"))
 
