@@ -288,3 +288,17 @@ def title_salary_by_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count(F.lit(1)).alias("n_postings"),
         F.avg(text_to_int("salary_range_from").cast("double")).alias("mean_salary_from"),
         F.avg(text_to_int("salary_range_to").cast("double")).alias("mean_salary_to"))
+
+
+def agency_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per agency: distinct postings, open positions and mean upper salary of annual postings.
+
+    Positions and salaries are cast by the integer rule of ``text_to_int``;
+    only postings paid annually enter the salary mean, so amounts compare.
+    """
+    df = distinct_postings(spark, data_dir)
+    annual_to = F.when(F.col("salary_frequency") == "Annual", text_to_int("salary_range_to").cast("double"))
+    return df.groupBy("agency").agg(
+        F.count(F.lit(1)).alias("n_postings"),
+        F.coalesce(F.sum(text_to_int("num_positions")), F.lit(0)).cast("long").alias("positions"),
+        F.avg(annual_to).alias("mean_annual_salary_to"))

@@ -248,3 +248,18 @@ def status_summary(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count_if(is_error).alias("n_error"),
         F.count_if(norm.isNull()).alias("n_missing"),
         F.count_distinct(code).alias("n_error_codes")))
+
+
+def weekly_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per machine, measure and week (Monday start, UTC): count, mean and population deviation.
+
+    Weeks are computed from the epoch milliseconds with integer arithmetic,
+    so the result does not depend on the session time zone.  Readings
+    without a machine are left out.  Shows sensors drifting between visits.
+    """
+    days = F.floor(F.col("ts") / F.lit(86_400_000)).cast("long")
+    week_start = F.date_from_unix_date((F.floor((days + 3) / 7) * 7 - 3).cast("int"))
+    long = unpivot_measures(readings(spark, data_dir, with_machine=True).withColumn("week_start", week_start),
+                            WASHER_MEASURES, keep=("machine_id", "week_start"))
+    return long.groupBy("machine_id", "measure", "week_start").agg(
+        F.count(F.lit(1)).alias("n"), F.avg("value").alias("mean"), F.stddev_pop("value").alias("stddev"))

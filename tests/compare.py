@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import math
 import os
 
@@ -32,6 +33,8 @@ def _norm(v, digits):
         return None
     if isinstance(v, float):
         return round(v, digits) + 0.0
+    if isinstance(v, datetime.date) and not isinstance(v, datetime.datetime):
+        v = pd.Timestamp(v)
     if isinstance(v, pd.Timestamp):
         return v.tz_localize(None) if v.tzinfo else v
     try:
