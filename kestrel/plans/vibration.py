@@ -9,6 +9,7 @@ is the mean of its three axis probabilities.
 
 from __future__ import annotations
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -133,3 +134,52 @@ def machine_health(spark: SparkSession, data_dir: str) -> DataFrame:
         F.avg("score").alias("mean_score"),
         F.max_by("score", F.struct("recorded_at", "recording_id")).alias("latest_score"),
         F.count_if(F.col("predicted") == 0).alias("n_broken"))
+
+
+PEAK_SCHEMA = T.StructType([
+    T.StructField("recording_id", T.LongType()),
+    T.StructField("axis", T.StringType()),
+    T.StructField("rank", T.IntegerType()),
+    T.StructField("k", T.IntegerType()),
+    T.StructField("power_share", T.DoubleType()),
+])
+
+
+def recording_peaks(pdf: pd.DataFrame, length: int = LENGTH, top: int = 3) -> pd.DataFrame:
+    """Strongest frequencies of one recording's first ``length`` complete samples, per axis.
+
+    Power is ``|X_k|^2`` for ``k = 1..length/2`` (the constant term is left
+    out); ``power_share`` is a frequency's power over the axis's total.
+    Ties go to the lower frequency.
+    """
+    pdf = pdf.dropna(subset=AXES).sort_values("sample_no")
+    if len(pdf) < length:
+        return pd.DataFrame({c: [] for c in PEAK_SCHEMA.fieldNames()})
+    block = pdf[AXES].to_numpy(dtype=float)[:length]
+    power = np.abs(np.fft.rfft(block, axis=0)[1:]) ** 2
+    rid = int(pdf["recording_id"].iloc[0])
+    rows = []
+    for a, axis in enumerate(AXES):
+        total = power[:, a].sum()
+        order = np.lexsort((np.arange(len(power)), -power[:, a]))[:top]
+        for r, i in enumerate(order):
+            rows.append((rid, axis, r + 1, int(i + 1), float(power[i, a] / total) if total > 0 else 0.0))
+    return pd.DataFrame(rows, columns=PEAK_SCHEMA.fieldNames())
+
+
+def spectral_peaks(spark: SparkSession, data_dir: str, length: int = LENGTH, top: int = 3) -> DataFrame:
+    """Per recording and axis, the ``top`` strongest frequencies in Hz and their share of spectral energy.
+
+    Uses the same first ``length`` complete samples as the health features,
+    one grouped pass per recording; frequency in Hz is ``k * sample_rate / length``
+    from the recording's sample rate (null when the recording is unlisted).
+    Explains health scores by the vibration modes that dominate them.
+    """
+    ship_package(spark)
+    peaks = (samples(spark, data_dir).select("recording_id", "sample_no", *AXES)
+             .groupBy("recording_id").applyInPandas(lambda pdf: recording_peaks(pdf, length, top), PEAK_SCHEMA))
+    recs = read_table(spark, data_dir, "vibration_recordings").select("recording_id", "sample_rate_hz")
+    return (peaks.join(recs, "recording_id", "left")
+            .select("recording_id", "axis", "rank", "k",
+                    (F.col("k") * F.col("sample_rate_hz") / F.lit(float(length))).alias("frequency_hz"),
+                    "power_share"))

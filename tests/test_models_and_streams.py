@@ -309,3 +309,23 @@ def test_machine_health_summarises_scored_recordings(spark, mid_dir):
     assert got["n_recordings"].sum() == len(scored.merge(recs, on="recording_id"))
     assert got["mean_score"].between(0, 1).all() and got["latest_score"].between(0, 1).all()
     assert (got["n_broken"] <= got["n_recordings"]).all()
+
+
+def test_spectral_peaks_match_direct_transform(spark, mid_dir):
+    got = vibration.spectral_peaks(spark, mid_dir).toPandas()
+    pdf = read_table(spark, mid_dir, "vibration_samples").toPandas().dropna(subset=["x", "y", "z"])
+    n = np.arange(vibration.LENGTH)
+    for rid, grp in pdf.groupby("recording_id"):
+        grp = grp.sort_values("sample_no")
+        mine = got[got["recording_id"] == rid]
+        if len(grp) < vibration.LENGTH:
+            assert mine.empty
+            continue
+        for axis in ("x", "y", "z"):
+            s = grp[axis].to_numpy()[:vibration.LENGTH]
+            power = [abs(sum(s * np.exp(-2j * np.pi * k * n / vibration.LENGTH))) ** 2
+                     for k in range(1, vibration.LENGTH // 2 + 1)]
+            best = sorted(range(len(power)), key=lambda i: (-power[i], i))[:3]
+            rows = mine[mine["axis"] == axis].sort_values("rank")
+            assert list(rows["k"]) == [i + 1 for i in best]
+            assert np.allclose(rows["power_share"], [power[i] / sum(power) for i in best])
