@@ -65,3 +65,26 @@ def random_permutation(spark: SparkSession, n: int, seed: int = 42, name: str =
     from kestrel.functions.columns import hash_fraction
     base = spark.range(n).withColumnRenamed("id", name).withColumn("_h", hash_fraction(name, seed))
     return ordered_index(base, ["_h", name], index_col="position").select("position", name)
+
+
+def connected_components(nodes: DataFrame, edges: DataFrame, node: str, src: str, dst: str,
+                         max_rounds: int = 1000) -> DataFrame:
+    """Label every node with the smallest node of its connected component.
+
+    Min-label propagation: each round a node takes the smallest label among
+    itself and its neighbours, until no label changes (at most the graph's
+    diameter rounds).  Each round's labels are checkpointed so lineage stays
+    short.  ``edges`` may be directed; both directions are used.  Returns
+    ``(node, component)``.
+    """
+    both = (edges.select(F.col(src).alias("_u"), F.col(dst).alias("_v"))
+            .unionByName(edges.select(F.col(dst).alias("_u"), F.col(src).alias("_v"))).distinct())
+    labels = nodes.select(F.col(node).alias("_n")).distinct().withColumn("_c", F.col("_n")).checkpoint(eager=True)
+    for _ in range(max_rounds):
+        offers = both.join(labels, both["_v"] == labels["_n"]).select(F.col("_u").alias("_n"), "_c")
+        new = labels.unionByName(offers).groupBy("_n").agg(F.min("_c").alias("_c")).checkpoint(eager=True)
+        changed = new.join(labels.withColumnRenamed("_c", "_old"), "_n").where(F.col("_c") != F.col("_old")).count()
+        labels = new
+        if changed == 0:
+            break
+    return labels.select(F.col("_n").alias(node), F.col("_c").alias("component"))

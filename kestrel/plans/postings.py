@@ -302,3 +302,18 @@ def agency_summary(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count(F.lit(1)).alias("n_postings"),
         F.coalesce(F.sum(text_to_int("num_positions")), F.lit(0)).cast("long").alias("positions"),
         F.avg(annual_to).alias("mean_annual_salary_to"))
+
+
+def title_similarity_groups(spark: SparkSession, data_dir: str, threshold: float = 0.5) -> DataFrame:
+    """Groups of titles linked by TF-IDF cosine of at least ``threshold``, to merge near-duplicate titles.
+
+    Every title with terms belongs to one group; ``group_title`` is the
+    group's smallest title and ``group_size`` its number of titles.
+    """
+    from kestrel.operators.relational import connected_components
+    weights = _title_weights(spark, data_dir)
+    links = cosine_pairs(weights, "title").where(F.col("score") >= threshold)
+    titles = weights.select("title").distinct()
+    groups = connected_components(titles, links, "title", "title_a", "title_b")
+    sizes = groups.groupBy("component").agg(F.count(F.lit(1)).alias("group_size"))
+    return groups.join(sizes, "component").select("title", F.col("component").alias("group_title"), "group_size")

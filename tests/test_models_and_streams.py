@@ -329,3 +329,14 @@ def test_spectral_peaks_match_direct_transform(spark, mid_dir):
             rows = mine[mine["axis"] == axis].sort_values("rank")
             assert list(rows["k"]) == [i + 1 for i in best]
             assert np.allclose(rows["power_share"], [power[i] / sum(power) for i in best])
+
+
+def test_title_groups_follow_strong_links(spark, mid_dir):
+    groups = postings.title_similarity_groups(spark, mid_dir).toPandas()
+    assert groups["title"].is_unique
+    sizes = groups.groupby("group_title").size()
+    assert (groups.set_index("group_title")["group_size"].groupby(level=0).first() == sizes).all()
+    pairs = postings.title_cosine_pairs(spark, mid_dir).toPandas()
+    strong = pairs[pairs["score"] >= 0.5]
+    label = dict(zip(groups["title"], groups["group_title"]))
+    assert all(label[a] == label[b] for a, b in zip(strong["title_a"], strong["title_b"]))

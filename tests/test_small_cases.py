@@ -338,3 +338,28 @@ def test_similarity_for_requested_queries_only(spark):
     assert part == full
     recs = top_similar(cosine_pairs(w, "t", queries=q), w, "t", queries=q).collect()
     assert {r["query_t"] for r in recs} == {"a"} and recs[0]["t"] == "a" or min(recs, key=lambda r: r["rank"])["t"] == "a"
+
+
+def test_connected_components_match_union_find(spark):
+    from kestrel.operators.relational import connected_components
+    rng = np.random.default_rng(11)
+    n = 60
+    edges = [(int(a), int(b)) for a, b in rng.integers(0, n, size=(45, 2)) if a != b]
+    parent = list(range(n))
+
+    def find(x):
+        while parent[x] != x:
+            parent[x] = parent[parent[x]]
+            x = parent[x]
+        return x
+    for a, b in edges:
+        ra, rb = find(a), find(b)
+        parent[max(ra, rb)] = min(ra, rb)
+    want = {}
+    for v in range(n):
+        want.setdefault(find(v), []).append(v)
+    expect = {v: min(members) for members in want.values() for v in members}
+    nodes = spark.createDataFrame([(v,) for v in range(n)], "v long")
+    e = spark.createDataFrame(edges, "a long, b long")
+    got = {r["v"]: r["component"] for r in connected_components(nodes, e, "v", "a", "b").collect()}
+    assert got == expect
