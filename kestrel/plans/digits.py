@@ -155,3 +155,17 @@ def digit_grid_search(spark: SparkSession, data_dir: str, epochs: int = 1) -> Da
     ranked = sorted(rows, key=lambda r: (-(r[2] if r[2] is not None else -1.0), r[0], r[1]))
     out = [(a, o, acc, k + 1) for k, (a, o, acc) in enumerate(ranked)]
     return spark.createDataFrame(out, T.StructType([*schema.fields, T.StructField("rank", T.IntegerType())]))
+
+
+def digit_confusion_matrix(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
+    """Per true and predicted digit over labelled test images, the count, from the saved linear model.
+
+    Shows which digits the model confuses; the diagonal holds the correct
+    predictions.
+    """
+    if model_path is None:
+        model_path, _, _ = save_softmax(spark, data_dir)
+    model, _ = load_softmax(model_path)
+    test = _labelled(scaled(images(spark, data_dir))).where(F.col("subset") == "test")
+    return (softmax_scores(model, test, "features").groupBy("label", "prediction")
+            .agg(F.count(F.lit(1)).alias("n")))

@@ -340,3 +340,11 @@ def test_title_groups_follow_strong_links(spark, mid_dir):
     strong = pairs[pairs["score"] >= 0.5]
     label = dict(zip(groups["title"], groups["group_title"]))
     assert all(label[a] == label[b] for a, b in zip(strong["title_a"], strong["title_b"]))
+
+
+def test_confusion_matrix_counts_every_test_image(spark, mid_dir):
+    path, _, _ = digits.save_softmax(spark, mid_dir)
+    cm = digits.digit_confusion_matrix(spark, mid_dir, model_path=path).toPandas()
+    preds = digits.digit_softmax_training(spark, mid_dir).toPandas()
+    assert cm["n"].sum() == len(preds)
+    assert cm[cm["label"] == cm["prediction"]]["n"].sum() == (preds["label"] == preds["prediction"]).sum()
