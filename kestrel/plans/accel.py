@@ -150,3 +150,19 @@ def recording_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return (raw.join(distinct, "recording_id")
             .select("recording_id", "n_rows", "n_samples", (F.col("n_rows") - F.col("n_samples")).alias("n_repeated"),
                     *[f"null_share_{ax}" for ax in AXES], "class"))
+
+
+def spectral_importance(spark: SparkSession, data_dir: str, test: float = 0.2, seed: int = 42) -> DataFrame:
+    """Importance of each spectral coefficient in the ten-tree forest trained on the train recordings.
+
+    Importances sum to 1; they show which spectral components separate the
+    activities.  The forest is the one ``spectral_classification`` trains.
+    """
+    feats = spectral_features(spark, data_dir).where(F.col("label").isNotNull())
+    feats = feats.where(hash_fraction("recording_id", seed) >= test).checkpoint(eager=True)
+    cols = [f"{ax}{p}" for ax in AXES for p in ("a", "b")]
+    forest = fit_tree_pipeline(feats, cols, "label", kind="forest").stages[-1]
+    weights = forest.featureImportances.toArray()
+    rows = sorted(((c, float(w)) for c, w in zip(cols, weights)), key=lambda r: (-r[1], r[0]))
+    return spark.createDataFrame([(c, w, i + 1) for i, (c, w) in enumerate(rows)],
+                                 "feature string, importance double, rank int")

@@ -348,3 +348,9 @@ def test_confusion_matrix_counts_every_test_image(spark, mid_dir):
     preds = digits.digit_softmax_training(spark, mid_dir).toPandas()
     assert cm["n"].sum() == len(preds)
     assert cm[cm["label"] == cm["prediction"]]["n"].sum() == (preds["label"] == preds["prediction"]).sum()
+
+
+def test_spectral_importances_sum_to_one(spark, mid_dir):
+    imp = accel.spectral_importance(spark, mid_dir).toPandas()
+    assert sorted(imp["feature"]) == sorted(["xa", "xb", "ya", "yb", "za", "zb"])
+    assert abs(imp["importance"].sum() - 1) < 1e-9 and list(imp["rank"]) == list(range(1, 7))
