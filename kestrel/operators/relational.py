@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kestrel.operators.ordering import ordered_index
+from kestrel.session import checkpoint_root
 
 
 def complete_cases(df: DataFrame, cols: list[str]) -> DataFrame:
@@ -67,24 +68,36 @@ def random_permutation(spark: SparkSession, n: int, seed: int = 42, name: str =
     return ordered_index(base, ["_h", name], index_col="position").select("position", name)
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, node: str, src: str, dst: str,
-                         max_rounds: int = 1000) -> DataFrame:
+def connected_components(nodes: DataFrame, edges: DataFrame, node: str, src: str, dst: str) -> DataFrame:
     """Label every node with the smallest node of its connected component.
 
-    Min-label propagation: each round a node takes the smallest label among
-    itself and its neighbours, until no label changes (at most the graph's
-    diameter rounds).  Each round's labels are checkpointed so lineage stays
-    short.  ``edges`` may be directed; both directions are used.  Returns
-    ``(node, component)``.
+    Alternating large-star and small-star steps: each step hangs a node's
+    larger (then smaller) neighbours below the smallest one it knows, until
+    the edges form stars.  A chain of n nodes needs about log(n) rounds.  The
+    edges are checkpointed in every round, so their source runs once.
+    ``edges`` may be directed; both directions count, and edges with a null
+    end are ignored.  Returns ``(node, component)``.
     """
-    both = (edges.select(F.col(src).alias("_u"), F.col(dst).alias("_v"))
-            .unionByName(edges.select(F.col(dst).alias("_u"), F.col(src).alias("_v"))).distinct())
-    labels = nodes.select(F.col(node).alias("_n")).distinct().withColumn("_c", F.col("_n")).checkpoint(eager=True)
-    for _ in range(max_rounds):
-        offers = both.join(labels, both["_v"] == labels["_n"]).select(F.col("_u").alias("_n"), "_c")
-        new = labels.unionByName(offers).groupBy("_n").agg(F.min("_c").alias("_c")).checkpoint(eager=True)
-        changed = new.join(labels.withColumnRenamed("_c", "_old"), "_n").where(F.col("_c") != F.col("_old")).count()
-        labels = new
-        if changed == 0:
-            break
-    return labels.select(F.col("_n").alias(node), F.col("_c").alias("component"))
+    checkpoint_root(nodes.sparkSession)
+
+    def least(pairs: DataFrame) -> DataFrame:
+        return pairs.join(pairs.groupBy("_u").agg(F.min("_v").alias("_m")), "_u")
+
+    def state(pairs: DataFrame) -> tuple:
+        return tuple(pairs.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("_u", "_v"))).first())
+
+    links = (edges.select(F.greatest(src, dst).alias("_u"), F.least(src, dst).alias("_v"))
+             .where(F.col(src).isNotNull() & F.col(dst).isNotNull() & (F.col("_u") != F.col("_v")))
+             .distinct().checkpoint())
+    before, after = None, state(links)
+    while before != after:
+        both = links.unionByName(links.select(F.col("_v").alias("_u"), F.col("_u").alias("_v")))
+        large = (least(both).where(F.col("_v") > F.col("_u"))
+                 .select(F.col("_v").alias("_u"), F.least("_u", "_m").alias("_v")).distinct())
+        small = least(large)
+        links = (small.select(F.col("_v").alias("_u"), F.col("_m").alias("_v"))
+                 .unionByName(small.select("_u", F.col("_m").alias("_v")))
+                 .where(F.col("_u") != F.col("_v")).distinct().checkpoint())
+        before, after = after, state(links)
+    labels = nodes.select(F.col(node).alias("_n")).distinct().join(links, F.col("_n") == F.col("_u"), "left")
+    return labels.select(F.col("_n").alias(node), F.coalesce("_v", "_n").alias("component"))
