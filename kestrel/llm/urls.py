@@ -101,7 +101,7 @@ def labelled_urls(spark: SparkSession) -> DataFrame:
     """The built-in training table."""
     rows = [F.struct(F.lit(f"http://{u}").alias("url"), F.lit(float(bad)).alias("label"))
             for bad, urls in ((0, GOOD_URLS), (1, BAD_URLS)) for u in urls]
-    urls = spark.range(1).select(F.inline(F.array(*rows)))
+    urls = spark.range(0, 1, 1, 1).select(F.inline(F.array(*rows)))
     return urls.select(host_of(F.col("url")).alias("host"), path_of(F.col("url")).alias("path"), "label")
 
 
