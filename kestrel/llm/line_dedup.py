@@ -4,8 +4,8 @@ Equal lines are found by their hashes.  For lines within ``MAX_EDITS`` edits,
 each line is cut into one segment more than that: two such lines have at least
 one whole segment in common, at nearly the same place.  Segments and the
 substrings that could match them are indexed together with their length and
-number, lines that meet in the index are compared by a banded bit-parallel
-edit distance, and of each such pair the later line goes.
+number.  Lines that meet in the index and have like letters are compared by a
+banded bit-parallel edit distance, and of each close pair the later line goes.
 """
 
 from __future__ import annotations
@@ -20,6 +20,8 @@ from kestrel.session import checkpoint_root
 MAX_EDITS = 2
 #: Shorter lines, such as headings and closing words, may repeat and always stay.
 MIN_CHARS = 40
+#: Letters whose counts tell unlike lines apart before they are compared.
+LETTERS = "abcdefghijklmnopqrstuvwxyz"
 #: Tables of at most this many small rows are sent to every task; larger ones are joined by a shuffle.
 BROADCAST_ROWS = 1_000_000
 #: A line is frequent if it makes up more than this share of all lines, so there are few of them at any size.
@@ -59,8 +61,9 @@ def edits_within(a: Column, b: Column, limit: int = MAX_EDITS) -> Column:
             return F.struct((at + 1).alias("at"), less.bitwiseOR(inverse(next_row.bitwiseOR(more))).alias("up"),
                             next_row.bitwiseAND(more).alias("down"), (state["distance"] + cost).alias("distance"))
 
-        return let(let(match(chars, at, char), lambda m: (m.bitwiseAND(up) + up).bitwiseXOR(up).bitwiseOR(m).bitwiseOR(down)
-                       .bitwiseAND(bits(full))), move)
+        # The last row can win back twice the limit at most.
+        return F.when(state["distance"] > 3 * limit, state).otherwise(let(let(match(chars, at, char), lambda m: (m.bitwiseAND(up) + up).bitwiseXOR(up).bitwiseOR(m).bitwiseOR(down)
+                       .bitwiseAND(bits(full))), move))
 
     start = F.struct(F.lit(0).alias("at"), bits(full & ~((1 << limit) - 1)).alias("up"), bits(0).alias("down"),
                      F.lit(limit).alias("distance"))
@@ -71,6 +74,17 @@ def edits_within(a: Column, b: Column, limit: int = MAX_EDITS) -> Column:
             .otherwise(banded <= limit))
 
 
+def letter_counts(line: Column) -> Column:
+    """How often each of ``LETTERS`` occurs, and how many other characters there are."""
+    counts = [F.length(line) - F.length(F.replace(line, F.lit(c), F.lit(""))) for c in LETTERS]
+    return F.struct(*[n.alias(f"n{i}") for i, n in enumerate(counts)], (F.length(line) - sum(counts, F.lit(0))).alias(f"n{len(LETTERS)}"))
+
+
+def alike(a: Column, b: Column, limit: int) -> Column:
+    """Each edit changes letter counts by two at most, so lines that differ by more can't be within ``limit`` edits."""
+    return sum((F.abs(a[f"n{i}"] - b[f"n{i}"]) for i in range(len(LETTERS) + 1)), F.lit(0)) <= 2 * limit
+
+
 def segment_keys(line: Column, limit: int = MAX_EDITS) -> list[Column]:
     """Hashes under which a line meets every line within ``limit`` edits.
 
@@ -116,11 +130,15 @@ def find_repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "te
     index = once.select("hash", F.explode(F.array(*segment_keys(F.col("line"), limit))).alias("key")).repartition("key")
     met = (index.select("key", "hash", F.expr("min(hash) over (partition by key)").alias("_low"), F.expr("max(hash) over (partition by key)").alias("_high"))
            .where("_low < _high").select("key", "hash").distinct().checkpoint())
-    pairs = (met.join(met.withColumnRenamed("hash", "other"), "key").where("hash < other").select("hash", "other").distinct().checkpoint())
-
-    wanted = _small(pairs.select("hash").union(pairs.select("other")).distinct())
+    wanted = _small(met.select("hash").distinct())
     texts = lines.join(wanted, "hash", "left_semi").groupBy("hash").agg(F.first("line").alias("line"))
-    texts = texts.join(firsts, "hash").select("hash", "line", "first").checkpoint()
+    texts = texts.join(firsts, "hash").select("hash", "line", "first", letter_counts(F.col("line")).alias("letters")).checkpoint()
+
+    # Lines can share a segment and little else; only pairs with like letters leave the join.
+    left = met.join(texts.select("hash", "letters"), "hash")
+    right = left.select("key", F.col("hash").alias("other"), F.col("letters").alias("_letters"))
+    pairs = (left.join(right, "key").where((F.col("hash") < F.col("other")) & alike(F.col("letters"), F.col("_letters"), limit))
+             .select("hash", "other").distinct())
     close = (pairs.join(texts, "hash").join(texts.select(F.col("hash").alias("other"), F.col("line").alias("_line"), F.col("first").alias("_first")), "other")
              .where(edits_within(F.col("line"), F.col("_line"), limit)))
     later = close.select(F.when(F.col("first") > F.col("_first"), F.col("hash")).otherwise(F.col("other")).alias("hash")).distinct()
