@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kestrel.llm.joins import broadcast_if_small
 from kestrel.llm.quality import let
 from kestrel.session import checkpoint_root
 
@@ -22,8 +23,6 @@ MAX_EDITS = 2
 MIN_CHARS = 40
 #: Letters whose counts tell unlike lines apart before they are compared.
 LETTERS = "abcdefghijklmnopqrstuvwxyz"
-#: Tables of at most this many small rows are sent to every task; larger ones are joined by a shuffle.
-BROADCAST_ROWS = 1_000_000
 #: A line is frequent if it makes up more than this share of all lines, so there are few of them at any size.
 FREQUENT_SHARE = 1e-5
 
@@ -106,11 +105,6 @@ def segment_keys(line: Column, limit: int = MAX_EDITS) -> list[Column]:
     return keys
 
 
-def _small(df: DataFrame) -> DataFrame:
-    """``df``, marked for sending to every task if it is checked to be small."""
-    return F.broadcast(df) if df.count() <= BROADCAST_ROWS else df
-
-
 def find_repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", limit: int = MAX_EDITS,
                         min_chars: int = MIN_CHARS) -> DataFrame:
     """``(doc, places)``: the lines to remove, counted from 0, of each document that has any.
@@ -130,7 +124,7 @@ def find_repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "te
     index = once.select("hash", F.explode(F.array(*segment_keys(F.col("line"), limit))).alias("key")).repartition("key")
     met = (index.select("key", "hash", F.expr("min(hash) over (partition by key)").alias("_low"), F.expr("max(hash) over (partition by key)").alias("_high"))
            .where("_low < _high").select("key", "hash").distinct().checkpoint())
-    wanted = _small(met.select("hash").distinct())
+    wanted = broadcast_if_small(met.select("hash").distinct())
     texts = lines.join(wanted, "hash", "left_semi").groupBy("hash").agg(F.first("line").alias("line"))
     texts = texts.join(firsts, "hash").select("hash", "line", "first", letter_counts(F.col("line")).alias("letters")).checkpoint()
 
@@ -145,7 +139,7 @@ def find_repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "te
 
     repeated = (firsts.where("n > 1").select("hash", "first").join(later.withColumn("near", F.lit(True)), "hash", "full")
                 .select("hash", "first", F.coalesce("near", F.lit(False)).alias("near")).checkpoint())
-    return (where.join(_small(repeated), "hash").where(F.col("near") | (F.col("at") != F.col("first")))
+    return (where.join(broadcast_if_small(repeated), "hash").where(F.col("near") | (F.col("at") != F.col("first")))
             .groupBy(F.col("at")["doc"].alias("doc")).agg(F.collect_set(F.col("at")["place"]).alias("places")).checkpoint())
 
 
@@ -160,7 +154,7 @@ def remove_repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "
     for the number of lines taken out; other columns pass through unchanged.
     """
     places = find_repeated_lines(docs, doc_id, text, limit, min_chars).select(F.col("doc").alias("_doc"), F.col("places").alias("_places"))
-    joined = docs.join(_small(places), F.xxhash64(doc_id, text) == F.col("_doc"), "left")
+    joined = docs.join(broadcast_if_small(places), F.xxhash64(doc_id, text) == F.col("_doc"), "left")
     kept = let(F.split(text, "\n"), lambda lines: F.array_join(F.transform(
         F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col("_places")), lambda i: F.get(lines, i)), "\n"))
     columns = [F.when(F.col("_places").isNull(), F.col(text)).otherwise(kept).alias(text) if c == text else F.col(f"`{c}`")

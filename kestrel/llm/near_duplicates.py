@@ -4,10 +4,12 @@ The join is exact and works in three steps:
 
 1. Documents with equal shingle sets collapse into one *set*.  Each set is
    indexed under its first shingles in one global order, long enough that two
-   sets linked by the threshold share at least ``SHARED`` of them.  Frequent
-   shingles come last in that order, so they are seldom indexed.
-2. Every set is compared with the one leading set that it shares most indexed
-   shingles with.  Nearly all copies are linked here, in linear time.
+   sets linked by the threshold share several of them.  Frequent shingles come
+   last in that order, so they are seldom indexed.
+2. Every set is compared with one leading set that it shares indexed shingles
+   with: first with the most typical one, then with random ones outside its
+   own component, for as long as that links many.  Nearly all copies are linked
+   here, in a few linear rounds.
 3. The linked sets form groups.  A token-group matrix keeps the union of each
    group's indexed shingles; a set of another group that meets enough of them
    is sent to that group.  There, the group's whole token union bounds the
@@ -21,24 +23,42 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kestrel.llm.arrow import text_chunks
+from kestrel.llm.joins import broadcast_if_small
 from kestrel.llm.shingles import set_id, shingle_sets
 from kestrel.operators.relational import connected_components
 from kestrel.session import checkpoint_root, ship_package
 
 #: Two sets link when 100 * intersection >= PERCENT * union.
 PERCENT = 80
-#: Indexed shingles that linked sets share at least; smaller sets than this can't be near copies of others.
-SHARED = 3
-#: Members of a group that a task holds at once, and comparisons that one task makes with them before the group is held twice.
-GROUP_SETS, GROUP_QUERIES = 64, 20_000
+#: Indexed shingles that linked sets share at least: so many, and one more for so many shingles.
+SHARED, SHARED_EACH = 3, 25
+#: Smaller sets can't reach the similarity with any other set.
+LEAST_SET = 4
+#: Members of a group; shingles of groups that a task holds at once, and sets that it compares with them.
+GROUP_SETS, SHELF_SHINGLES, SHELF_QUERIES = 64, 4_000_000, 5_000
 #: Frequent shingles that are moved to the end of the order: so many copies in a batch, and so many of them at most (4 MB).
 FREQUENT, MAX_FREQUENT = 4, 500_000
 
 
+def index_length(n: int) -> int:
+    """Shingles under which a set of ``n`` is indexed.
+
+    Of two linked sets, at most ``n`` less the needed overlap come before the
+    first common shingle; each further one guarantees another in common.
+    """
+    overlap = -(-PERCENT * n // 100)
+    return n - overlap + min(overlap, SHARED + -(-n // SHARED_EACH))
+
+
+def least_shared(n: str) -> Column:
+    """Indexed shingles that a set of ``n`` has in common with every linked set; the other one may be a fifth smaller."""
+    return F.least(F.ceil(F.col(n) * (PERCENT * PERCENT / 10_000)), SHARED + F.floor(F.col(n) * (PERCENT / 100) / SHARED_EACH))
+
+
 def linked(a: np.ndarray, b: np.ndarray) -> bool:
     """Whether two sorted sets reach the similarity."""
     small, large = min(len(a), len(b)), max(len(a), len(b))
@@ -83,53 +103,88 @@ def _index(frequent: np.ndarray):
                 tokens, nodes = [np.zeros(0, np.uint64)], []
                 for s in sets:
                     n, node = len(s), set_id(s)
-                    if n <= SHARED or node in met:
+                    if n < LEAST_SET or node in met:
                         continue
                     met.add(node)
                     if len(frequent):
                         late = frequent[np.minimum(np.searchsorted(frequent, s), len(frequent) - 1)] == s
                         s = np.concatenate((s[~late], s[late]))
-                    tokens.append(s[:n - -(-PERCENT * n // 100) + SHARED])
+                    tokens.append(s[:index_length(n)])
                     nodes.append((node, len(tokens[-1])))
                 owner = np.repeat(np.array([x for x, _ in nodes], np.int64), [k for _, k in nodes])
                 yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(tokens).view(np.int64)), pa.array(owner)], ["token", "node"])
     return run
 
 
+class Shelf:
+    """The groups that a task holds, and which components it has linked so far."""
+
+    def __init__(self):
+        self.members: dict[int, list] = {}
+        self.unions: dict[int, np.ndarray] = {}
+        self.above: dict[int, int] = {}
+
+    def component(self, x: int) -> int:
+        while (up := self.above.get(x, x)) != x:
+            self.above[x] = self.above.get(up, up)
+            x = up
+        return x
+
+    def add(self, group: int, node: int, component: int, s: np.ndarray) -> None:
+        self.members.setdefault(group, []).append((node, component, s))
+
+    def find(self, group: int, component: int, s: np.ndarray) -> int | None:
+        """A member that ``s`` links to, unless the group is linked to its component already."""
+        members = self.members.get(group, [])
+        if not members or self.component(component) == self.component(members[0][1]):
+            return None
+        if len(members) > 1:
+            if group not in self.unions:
+                self.unions[group] = np.unique(np.concatenate([other for _, _, other in members]))
+            union = self.unions[group]
+            # No member shares more with the set than the whole group does.
+            shared = int((union[np.minimum(np.searchsorted(union, s), len(union) - 1)] == s).sum())
+            if 100 * shared < PERCENT * len(s):
+                return None
+        hit = next((node for node, _, other in members if linked(s, other)), None)
+        if hit is not None:
+            self.above[self.component(component)] = self.component(members[0][1])
+        return hit
+
+
 def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Reads groups one after another, members before queries, and yields the links found."""
-    group, members, union = None, [], None
+    """Reads shelves one after another, members before queries, and yields the links found."""
+    at, shelf = None, Shelf()
     for batch in batches:
         links = []
         for part, sets in _sets(batch):
-            for key, salt, role, node, s in zip(*(part.column(c).to_pylist() for c in ("group", "salt", "role", "node")), sets):
-                if (key, salt) != group:
-                    group, members, union = (key, salt), [], None
-                if role == 0:
-                    members.append((node, s))
-                    continue
-                if union is None:
-                    union = np.unique(np.concatenate([m for _, m in members] or [s[:0]]))
-                # No member shares more with the query than the whole group does.
-                bound = len(s) if len(members) == 1 else int((union[np.minimum(np.searchsorted(union, s), len(union) - 1)] == s).sum()) if len(union) else 0
-                if 100 * bound >= PERCENT * len(s):
-                    # The members belong together already, so one link is enough.
-                    hit = next((m for m, other in members if linked(s, other)), None)
-                    if hit is not None:
+            columns = (part.column(c).to_pylist() for c in ("shelf", "salt", "role", "node", "component", "groups"))
+            for key, salt, role, node, component, groups, s in zip(*columns, sets):
+                if (key, salt) != at:
+                    at, shelf = (key, salt), Shelf()
+                for group in groups:
+                    if role == 0:
+                        shelf.add(group, node, component, s)
+                    elif (hit := shelf.find(group, component, s)) is not None:
                         links.append((node, hit))
         yield pa.RecordBatch.from_arrays([pa.array([x for x, _ in links], pa.int64()), pa.array([x for _, x in links], pa.int64())], ["a", "b"])
 
 
 def _links(members: DataFrame, queries: DataFrame, texts: DataFrame) -> DataFrame:
-    """Links between queries and members of the groups they are sent to; a group with many queries is held by several tasks."""
-    spread = queries.groupBy("group").agg(F.ceil(F.count(F.lit(1)) / GROUP_QUERIES).cast("int").alias("tasks"))
-    held = members.join(spread, "group").select(
-        "group", F.explode(F.sequence(F.lit(0), F.col("tasks") - 1)).alias("salt"), F.lit(0).alias("role"), "node")
-    sent = queries.join(spread, "group").select(
-        "group", F.pmod(F.xxhash64("node"), "tasks").cast("int").alias("salt"), F.lit(1).alias("role"), "node")
+    """Links between sets and members of the groups they are sent to.
+
+    Both tables have ``(shelf, node, component, groups)``.  All groups of a
+    shelf are held by one task, which gets each query once; a shelf with many
+    queries is held by several tasks.
+    """
+    spread = queries.groupBy("shelf").agg(F.ceil(F.count(F.lit(1)) / SHELF_QUERIES).cast("int").alias("tasks"))
+    held = members.join(spread, "shelf").select(
+        "shelf", F.explode(F.sequence(F.lit(0), F.col("tasks") - 1)).alias("salt"), F.lit(0).alias("role"), "node", "component", "groups")
+    sent = queries.join(spread, "shelf").select(
+        "shelf", F.pmod(F.xxhash64("node"), "tasks").cast("int").alias("salt"), F.lit(1).alias("role"), "node", "component", "groups")
     rows = held.unionByName(sent).join(texts, "node")
-    return (rows.repartition("group", "salt").sortWithinPartitions("group", "salt", "role", "node")
-            .select("group", "salt", "role", "node", "text").mapInArrow(_compare, "a long, b long").checkpoint())
+    return (rows.repartition("shelf", "salt").sortWithinPartitions("shelf", "salt", "role", "node")
+            .select("shelf", "salt", "role", "node", "component", "groups", "text").mapInArrow(_compare, "a long, b long").checkpoint())
 
 
 def near_duplicate_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -155,32 +210,55 @@ def near_duplicate_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "
 
     index = docs.select("text").mapInArrow(_index(np.sort(frequent.view(np.uint64))), "token long, node long")
     shared = (index.repartition("token")
-              .select("token", "node", F.expr("min(node) over (partition by token)").alias("leader"),
+              .select("token", "node", F.expr("min(node) over (partition by token)").alias("_first"),
                       F.expr("max(node) over (partition by token)").alias("_last"))
-              .where("leader < _last").select("token", "node", "leader").distinct().checkpoint())
-    wanted = shared.groupBy("node").agg(F.count(F.lit(1)).alias("k")).where(F.col("k") >= SHARED).select("node")
-    ids = rows.groupBy("node").agg(F.min("id").alias("id")).join(wanted, "node").select(F.col("id").alias("_id")).distinct()
-    texts = (docs.join(ids, F.col("id").eqNullSafe(F.col("_id")), "left_semi").select("text")
+              .where("_first < _last").select("token", "node").distinct().checkpoint())
+    sizes = rows.where("node is not null").groupBy("node").agg(F.min("id").alias("id"), F.min("n").alias("n")).checkpoint()
+    enough = F.col("k") >= least_shared("n")
+    ids = (shared.groupBy("node").agg(F.count(F.lit(1)).alias("k")).join(sizes, "node").where(enough)
+           .select(F.col("id").alias("_id")).distinct())
+    texts = (docs.join(broadcast_if_small(ids), F.col("id").eqNullSafe(F.col("_id")), "left_semi").select("text")
              .mapInArrow(_with_node, "node long, text string").checkpoint())
 
-    near = (shared.where("node != leader").groupBy("node", "leader").agg(F.count(F.lit(1)).alias("k"))
-            .where(F.col("k") >= SHARED).groupBy("node").agg(F.max_by("leader", F.struct("k", "leader")).alias("group")))
-    first = _links(near.select("group", F.col("group").alias("node")).distinct(), near, texts)
-
     nodes = shared.select("node").distinct()
-    labels = connected_components(nodes, first, "node", "a", "b").checkpoint()
-    sizes = labels.groupBy("component").agg(F.ceil(F.count(F.lit(1)) / GROUP_SETS).cast("long").alias("parts"))
-    grouped = labels.join(sizes, "component").select(
+    common = shared.groupBy("token").agg(F.count(F.lit(1)).alias("df"))
+    typical = shared.join(common, "token").groupBy("node").agg(F.avg("df").alias("score"))
+    labels, links, tried, found = typical.withColumn("component", F.col("node")).checkpoint(), None, 1, 1
+    while found * 10 >= tried:
+        led = shared.join(labels, "node")
+        leaders = led.groupBy("token").agg(F.max(F.struct("score", "node", "component")).alias("leader"))
+        near = (led.join(leaders, "token").where(F.col("component") != F.col("leader.component"))
+                .groupBy("node", F.col("leader.node").alias("group")).agg(F.count(F.lit(1)).alias("k")).join(sizes, "node")
+                .where(enough).groupBy("node").agg(F.max_by("group", F.struct("k", "group")).alias("group")).checkpoint())
+        pairs = near.join(labels, "node").select(F.col("group").alias("shelf"), "node", "component", F.array("group").alias("groups"))
+        heads = near.select(F.col("group").alias("node")).distinct().join(labels, "node")
+        new = _links(heads.select(F.col("node").alias("shelf"), "node", "component", F.array("node").alias("groups")), pairs, texts)
+        tried, found = near.count(), new.count()
+        if not found:
+            break
+        links = new if links is None else links.unionByName(new)
+        labels = connected_components(nodes, links, "node", "a", "b").withColumn("score", F.xxhash64("node", F.lit(found)).cast("double")).checkpoint()
+
+    parts = labels.groupBy("component").agg(F.ceil(F.count(F.lit(1)) / GROUP_SETS).cast("long").alias("parts"))
+    grouped = labels.join(parts, "component").select(
         "node", "component", F.xxhash64("component", F.pmod(F.xxhash64("node"), "parts")).alias("group")).checkpoint()
     matrix = shared.select("token", "node").join(grouped, "node")
     unions = matrix.select("token", "component", "group").distinct().withColumnRenamed("component", "_other")
     queries = (matrix.select("token", "node", "component").join(unions, "token").where("component < _other")
-               .groupBy("node", F.col("group")).agg(F.count(F.lit(1)).alias("k")).where(F.col("k") >= SHARED).select("group", "node"))
-    queries = queries.checkpoint()
-    second = _links(grouped.select("group", "node").join(queries.select("group").distinct(), "group"), queries, texts)
+               .groupBy("node", "component", "group", "_other").agg(F.count(F.lit(1)).alias("k")).join(sizes, "node").where(enough)
+               .select("node", "component", "group", "_other").checkpoint())
+    # Groups that are asked by the same sets share a shelf, so that each set is sent there once.
+    asked = (connected_components(labels.select(F.col("component").alias("_own")), queries, "_own", "component", "_other")
+             .withColumnRenamed("component", "cloud").withColumnRenamed("_own", "component"))
+    opened = grouped.join(queries.select("group").distinct(), "group").join(sizes.select("node", "n"), "node").join(asked, "component")
+    loads = opened.groupBy("cloud").agg(F.ceil(F.sum("n") / SHELF_SHINGLES).cast("long").alias("shelves"))
+    opened = opened.join(loads, "cloud").withColumn("shelf", F.xxhash64("cloud", F.pmod(F.xxhash64("group"), "shelves"))).checkpoint()
+    sent = (queries.join(opened.select("group", "shelf").distinct(), "group").groupBy("shelf", "node", "component")
+            .agg(F.collect_list("group").alias("groups")))
+    second = _links(opened.select("shelf", "node", "component", F.array("group").alias("groups")), sent, texts)
 
-    final = connected_components(nodes, first.unionByName(second), "node", "a", "b")
-    placed = rows.groupBy("node").agg(F.min("id").alias("id")).where("node is not null").join(final, "node", "left")
+    final = connected_components(nodes, second if links is None else links.unionByName(second), "node", "a", "b")
+    placed = sizes.join(final, "node", "left")
     placed = placed.select("node", "id", F.coalesce("component", "node").alias("component"))
     smallest = placed.groupBy("component").agg(F.min("id").alias("component_id"))
     named = placed.join(smallest, "component").select("node", "component_id")
