@@ -36,10 +36,6 @@ ENGLISH_STOP_WORDS = (
 )
 
 
-def stop_word_array(words=ENGLISH_STOP_WORDS) -> Column:
-    return F.array(*[F.lit(w) for w in sorted(set(words))])
-
-
 def hash_fraction(key: Column | str, seed: int = 42) -> Column:
     """Portable pseudo-random number in [0, 1) from a key and a seed.
 
@@ -56,17 +52,12 @@ def hash_fraction(key: Column | str, seed: int = 42) -> Column:
 def text_to_int(col: Column | str) -> Column:
     """Whole part of a number written as text, truncated toward zero.
 
-    Spaces around the text are ignored; an optional sign, digits and an
-    optional fraction are accepted.  Anything else, or a value outside the
+    Spaces around the text are ignored; an optional sign, one digit or more and
+    an optional fraction are accepted.  Anything else, or a value outside the
     int range, gives null.
     """
     col = F.col(col) if isinstance(col, str) else col
-    t = F.trim(col)
-    ok = t.rlike(r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$")
-    whole = t.try_cast("decimal(38,10)")
-    truncated = F.when(whole >= 0, F.floor(whole)).otherwise(F.ceil(whole))
-    in_range = (truncated >= F.lit(-2147483648)) & (truncated <= F.lit(2147483647))
-    return F.when(ok & in_range, truncated.cast("int"))
+    return F.regexp_extract(F.trim(col), r"\A([+-]?[0-9]+)(\.[0-9]*)?\z", 1).try_cast("int")
 
 
 def capitalize_words(col: Column | str) -> Column:
@@ -122,10 +113,4 @@ def word_tokens(col: Column | str, min_len: int = 1, lower: bool = True) -> Colu
 
 
 def drop_stop_words(tokens: Column, words=ENGLISH_STOP_WORDS) -> Column:
-    stops = stop_word_array(words)
-    return F.filter(tokens, lambda t: ~F.array_contains(stops, t))
-
-
-def sql_string_list(words) -> str:
-    """Words as a SQL list of string literals, for reference SQL text."""
-    return ", ".join("'" + w.replace("'", "''") + "'" for w in words)
+    return F.filter(tokens, lambda t: ~t.isin(*words))

@@ -54,6 +54,8 @@ def fit_kmeans(df: DataFrame, features: list[str], k: int = 2, seed: int = 1, ma
     assembled = VectorAssembler(inputCols=list(features), outputCol="_features").transform(df)
     model = KMeans(k=k, seed=seed, maxIter=max_iter, tol=0.0, featuresCol="_features",
                    predictionCol="_cluster").fit(assembled)
+    if model.summary.numIter >= max_iter:
+        raise RuntimeError(f"k-means has not converged in {max_iter} iterations")
     return model, assembled
 
 

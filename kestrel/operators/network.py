@@ -7,9 +7,8 @@ averaged, weighted by row count.  The averaging is itself a Spark aggregation:
 each partition emits its parameters in fixed-size chunks and a grouped sum per
 chunk combines them, so only one model's worth of numbers reaches the driver.
 
-With a single partition the procedure is plain sequential mini-batch
-training.  Partitions are sized by ``rows_per_partition`` so small tables
-train sequentially and large ones spread out.
+With a single partition, which ``prepare`` makes unless told otherwise, the
+procedure is plain sequential mini-batch training on a bounded number of rows.
 
 Inputs are a label column and either a dense ``array<double|float>`` feature
 column or a sparse pair of ``indices``/``values`` arrays of a known width.
@@ -257,23 +256,34 @@ def _matrix(pdf: pd.DataFrame, width: int, sparse: bool) -> np.ndarray:
     return np.stack([np.asarray(v, dtype=float) for v in pdf["features"]])
 
 
-def prepare(df: DataFrame, label: str | None, sparse: bool, rows_per_partition: int = 4096,
-            seed: int = 42) -> DataFrame:
-    """Select the training columns and spread rows over partitions sized for training.
+#: Labelled rows that a network is fitted on, unless its job sets another bound.
+TRAIN_ROWS = 20_000
+#: Rows that one task evaluates.
+EVALUATION_ROWS = 1 << 16
 
-    Rows are placed by a seeded hash of their content so that the layout,
-    and with it training, is reproducible.  The result is checkpointed.
+
+def prepare(df: DataFrame, label: str | None, sparse: bool, max_rows: int = TRAIN_ROWS, seed: int = 42,
+            partitions: int = 1) -> DataFrame:
+    """At most ``max_rows`` training rows, chosen and ordered by a seeded hash of their content.
+
+    They form one partition, which trains in sequential mini-batches whatever
+    the size of the table or the cluster.  The result is checkpointed.
     """
-    cols = (["indices", "values"] if sparse else ["features"]) + ([label] if label else [])
-    data = df.select(*cols)
-    if label:
-        data = data.withColumnRenamed(label, "label")
-    n = data.count()
-    spark = df.sparkSession
-    parts = max(1, min(spark.sparkContext.defaultParallelism, math.ceil(n / max(rows_per_partition, 1))))
-    placed = data.withColumn("_h", F.xxhash64(*data.columns, F.lit(seed))).repartition(parts, "_h") \
-        .sortWithinPartitions("_h").drop("_h")
-    return placed.checkpoint(eager=True)
+    cols = _training_columns(df, label, sparse)
+    placed = cols.withColumn("_h", F.xxhash64(*cols.columns, F.lit(seed))).orderBy("_h").limit(max_rows)
+    spread = placed.repartition(partitions, "_h").sortWithinPartitions("_h")
+    return spread.drop("_h").checkpoint(eager=True)
+
+
+def prepare_evaluation(df: DataFrame, label: str | None, sparse: bool) -> DataFrame:
+    """All rows of ``df`` for evaluation, spread over as many tasks as they need; checkpointed."""
+    cols = _training_columns(df, label, sparse)
+    return cols.repartition(max(1, math.ceil(cols.count() / EVALUATION_ROWS))).checkpoint(eager=True)
+
+
+def _training_columns(df: DataFrame, label: str | None, sparse: bool) -> DataFrame:
+    data = df.select(*(["indices", "values"] if sparse else ["features"]), *([label] if label else []))
+    return data.withColumnRenamed(label, "label") if label else data
 
 
 def train(spark: SparkSession, data: DataFrame, spec: NetworkSpec, sparse: bool = False,

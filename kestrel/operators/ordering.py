@@ -28,14 +28,13 @@ def ordered_index(df: DataFrame, order_by: list[str], by: list[str] | tuple = ()
 
     With ``by`` the numbering restarts at 0 for every key.  ``order_by`` must
     be a total order (break ties with a unique column), or the numbering of
-    tied rows is arbitrary.  The number of ranges defaults to the larger of
-    the shuffle setting and the input's partition count, so it grows with
-    the table.
+    tied rows is arbitrary.  The number of ranges defaults to the shuffle
+    setting.
     """
     spark = df.sparkSession
     checkpoint_root(spark)
     keys = list(by) + list(order_by)
-    n = num_partitions or max(int(spark.conf.get("spark.sql.shuffle.partitions")), df.rdd.getNumPartitions(), 1)
+    n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     ranged = (df.repartitionByRange(n, *keys)
               .sortWithinPartitions(*keys)
               .withColumn("_part", F.spark_partition_id())

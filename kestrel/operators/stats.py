@@ -75,7 +75,7 @@ def pair_correlations(df: DataFrame, measures: list[str] | tuple) -> DataFrame:
         cov = F.covar_pop(xa, xb)
         sa, sb = F.stddev_pop(xa), F.stddev_pop(xb)
         varies = (F.min(xa) < F.max(xa)) & (F.min(xb) < F.max(xb))
-        corr = F.when((n >= 2) & varies, cov / (sa * sb))
+        corr = F.when((n >= 2) & varies, F.greatest(F.lit(-1.0), F.least(F.lit(1.0), cov / (sa * sb))))
         aggs.append(F.struct(n.alias("n"), F.when(n > 0, cov).alias("covariance"),
                              corr.alias("correlation")).alias(f"_p{k}"))
     wide = df.agg(*aggs)
@@ -137,17 +137,6 @@ def _quantiles_from_ranked(ranked: DataFrame, probs, key: str, value: str, names
             .agg(*[F.max(F.when(F.col("qi") == i, F.col("qv"))).alias(nm) for i, nm in enumerate(names)]))
 
 
-def exact_quantiles(long: DataFrame, probs=(0.25, 0.5, 0.75), key: str = "measure",
-                    value: str = "value", names=("q1", "median", "q3")) -> DataFrame:
-    """Linearly interpolated quantiles per key, computed exactly at any scale.
-
-    Values are ranked per key with ``ordered_index`` (range partitioning,
-    no single-task sort), then only the ranks around ``p (n - 1)`` are kept
-    and interpolated.  Returns ``(key, n, <names>...)``.
-    """
-    return _quantiles_from_ranked(_ranked(long, key, value), probs, key, value, names)
-
-
 def box_stats(long: DataFrame, whisker: float = 1.5, key: str = "measure", value: str = "value") -> DataFrame:
     """Quartiles, fences, whiskers and outlier count per key, as a box plot draws them.
 

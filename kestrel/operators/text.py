@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from kestrel.functions.columns import ENGLISH_STOP_WORDS, WORD_CLASS, drop_stop_words, stop_word_array
+from kestrel.functions.columns import ENGLISH_STOP_WORDS, WORD_CLASS, drop_stop_words
 
 
 def rake_keywords(docs: DataFrame, keys: list[str], text: str,
@@ -31,12 +31,11 @@ def rake_keywords(docs: DataFrame, keys: list[str], text: str,
     pattern = f"({WORD_CLASS}+)([^\\p{{L}}\\p{{N}}_]*)"
     toks = F.regexp_extract_all(F.coalesce(lowered, F.lit("")), F.lit(pattern), 1)
     gaps = F.regexp_extract_all(F.coalesce(lowered, F.lit("")), F.lit(pattern), 2)
-    stops = stop_word_array(stop_words)
     pairs = F.arrays_zip(toks.alias("t"), gaps.alias("g"))
 
     def piece(z: Column, i: Column) -> Column:
         t = z["t"]
-        word = F.when(F.array_contains(stops, t), F.lit("|")).otherwise(F.concat(t, F.lit("#"), i.cast("string")))
+        word = F.when(t.isin(*stop_words), F.lit("|")).otherwise(F.concat(t, F.lit("#"), i.cast("string")))
         cut = F.when(z["g"].rlike(r"[^\s\p{Z}]"), F.lit("|")).otherwise(F.lit(" "))
         return F.concat(word, cut)
 

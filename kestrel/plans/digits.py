@@ -136,7 +136,7 @@ def digit_grid_search(spark: SparkSession, data_dir: str, epochs: int = 1) -> Da
     """
     feats = _labelled(scaled(images(spark, data_dir)))
     train = nn.prepare(feats.where(F.col("subset") == "train"), "label", sparse=False)
-    test = nn.prepare(feats.where(F.col("subset") == "test"), "label", sparse=False)
+    test = nn.prepare_evaluation(feats.where(F.col("subset") == "test"), "label", sparse=False)
 
     def fit(setting):
         act, opt = setting

@@ -95,7 +95,7 @@ def train_health_model(spark: SparkSession, data_dir: str, path: str | None = No
     feats = _with_split(health_features(spark, data_dir)).checkpoint(eager=True)
     spec = health_spec()
     train = nn.prepare(feats.where((F.col("split") == "train") & F.col("healthy").isNotNull()), "healthy",
-                       sparse=False, rows_per_partition=1 << 16)
+                       sparse=False, max_rows=1 << 16)
     params, _ = nn.train(spark, train, spec)
     scores = recording_scores(spark, feats, spec, params)
     labels = feats.select("recording_id", "split", "healthy").distinct()

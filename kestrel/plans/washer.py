@@ -200,6 +200,7 @@ def _with_reason(df: DataFrame) -> DataFrame:
 
 def merge_readings(spark: SparkSession, batch: DataFrame, target: str) -> None:
     """Merge one batch into ``target``/clean and ``target``/quarantine by reading_id."""
+    from kestrel.sources.files import path_exists
     from kestrel.sources.tables import SCHEMAS
     cols = [f.name for f in SCHEMAS["washer_readings"].fields]
     checked = _with_reason(batch.select(*cols)).dropDuplicates(["reading_id"])
@@ -207,12 +208,8 @@ def merge_readings(spark: SparkSession, batch: DataFrame, target: str) -> None:
         rows = checked.where(cond)
         rows = rows.drop("reason") if part == "clean" else rows
         path = f"{target}/{part}"
-        try:
-            existing = spark.read.parquet(path).select("reading_id")
-        except Exception:
-            existing = None
-        if existing is not None:
-            rows = rows.join(existing, "reading_id", "left_anti")
+        if path_exists(spark, path):
+            rows = rows.join(spark.read.parquet(path).select("reading_id"), "reading_id", "left_anti")
         rows.write.mode("append").parquet(path)
 
 

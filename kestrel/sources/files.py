@@ -44,6 +44,17 @@ def write_csv(df: DataFrame, path: str, files: int | None = None) -> None:
      .csv(path))
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists in the file system that the path names."""
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return target.getFileSystem(spark._jsc.hadoopConfiguration()).exists(target)
+
+
+#: How exports are read: every field as text, with quoted line breaks and empty strings kept.
+CSV_READING = {"header": True, "quote": '"', "escape": '"', "nullValue": "\u0000", "emptyValue": "", "multiLine": True,
+               "inferSchema": False, "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False, "encoding": "UTF-8"}
+
+
 def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None,
              multi_line: bool = True) -> DataFrame:
     """Read a CSV export with a header; every column is a string unless ``schema`` is given.
@@ -52,11 +63,7 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None,
     unquoted field reads as null and a quoted empty field (``""``) as the
     empty string.
     """
-    reader = (spark.read.option("header", True).option("quote", '"').option("escape", '"')
-              .option("nullValue", "\u0000").option("emptyValue", "")
-              .option("multiLine", multi_line).option("inferSchema", False)
-              .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
-              .option("encoding", "UTF-8"))
+    reader = spark.read.options(**CSV_READING, multiLine=multi_line)
     if schema is not None:
         reader = reader.schema(schema)
     return reader.csv(path)

@@ -218,7 +218,7 @@ def test_multi_partition_training_learns(spark):
     y = (x[:, 0] + 0.5 * x[:, 1] > 0).astype(int)
     df = spark.createDataFrame([(row.tolist(), int(label)) for row, label in zip(x, y)],
                                "features array<double>, label int")
-    data = nn.prepare(df, "label", sparse=False, rows_per_partition=100)
+    data = nn.prepare(df, "label", sparse=False, partitions=4)
     assert data.rdd.getNumPartitions() > 1
     spec = nn.NetworkSpec(inputs=4, hidden=[8], outputs=2, activation="relu", optimizer="adam",
                           learning_rate=0.02, epochs=8, batch_size=16)

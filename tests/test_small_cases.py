@@ -112,10 +112,10 @@ def test_ordered_index_per_key(spark):
 
 
 def test_text_to_int(spark):
-    df = spark.createDataFrame([(v,) for v in ["17.9", "-17.9", "x", "1e3", " 42 ", "", None, "99999999999", ".5"]],
+    df = spark.createDataFrame([(v,) for v in ["17.9", "-17.9", "x", "1e3", " 42 ", "", None, "99999999999", ".5", "17\n", "17.99999999999"]],
                                "s string")
     got = [r["n"] for r in df.select(text_to_int("s").alias("n")).collect()]
-    assert got == [17, -17, None, None, 42, None, None, None, 0]
+    assert got == [17, -17, None, None, 42, None, None, None, None, None, 17]
 
 
 def test_full_time_imputation(spark):
