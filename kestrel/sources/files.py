@@ -63,7 +63,7 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None,
     unquoted field reads as null and a quoted empty field (``""``) as the
     empty string.
     """
-    reader = spark.read.options(**CSV_READING, multiLine=multi_line)
+    reader = spark.read.options(**{**CSV_READING, "multiLine": multi_line})
     if schema is not None:
         reader = reader.schema(schema)
     return reader.csv(path)
