@@ -6,15 +6,16 @@ The join is exact and works in three steps:
    indexed under its first shingles in one global order, long enough that two
    sets linked by the threshold share several of them.  Frequent shingles come
    last in that order, so they are seldom indexed.
-2. Every set is compared with one leading set that it shares indexed shingles
-   with: first with the most typical one, then with random ones outside its
-   own component, for as long as that links many.  Nearly all copies are linked
-   here, in a few linear rounds.
-3. The linked sets form groups.  A token-group matrix keeps the union of each
-   group's indexed shingles; a set of another group that meets enough of them
-   is sent to that group.  There, the group's whole token union bounds the
-   overlap that any member can reach, and only a group that can reach the
-   threshold is opened and compared member by member.
+2. Sets that share enough indexed shingles with one leading set form a *cloud*
+   with it.  A cloud goes to one *place*, where one task finds all its links;
+   a large cloud is dealt over several places, and some of its sets visit all
+   of them, which links most of the cloud.
+3. What is left are sets of different places that aren't linked yet.  Linked
+   sets of a place form groups, and a token-group matrix keeps the union of
+   each group's indexed shingles; a set that meets enough of them is sent to
+   that group.  There, the group's whole token union bounds the overlap that
+   any member can reach, and only a group that can reach the threshold is
+   opened and compared member by member.
 """
 
 from __future__ import annotations
@@ -40,8 +41,10 @@ SHARED, SHARED_EACH = 3, 25
 LEAST_SET = 4
 #: Members of a group; shingles of groups that a task holds at once, and sets that it compares with them.
 GROUP_SETS, SHELF_SHINGLES, SHELF_QUERIES = 64, 4_000_000, 5_000
-#: Frequent shingles that are moved to the end of the order: so many copies in a batch, and so many of them at most (4 MB).
-FREQUENT, MAX_FREQUENT = 4, 500_000
+#: Sets and shingles of a place; one set in so many visits all places of its cloud.
+PLACE_SETS, PLACE_SHINGLES, VISITORS = 2_500, 4_000_000, 150
+#: Frequent shingles that are moved to the end of the order: so many copies among so many shingles, and so many of them at most (4 MB).
+FREQUENT, COUNTED, MAX_FREQUENT = 4, 4_000_000, 500_000
 
 
 def index_length(n: int) -> int:
@@ -76,22 +79,32 @@ def _sets(batch: pa.RecordBatch) -> Iterator[tuple[pa.RecordBatch, list[np.ndarr
 
 
 def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """A row for each document with its set, then a row for each shingle that is frequent among a batch's sets."""
+    """A row for each document with its set, and a row for each shingle that is frequent among the sets of a stretch."""
     names = ["id", "node", "n", "token", "seen"]
+    nodes, kept, held, kind = set(), [], 0, pa.null()
+
+    def frequent() -> pa.RecordBatch:
+        tokens, seen = np.unique(np.concatenate(kept), return_counts=True)
+        tokens, seen = tokens[seen >= FREQUENT], seen[seen >= FREQUENT]
+        blank = pa.nulls(len(tokens), pa.int64())
+        return pa.RecordBatch.from_arrays(
+            [pa.nulls(len(tokens), kind), blank, blank, pa.array(tokens.view(np.int64)), pa.array(seen.astype(np.int64))], names)
+
     for batch in batches:
-        nodes, kept = set(), []
+        kind = batch.column("id").type
         for part, sets in _sets(batch):
             ids = [set_id(s) if len(s) else None for s in sets]
             blank = pa.nulls(len(ids), pa.int64())
             yield pa.RecordBatch.from_arrays(
                 [part.column("id"), pa.array(ids, pa.int64()), pa.array([len(s) for s in sets], pa.int64()), blank, blank], names)
-            kept += [s for s, i in zip(sets, ids) if i not in nodes and not nodes.add(i)]
-        if kept:
-            tokens, seen = np.unique(np.concatenate(kept), return_counts=True)
-            tokens, seen = tokens[seen >= FREQUENT], seen[seen >= FREQUENT]
-            yield pa.RecordBatch.from_arrays(
-                [pa.nulls(len(tokens), batch.column("id").type), pa.nulls(len(tokens), pa.int64()), pa.nulls(len(tokens), pa.int64()),
-                 pa.array(tokens.view(np.int64)), pa.array(seen.astype(np.int64))], names)
+            new = [s for s, i in zip(sets, ids) if i not in nodes and not nodes.add(i)]
+            kept += new
+            held += sum(map(len, new))
+            if held >= COUNTED:
+                yield frequent()
+                nodes, kept, held = set(), [], 0
+    if kept:
+        yield frequent()
 
 
 def _index(frequent: np.ndarray):
@@ -116,6 +129,48 @@ def _index(frequent: np.ndarray):
     return run
 
 
+def links_within(sets: list[np.ndarray]) -> list[tuple[int, int]]:
+    """Positions of linked sets, enough to connect all that links connect."""
+    size = np.array([len(s) for s in sets])
+    _, token, holders = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    # For each shingle in turn, the sets that hold it.
+    held_by = np.repeat(np.arange(len(sets)), size)[np.argsort(token, kind="stable")]
+    first, ends = np.cumsum(holders) - holders, np.cumsum(size)
+    label, links = np.arange(len(sets)), []
+    for i, (end, n) in enumerate(zip(ends.tolist(), size.tolist())):
+        if len(links) == len(sets) - 1:
+            break
+        own = token[end - n:end]
+        own = own[holders[own] > 1]
+        many = holders[own]
+        at = np.arange(int(many.sum())) + np.repeat(first[own] - np.cumsum(many) + many, many)
+        shared = np.bincount(held_by[at], minlength=len(sets))
+        similar = np.flatnonzero(100 * shared >= PERCENT * (n + size - shared))
+        others, where = np.unique(label[similar], return_index=True)
+        links += [(i, int(similar[w])) for other, w in zip(others, where) if other != label[i]]
+        label[np.isin(label, others)] = label[i]
+    return links
+
+
+def _link_places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Reads places one after another and yields the links within each."""
+    at, nodes, held = None, [], []
+
+    def found() -> pa.RecordBatch:
+        links = links_within(held) if len(held) > 1 else []
+        return pa.RecordBatch.from_arrays([pa.array([nodes[i] for i, _ in links], pa.int64()), pa.array([nodes[j] for _, j in links], pa.int64())], ["a", "b"])
+
+    for batch in batches:
+        for part, sets in _sets(batch):
+            for place, node, s in zip(part.column("place").to_pylist(), part.column("node").to_pylist(), sets):
+                if place != at:
+                    yield found()
+                    at, nodes, held = place, [], []
+                nodes.append(node)
+                held.append(s)
+    yield found()
+
+
 class Shelf:
     """The groups that a task holds, and which components it has linked so far."""
 
@@ -223,28 +278,34 @@ def near_duplicate_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "
     nodes = shared.select("node").distinct()
     common = shared.groupBy("token").agg(F.count(F.lit(1)).alias("df"))
     typical = shared.join(common, "token").groupBy("node").agg(F.avg("df").alias("score"))
-    labels, links, tried, found = typical.withColumn("component", F.col("node")).checkpoint(), None, 1, 1
-    while found * 10 >= tried:
-        led = shared.join(labels, "node")
-        leaders = led.groupBy("token").agg(F.max(F.struct("score", "node", "component")).alias("leader"))
-        near = (led.join(leaders, "token").where(F.col("component") != F.col("leader.component"))
-                .groupBy("node", F.col("leader.node").alias("group")).agg(F.count(F.lit(1)).alias("k")).join(sizes, "node")
-                .where(enough).groupBy("node").agg(F.max_by("group", F.struct("k", "group")).alias("group")).checkpoint())
-        pairs = near.join(labels, "node").select(F.col("group").alias("shelf"), "node", "component", F.array("group").alias("groups"))
-        heads = near.select(F.col("group").alias("node")).distinct().join(labels, "node")
-        new = _links(heads.select(F.col("node").alias("shelf"), "node", "component", F.array("node").alias("groups")), pairs, texts)
-        tried, found = near.count(), new.count()
-        if not found:
-            break
-        links = new if links is None else links.unionByName(new)
-        labels = connected_components(nodes, links, "node", "a", "b").withColumn("score", F.xxhash64("node", F.lit(found)).cast("double")).checkpoint()
-
-    parts = labels.groupBy("component").agg(F.ceil(F.count(F.lit(1)) / GROUP_SETS).cast("long").alias("parts"))
-    grouped = labels.join(parts, "component").select(
-        "node", "component", F.xxhash64("component", F.pmod(F.xxhash64("node"), "parts")).alias("group")).checkpoint()
-    matrix = shared.select("token", "node").join(grouped, "node")
-    unions = matrix.select("token", "component", "group").distinct().withColumnRenamed("component", "_other")
-    queries = (matrix.select("token", "node", "component").join(unions, "token").where("component < _other")
+    led = shared.join(typical, "node")
+    leaders = led.groupBy("token").agg(F.max(F.struct("score", "node")).alias("leader"))
+    near = (shared.join(leaders, "token").where(F.col("node") != F.col("leader.node"))
+            .groupBy("node", F.col("leader.node").alias("leader")).agg(F.count(F.lit(1)).alias("k")).join(sizes, "node")
+            .where(enough).groupBy("node").agg(F.max_by("leader", F.struct("k", "leader")).alias("leader")).checkpoint())
+    clouds = connected_components(nodes, near, "node", "node", "leader").withColumnRenamed("component", "cloud")
+    spread = clouds.join(sizes, "node").groupBy("cloud").agg(
+        F.ceil(F.greatest(F.count(F.lit(1)) / PLACE_SETS, F.sum("n") / PLACE_SHINGLES)).cast("int").alias("places"))
+    dealt = clouds.join(spread, "cloud").withColumn("part", F.pmod(F.xxhash64("node"), "places").cast("int"))
+    home = dealt.select("node", F.xxhash64("cloud", "part").alias("place")).checkpoint()
+    visits = (dealt.where((F.col("places") > 1) & (F.pmod(F.xxhash64("node", F.lit("visitor")), F.lit(VISITORS) * F.col("places")) == 0))
+              .select("node", "cloud", F.col("part").alias("_home"), F.explode(F.sequence(F.lit(0), F.col("places") - 1)).alias("part"))
+              .where("part != _home").select("node", F.xxhash64("cloud", "part").alias("place")))
+    shared_places = home.groupBy("place").agg(F.count(F.lit(1)).alias("_sets")).where("_sets > 1").select("place")
+    first = (home.unionByName(visits).join(shared_places, "place").join(texts, "node").repartition("place").sortWithinPartitions("place")
+             .select("place", "node", "text").mapInArrow(_link_places, "a long, b long").checkpoint())
+    labels = connected_components(nodes, first, "node", "a", "b").join(home, "node").checkpoint()
+
+    parts = labels.groupBy("component", "place").agg(F.ceil(F.count(F.lit(1)) / GROUP_SETS).cast("long").alias("parts"))
+    grouped = labels.join(parts, ["component", "place"]).select(
+        "node", "component", "place", F.xxhash64("component", "place", F.pmod(F.xxhash64("node"), "parts")).alias("group")).checkpoint()
+    # Only shingles that meet in several components and places can lead to a link not found yet.
+    matrix = shared.join(grouped, "node")
+    open_tokens = (matrix.groupBy("token").agg(*(f(c).alias(f"{f.__name__}_{c}") for f in (F.min, F.max) for c in ("component", "place")))
+                   .where("min_component < max_component and min_place < max_place").select("token"))
+    matrix = matrix.join(open_tokens, "token").checkpoint()
+    unions = matrix.select("token", F.col("component").alias("_other"), F.col("place").alias("_place"), "group").distinct()
+    queries = (matrix.select("token", "node", "component", "place").join(unions, "token").where("component < _other and place != _place")
                .groupBy("node", "component", "group", "_other").agg(F.count(F.lit(1)).alias("k")).join(sizes, "node").where(enough)
                .select("node", "component", "group", "_other").checkpoint())
     # Groups that are asked by the same sets share a shelf, so that each set is sent there once.
@@ -257,7 +318,7 @@ def near_duplicate_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "
             .agg(F.collect_list("group").alias("groups")))
     second = _links(opened.select("shelf", "node", "component", F.array("group").alias("groups")), sent, texts)
 
-    final = connected_components(nodes, second if links is None else links.unionByName(second), "node", "a", "b")
+    final = connected_components(nodes, first.unionByName(second), "node", "a", "b")
     placed = sizes.join(final, "node", "left")
     placed = placed.select("node", "id", F.coalesce("component", "node").alias("component"))
     smallest = placed.groupBy("component").agg(F.min("id").alias("component_id"))
