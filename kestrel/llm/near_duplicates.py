@@ -6,7 +6,7 @@ The join is exact and works in three steps:
    indexed under its first shingles in one global order, long enough that two
    sets linked by the threshold share several of them.  Frequent shingles come
    last in that order, so they are seldom indexed.
-2. Sets that share enough indexed shingles with one leading set form a *cloud*
+2. Sets that share many indexed shingles with one leading set form a *cloud*
    with it.  A cloud goes to one *place*, where one task finds all its links;
    a large cloud is dealt over several places, and some of its sets visit all
    of them, which links most of the cloud.
@@ -242,6 +242,19 @@ def _links(members: DataFrame, queries: DataFrame, texts: DataFrame) -> DataFram
             .select("shelf", "salt", "role", "node", "component", "groups", "text").mapInArrow(_compare, "a long, b long").checkpoint())
 
 
+def _open_rows(matrix: DataFrame) -> DataFrame:
+    """Rows that can still lead to a new link.
+
+    Their shingles meet in several components and places, and their sets have
+    as many such shingles as two linked sets share.
+    """
+    ends = [f(c).alias(f"_{f.__name__}_{c}") for f in (F.min, F.max) for c in ("component", "place")]
+    tokens = matrix.groupBy("token").agg(*ends).where("_min_component < _max_component and _min_place < _max_place").select("token")
+    matrix = matrix.join(tokens, "token")
+    nodes = matrix.groupBy("node").agg(F.count(F.lit(1)).alias("k"), F.min("n").alias("n")).where(F.col("k") >= least_shared("n"))
+    return matrix.join(nodes.select("node"), "node").checkpoint()
+
+
 def near_duplicate_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """``(doc_id, n_shingles, component_id)`` for each row of ``docs``.
 
@@ -270,21 +283,21 @@ def near_duplicate_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "
               .where("_first < _last").select("token", "node").distinct().checkpoint())
     sizes = rows.where("node is not null").groupBy("node").agg(F.min("id").alias("id"), F.min("n").alias("n")).checkpoint()
     enough = F.col("k") >= least_shared("n")
-    ids = (shared.groupBy("node").agg(F.count(F.lit(1)).alias("k")).join(sizes, "node").where(enough)
-           .select(F.col("id").alias("_id")).distinct())
+    able = shared.groupBy("node").agg(F.count(F.lit(1)).alias("k")).join(sizes, "node").where(enough).select("node", "id", "n").checkpoint()
+    shared = shared.join(able.select("node", "n"), "node").checkpoint()
+    ids = able.select(F.col("id").alias("_id")).distinct()
     texts = (docs.join(broadcast_if_small(ids), F.col("id").eqNullSafe(F.col("_id")), "left_semi").select("text")
              .mapInArrow(_with_node, "node long, text string").checkpoint())
 
-    nodes = shared.select("node").distinct()
-    common = shared.groupBy("token").agg(F.count(F.lit(1)).alias("df"))
-    typical = shared.join(common, "token").groupBy("node").agg(F.avg("df").alias("score"))
-    led = shared.join(typical, "node")
-    leaders = led.groupBy("token").agg(F.max(F.struct("score", "node")).alias("leader"))
-    near = (shared.join(leaders, "token").where(F.col("node") != F.col("leader.node"))
-            .groupBy("node", F.col("leader.node").alias("leader")).agg(F.count(F.lit(1)).alias("k")).join(sizes, "node")
-            .where(enough).groupBy("node").agg(F.max_by("leader", F.struct("k", "leader")).alias("leader")).checkpoint())
+    nodes = able.select("node")
+    # Each shingle has two leaders, the first and the last set in one random order, so that related shingles mostly agree.
+    order = F.struct(F.xxhash64("node"), "node")
+    leaders = (shared.groupBy("token").agg(F.min(order).alias("_first"), F.max(order).alias("_last"))
+               .select("token", F.explode(F.array("_first.node", "_last.node")).alias("leader")))
+    near = (shared.join(leaders, "token").where("node != leader").groupBy("node", "leader")
+            .agg(F.count(F.lit(1)).alias("k"), F.min("n").alias("n")).where(2 * F.col("k") >= least_shared("n")))
     clouds = connected_components(nodes, near, "node", "node", "leader").withColumnRenamed("component", "cloud")
-    spread = clouds.join(sizes, "node").groupBy("cloud").agg(
+    spread = clouds.join(able, "node").groupBy("cloud").agg(
         F.ceil(F.greatest(F.count(F.lit(1)) / PLACE_SETS, F.sum("n") / PLACE_SHINGLES)).cast("int").alias("places"))
     dealt = clouds.join(spread, "cloud").withColumn("part", F.pmod(F.xxhash64("node"), "places").cast("int"))
     home = dealt.select("node", F.xxhash64("cloud", "part").alias("place")).checkpoint()
@@ -299,14 +312,10 @@ def near_duplicate_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "
     parts = labels.groupBy("component", "place").agg(F.ceil(F.count(F.lit(1)) / GROUP_SETS).cast("long").alias("parts"))
     grouped = labels.join(parts, ["component", "place"]).select(
         "node", "component", "place", F.xxhash64("component", "place", F.pmod(F.xxhash64("node"), "parts")).alias("group")).checkpoint()
-    # Only shingles that meet in several components and places can lead to a link not found yet.
-    matrix = shared.join(grouped, "node")
-    open_tokens = (matrix.groupBy("token").agg(*(f(c).alias(f"{f.__name__}_{c}") for f in (F.min, F.max) for c in ("component", "place")))
-                   .where("min_component < max_component and min_place < max_place").select("token"))
-    matrix = matrix.join(open_tokens, "token").checkpoint()
+    matrix = _open_rows(_open_rows(shared.join(grouped, "node")))
     unions = matrix.select("token", F.col("component").alias("_other"), F.col("place").alias("_place"), "group").distinct()
-    queries = (matrix.select("token", "node", "component", "place").join(unions, "token").where("component < _other and place != _place")
-               .groupBy("node", "component", "group", "_other").agg(F.count(F.lit(1)).alias("k")).join(sizes, "node").where(enough)
+    queries = (matrix.select("token", "node", "n", "component", "place").join(unions, "token").where("component < _other and place != _place")
+               .groupBy("node", "component", "group", "_other").agg(F.count(F.lit(1)).alias("k"), F.min("n").alias("n")).where(enough)
                .select("node", "component", "group", "_other").checkpoint())
     # Groups that are asked by the same sets share a shelf, so that each set is sent there once.
     asked = (connected_components(labels.select(F.col("component").alias("_own")), queries, "_own", "component", "_other")
