@@ -81,7 +81,11 @@ def connected_components(nodes: DataFrame, edges: DataFrame, node: str, src: str
     checkpoint_root(nodes.sparkSession)
 
     def least(pairs: DataFrame) -> DataFrame:
-        return pairs.join(pairs.groupBy("_u").agg(F.min("_v").alias("_m")), "_u")
+        return pairs.groupBy(F.col("_u").alias("_n")).agg(F.min("_v").alias("_m"))
+
+    def both_ways(pairs: DataFrame, first: tuple[str, str], second: tuple[str, str]) -> DataFrame:
+        ends = [F.struct(F.col(u).alias("_u"), F.col(v).alias("_v")) for u, v in (first, second)]
+        return pairs.select(F.explode(F.array(*ends)).alias("_e")).select("_e.*")
 
     def state(pairs: DataFrame) -> tuple:
         return tuple(pairs.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("_u", "_v"))).first())
@@ -91,13 +95,10 @@ def connected_components(nodes: DataFrame, edges: DataFrame, node: str, src: str
              .distinct().checkpoint())
     before, after = None, state(links)
     while before != after:
-        both = links.unionByName(links.select(F.col("_v").alias("_u"), F.col("_u").alias("_v")))
-        large = (least(both).where(F.col("_v") > F.col("_u"))
-                 .select(F.col("_v").alias("_u"), F.least("_u", "_m").alias("_v")).distinct())
-        small = least(large)
-        links = (small.select(F.col("_v").alias("_u"), F.col("_m").alias("_v"))
-                 .unionByName(small.select("_u", F.col("_m").alias("_v")))
-                 .where(F.col("_u") != F.col("_v")).distinct().checkpoint())
+        nearest = least(both_ways(links, ("_u", "_v"), ("_v", "_u")))
+        large = links.join(nearest, F.col("_v") == F.col("_n")).select("_u", F.least("_v", "_m").alias("_v"))
+        small = large.join(least(large), F.col("_u") == F.col("_n"))
+        links = both_ways(small, ("_v", "_m"), ("_u", "_m")).where("_u != _v").distinct().checkpoint()
         before, after = after, state(links)
     labels = nodes.select(F.col(node).alias("_n")).distinct().join(links, F.col("_n") == F.col("_u"), "left")
     return labels.select(F.col("_n").alias(node), F.coalesce("_v", "_n").alias("component"))
