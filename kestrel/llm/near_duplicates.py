@@ -185,48 +185,48 @@ class Shelf:
             x = up
         return x
 
-    def add(self, group: int, node: int, component: int, s: np.ndarray) -> None:
-        self.members.setdefault(group, []).append((node, component, s))
+    def add(self, group: int, component: int, s: np.ndarray) -> None:
+        self.members.setdefault(group, []).append((component, s))
 
     def find(self, group: int, component: int, s: np.ndarray) -> int | None:
-        """A member that ``s`` links to, unless the group is linked to its component already."""
+        """The group's component if ``s`` links to a member and the two components aren't linked already."""
         members = self.members.get(group, [])
-        if not members or self.component(component) == self.component(members[0][1]):
+        if not members or self.component(component) == self.component(members[0][0]):
             return None
         if len(members) > 1:
             if group not in self.unions:
-                self.unions[group] = np.unique(np.concatenate([other for _, _, other in members]))
+                self.unions[group] = np.unique(np.concatenate([other for _, other in members]))
             union = self.unions[group]
             # No member shares more with the set than the whole group does.
             shared = int((union[np.minimum(np.searchsorted(union, s), len(union) - 1)] == s).sum())
             if 100 * shared < PERCENT * len(s):
                 return None
-        hit = next((node for node, _, other in members if linked(s, other)), None)
-        if hit is not None:
-            self.above[self.component(component)] = self.component(members[0][1])
-        return hit
+        if not any(linked(s, other) for _, other in members):
+            return None
+        self.above[self.component(component)] = self.component(members[0][0])
+        return members[0][0]
 
 
 def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Reads shelves one after another, members before queries, and yields the links found."""
+    """Reads shelves one after another, members before queries, and yields the components that links connect."""
     at, shelf = None, Shelf()
     for batch in batches:
         links = []
         for part, sets in _sets(batch):
-            columns = (part.column(c).to_pylist() for c in ("shelf", "salt", "role", "node", "component", "groups"))
-            for key, salt, role, node, component, groups, s in zip(*columns, sets):
+            columns = (part.column(c).to_pylist() for c in ("shelf", "salt", "role", "component", "groups"))
+            for key, salt, role, component, groups, s in zip(*columns, sets):
                 if (key, salt) != at:
                     at, shelf = (key, salt), Shelf()
                 for group in groups:
                     if role == 0:
-                        shelf.add(group, node, component, s)
+                        shelf.add(group, component, s)
                     elif (hit := shelf.find(group, component, s)) is not None:
-                        links.append((node, hit))
+                        links.append((component, hit))
         yield pa.RecordBatch.from_arrays([pa.array([x for x, _ in links], pa.int64()), pa.array([x for _, x in links], pa.int64())], ["a", "b"])
 
 
 def _links(members: DataFrame, queries: DataFrame, texts: DataFrame) -> DataFrame:
-    """Links between sets and members of the groups they are sent to.
+    """Pairs of components that links between sets and members of the groups they are sent to connect.
 
     Both tables have ``(shelf, node, component, groups)``.  All groups of a
     shelf are held by one task, which gets each query once; a shelf with many
@@ -239,7 +239,7 @@ def _links(members: DataFrame, queries: DataFrame, texts: DataFrame) -> DataFram
         "shelf", F.pmod(F.xxhash64("node"), "tasks").cast("int").alias("salt"), F.lit(1).alias("role"), "node", "component", "groups")
     rows = held.unionByName(sent).join(texts, "node")
     return (rows.repartition("shelf", "salt").sortWithinPartitions("shelf", "salt", "role", "node")
-            .select("shelf", "salt", "role", "node", "component", "groups", "text").mapInArrow(_compare, "a long, b long").checkpoint())
+            .select("shelf", "salt", "role", "component", "groups", "text").mapInArrow(_compare, "a long, b long").checkpoint())
 
 
 def _open_rows(matrix: DataFrame) -> DataFrame:
@@ -327,7 +327,10 @@ def near_duplicate_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "
             .agg(F.collect_list("group").alias("groups")))
     second = _links(opened.select("shelf", "node", "component", F.array("group").alias("groups")), sent, texts)
 
-    final = connected_components(nodes, first.unionByName(second), "node", "a", "b")
+    merged = (connected_components(second.select(F.explode(F.array("a", "b")).alias("_own")), second, "_own", "a", "b")
+              .select(F.col("_own").alias("component"), F.col("component").alias("_merged")))
+    final = (labels.join(merged, "component", "left")
+             .select("node", F.coalesce("_merged", "component").alias("component")))
     placed = sizes.join(final, "node", "left")
     placed = placed.select("node", "id", F.coalesce("component", "node").alias("component"))
     smallest = placed.groupBy("component").agg(F.min("id").alias("component_id"))
