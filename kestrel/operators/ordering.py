@@ -59,6 +59,24 @@ def ordered_index(df: DataFrame, order_by: list[str], by: list[str] | tuple = ()
     return indexed.drop("_part", "_mono", "_local", "_offset")
 
 
+def running_total(df: DataFrame, amount: str, order_by: list[str], by: list[str], into: str) -> DataFrame:
+    """Add ``into``: the sum of ``amount`` over each row and those before it in its key.
+
+    Rows are summed within ranges, and each range starts from the total of the
+    ranges before it, so a key with many rows is spread over many tasks.
+    ``order_by`` must be a total order within a key.
+    """
+    checkpoint_root(df.sparkSession)
+    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranged = (df.repartitionByRange(n, *by, *order_by).withColumn("_part", F.spark_partition_id()).checkpoint())
+    before = Window.partitionBy(*by).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    starts = (ranged.groupBy(*by, "_part").agg(F.sum(amount).alias("_sum"))
+              .select(*by, "_part", F.coalesce(F.sum("_sum").over(before), F.lit(0)).alias("_start")))
+    within = Window.partitionBy(*by, "_part").orderBy(*order_by).rowsBetween(Window.unboundedPreceding, 0)
+    return (ranged.withColumn(into, F.sum(amount).over(within)).join(starts, [*by, "_part"])
+            .withColumn(into, F.col(into) + F.col("_start")).drop("_part", "_start"))
+
+
 def forward_window(df: DataFrame, aggregates: dict[str, tuple[str, str]], order_by: list[str],
                    following: int = 10, by: list[str] | tuple = (),
                    bucket_rows: int = 1 << 20) -> DataFrame:

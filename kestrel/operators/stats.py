@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kestrel.operators.ordering import ordered_index
+from kestrel.operators.ordering import running_total
 
 
 def _null_if_flat(stat: Column, c: Column) -> Column:
@@ -113,48 +113,34 @@ def equal_width_histogram(long: DataFrame, bins: int = 10, key: str = "measure",
                     F.coalesce(F.col("count"), F.lit(0)).cast("long").alias("count")))
 
 
-def _ranked(long: DataFrame, key: str, value: str) -> DataFrame:
-    """``(key, value, _r)`` with ``_r`` the 0-based rank of the value within its key (checkpointed)."""
-    return ordered_index(long.select(key, value), [value], by=[key], index_col="_r")
-
-
-def _quantiles_from_ranked(ranked: DataFrame, probs, key: str, value: str, names) -> DataFrame:
-    counts = ranked.groupBy(key).agg(F.count(F.lit(1)).alias("n"))
-    wanted = counts.select(
-        key, "n",
-        F.explode(F.array(*[F.struct(F.lit(i).alias("qi"), (F.lit(p) * (F.col("n") - 1)).alias("pos"))
-                            for i, p in enumerate(probs)])).alias("q"))
-    wanted = wanted.select(key, "n", "q.qi", "q.pos",
-                           F.floor("q.pos").cast("long").alias("lo_r"),
-                           F.ceil("q.pos").cast("long").alias("hi_r"))
-    needed = wanted.select(key, F.explode(F.array_distinct(F.array("lo_r", "hi_r"))).alias("_r")).distinct()
-    picked = ranked.join(needed, [key, "_r"]).select(key, "_r", value)
-    lo = picked.withColumnRenamed("_r", "lo_r").withColumnRenamed(value, "lo_v")
-    hi = picked.withColumnRenamed("_r", "hi_r").withColumnRenamed(value, "hi_v")
-    q = (wanted.join(lo, [key, "lo_r"]).join(hi, [key, "hi_r"])
-         .withColumn("qv", F.col("lo_v") + (F.col("pos") - F.col("lo_r")) * (F.col("hi_v") - F.col("lo_v"))))
-    return (q.groupBy(key, "n")
-            .agg(*[F.max(F.when(F.col("qi") == i, F.col("qv"))).alias(nm) for i, nm in enumerate(names)]))
-
-
 def box_stats(long: DataFrame, whisker: float = 1.5, key: str = "measure", value: str = "value") -> DataFrame:
     """Quartiles, fences, whiskers and outlier count per key, as a box plot draws them.
 
-    The input is read once: counts, quartiles and whiskers all come from the
-    checkpointed ranking.
+    Equal values are counted first, and everything else comes from the counts:
+    a value that most rows share is one row from there on.
     """
-    ranked = _ranked(long, key, value).checkpoint(eager=True)
-    q = _quantiles_from_ranked(ranked, (0.25, 0.5, 0.75), key, value, ("q1", "median", "q3"))
-    q = (q.withColumn("iqr", F.col("q3") - F.col("q1"))
-         .withColumn("lower_fence", F.col("q1") - whisker * F.col("iqr"))
-         .withColumn("upper_fence", F.col("q3") + whisker * F.col("iqr")))
-    fences = q.select(key, "lower_fence", "upper_fence")
-    v = F.col(value)
+    counted = long.groupBy(key, value).agg(F.count(F.lit(1)).alias("_count"))
+    upto = running_total(counted, "_count", order_by=[value], by=[key], into="_upto").checkpoint()
+    totals = upto.groupBy(key).agg(F.sum("_count").alias("n"))
+    names, v = {"q1": 0.25, "median": 0.5, "q3": 0.75}, F.col(value)
+
+    def at(rank: Column) -> Column:
+        return F.min(F.when(F.col("_upto") > rank, v))
+
+    position = {name: F.lit(p) * (F.col("n") - 1) for name, p in names.items()}
+    ends = (upto.join(totals, key).groupBy(key, "n").agg(
+        *[at(F.floor(pos)).alias(f"_low_{name}") for name, pos in position.items()],
+        *[at(F.ceil(pos)).alias(f"_high_{name}") for name, pos in position.items()]))
+    q = ends.select(key, "n", *[
+        (F.col(f"_low_{name}") + (pos - F.floor(pos)) * (F.col(f"_high_{name}") - F.col(f"_low_{name}"))).alias(name)
+        for name, pos in position.items()])
+    iqr = F.col("q3") - F.col("q1")
+    q = q.withColumns({"lower_fence": F.col("q1") - whisker * iqr, "upper_fence": F.col("q3") + whisker * iqr})
     inside = (v >= F.col("lower_fence")) & (v <= F.col("upper_fence"))
-    whiskers = (ranked.join(fences, key).groupBy(key).agg(
+    whiskers = (upto.join(q.select(key, "lower_fence", "upper_fence"), key).groupBy(key).agg(
         F.min(F.when(inside, v)).alias("lower_whisker"),
         F.max(F.when(inside, v)).alias("upper_whisker"),
-        F.count_if(~inside).alias("n_outliers")))
+        F.sum(F.when(inside, 0).otherwise(F.col("_count"))).alias("n_outliers")))
     return (q.join(whiskers, key)
             .select(key, "n", "q1", "median", "q3", "lower_fence", "upper_fence",
                     "lower_whisker", "upper_whisker", F.col("n_outliers").cast("long")))

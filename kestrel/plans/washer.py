@@ -87,11 +87,14 @@ def approx_box_stats(spark: SparkSession, data_dir: str, rank_error: float = 0.0
 
 
 def iqr_outliers(spark: SparkSession, data_dir: str, whisker: float = 1.5) -> DataFrame:
-    """Readings whose value lies strictly outside the box-plot fences of its measure."""
+    """Readings whose value lies strictly outside the box-plot fences of its measure.
+
+    The fences are one row for each measure column of the table, so they go to every task.
+    """
     values = _measure_values(spark, data_dir, keep=("reading_id", "machine_id", "ts"))
     fences = box_stats(values.select("measure", "value"), whisker=whisker).select(
         "measure", "lower_fence", "upper_fence")
-    return (values.join(fences, "measure")
+    return (values.join(F.broadcast(fences), "measure")
             .where((F.col("value") < F.col("lower_fence")) | (F.col("value") > F.col("upper_fence")))
             .select("reading_id", "measure", "machine_id", "ts", "value", "lower_fence", "upper_fence"))
 

@@ -51,6 +51,17 @@ def test_histogram_widens_constant_column(spark):
     assert rows[0]["lower"] == 4.5 and rows[-1]["upper"] == 5.5 and sum(r["count"] for r in rows) == 2
 
 
+def test_box_stats_where_most_values_are_equal(spark):
+    values = [5.0] * 900 + [float(x) for x in range(300)]
+    long = spark.createDataFrame([("m", x) for x in values] + [("other", 1.5)], "measure string, value double")
+    r = {x["measure"]: x for x in box_stats(long.repartition(6)).collect()}
+    q1, median, q3 = np.percentile(values, [25, 50, 75])
+    low, high = q1 - 1.5 * (q3 - q1), q3 + 1.5 * (q3 - q1)
+    inside = [x for x in values if low <= x <= high]
+    assert tuple(r["m"])[1:] == (1200, q1, median, q3, low, high, min(inside), max(inside), 1200 - len(inside))
+    assert (r["other"]["n"], r["other"]["median"], r["other"]["n_outliers"]) == (1, 1.5, 0)
+
+
 def test_box_stats_and_outlier(spark):
     long = unpivot_measures(_values(spark, [1, 2, 3, 4, 10, None]), ["v"])
     r = box_stats(long).first()
