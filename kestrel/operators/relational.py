@@ -68,6 +68,10 @@ def random_permutation(spark: SparkSession, n: int, seed: int = 42, name: str =
     return ordered_index(base, ["_h", name], index_col="position").select("position", name)
 
 
+#: Links that a task of ``connected_components`` handles at least, so that few links don't leave many small files.
+LINKS_PER_TASK = 20_000
+
+
 def connected_components(nodes: DataFrame, edges: DataFrame, node: str, src: str, dst: str) -> DataFrame:
     """Label every node with the smallest node of its connected component.
 
@@ -95,9 +99,11 @@ def connected_components(nodes: DataFrame, edges: DataFrame, node: str, src: str
              .distinct().checkpoint())
     before, after = None, state(links)
     while before != after:
+        tasks = after[0] // LINKS_PER_TASK + 1
+        links = links.coalesce(tasks)
         nearest = least(both_ways(links, ("_u", "_v"), ("_v", "_u")))
-        large = links.join(nearest, F.col("_v") == F.col("_n")).select("_u", F.least("_v", "_m").alias("_v"))
-        small = large.join(least(large), F.col("_u") == F.col("_n"))
+        large = links.join(nearest, F.col("_v") == F.col("_n")).select("_u", F.least("_v", "_m").alias("_v")).coalesce(tasks)
+        small = large.join(least(large), F.col("_u") == F.col("_n")).coalesce(tasks)
         links = both_ways(small, ("_v", "_m"), ("_u", "_m")).where("_u != _v").distinct().checkpoint()
         before, after = after, state(links)
     labels = nodes.select(F.col(node).alias("_n")).distinct().join(links, F.col("_n") == F.col("_u"), "left")
