@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kestrel.llm.contamination import is_contaminated, scan_for_benchmark
-from kestrel.llm.line_dedup import MIN_CHARS, remove_repeated_lines
+from kestrel.llm.line_dedup import remove_repeated_lines
 from kestrel.llm.near_duplicates import near_duplicate_groups
 from kestrel.llm.pieces import encode_pieces, model_bytes
 from kestrel.llm.quality import keep_good_documents
@@ -24,10 +24,9 @@ def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def line_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Takes repeated lines out; a document goes if it had lines long enough to compare and all were repeats."""
+    """Takes repeated lines out; a document goes if that leaves it without a line that has a letter or digit."""
     cleaned = remove_repeated_lines(docs, removed="_removed")
-    has_lines = F.exists(F.split("text", "\n"), lambda line: F.length(line) >= MIN_CHARS)
-    return (cleaned.where((F.col("_removed") == 0) | has_lines)
+    return (cleaned.where((F.col("_removed") == 0) | F.col("text").rlike(r"[\p{L}\p{N}]"))
             .withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns))
 
 
