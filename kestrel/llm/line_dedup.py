@@ -1,8 +1,10 @@
 """Removing lines that repeat, up to a few edits, across documents.
 
-Equal lines are found by their hashes.  For lines within ``MAX_EDITS`` edits,
-each line is cut into one segment more than that: two such lines have at least
-one whole segment in common, at nearly the same place.  Segments and the
+Equal lines are found by their hashes, however short.  Lines of ``EDIT_CHARS``
+characters or more may also differ, by one edit for each ``EDIT_CHARS`` of the
+shorter line and ``MAX_EDITS`` at most.  For these, each line is cut into one
+segment more than the edits: two such lines have at least one whole segment in
+common, at nearly the same place.  Segments and the
 substrings that could match them are indexed together with their length and
 number.  Lines that meet in the index and have like letters are compared by a
 banded bit-parallel edit distance, and of each close pair the later line goes.
@@ -19,8 +21,10 @@ from kestrel.session import checkpoint_root
 
 #: Edits up to which lines count as the same.
 MAX_EDITS = 2
-#: Shorter lines, such as headings and closing words, may repeat and always stay.
-MIN_CHARS = 40
+#: Characters of a line for each edit that it may differ by; shorter lines must be equal.
+EDIT_CHARS = 20
+#: Lines without a letter or digit, such as blank ones, rules and lone brackets, are layout and always stay.
+WORDED = r"[\p{L}\p{N}]"
 #: Letters whose counts tell unlike lines apart before they are compared.
 LETTERS = "abcdefghijklmnopqrstuvwxyz"
 #: A line is frequent if it makes up more than this share of all lines, so there are few of them at any size.
@@ -105,23 +109,43 @@ def segment_keys(line: Column, limit: int = MAX_EDITS) -> list[Column]:
     return keys
 
 
+def all_keys(line: Column, limit: int, edit_chars: int) -> Column:
+    """``segment_keys`` for each number of edits by which this line may differ from another."""
+    none = F.array().cast("array<bigint>")
+    keys = []
+    for edits in range(1, limit + 1):
+        fits = F.length(line) >= edits * edit_chars
+        if edits < limit:  # the longer line of a pair may have that many characters more
+            fits = fits & (F.length(line) < (edits + 1) * edit_chars + edits)
+        keys.append(F.when(fits, F.array(*segment_keys(line, edits))).otherwise(none))
+    return F.concat(none, *keys)
+
+
+def lines_match(a: Column, b: Column, limit: int, edit_chars: int) -> Column:
+    """Whether two lines differ by no more edits than the shorter one's length allows."""
+    shorter, match = F.least(F.length(a), F.length(b)), a == b
+    for edits in range(1, limit + 1):
+        match = F.when(shorter >= edits * edit_chars, edits_within(a, b, edits)).otherwise(match)
+    return match
+
+
 def find_repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", limit: int = MAX_EDITS,
-                        min_chars: int = MIN_CHARS) -> DataFrame:
+                        edit_chars: int = EDIT_CHARS) -> DataFrame:
     """``(doc, places)``: the lines to remove, counted from 0, of each document that has any.
 
     ``doc`` is a hash of a document's id and text; see ``remove_repeated_lines``.
     """
     checkpoint_root(docs.sparkSession)
     lines = docs.select(F.col(doc_id).alias("id"), F.xxhash64(doc_id, text).alias("doc"), F.posexplode(F.split(text, "\n")).alias("place", "line"))
-    lines = lines.where(F.length("line") >= min_chars).withColumn("hash", F.xxhash64("line"))
+    lines = lines.where(F.col("line").rlike(WORDED)).withColumn("hash", F.xxhash64("line"))
     where = lines.select("hash", F.struct("id", "doc", "place").alias("at")).checkpoint()
     firsts = where.groupBy("hash").agg(F.min("at").alias("first"), F.count(F.lit(1)).alias("n")).checkpoint()
 
     # Lines met in the index: frequent ones enter it once only.
     frequent = firsts.where(F.col("n") > FREQUENT_SHARE * where.count()).where("n > 1").select(F.col("hash").alias("_hash"), "first")
-    once = (lines.join(F.broadcast(frequent), F.col("hash") == F.col("_hash"), "left")
+    once = (lines.where(F.length("line") >= edit_chars).join(F.broadcast(frequent), F.col("hash") == F.col("_hash"), "left")
             .where(F.col("_hash").isNull() | (F.struct("id", "doc", "place") == F.col("first"))))
-    index = once.select("hash", F.explode(F.array(*segment_keys(F.col("line"), limit))).alias("key")).repartition("key")
+    index = once.select("hash", F.explode(all_keys(F.col("line"), limit, edit_chars)).alias("key")).repartition("key")
     met = (index.select("key", "hash", F.expr("min(hash) over (partition by key)").alias("_low"), F.expr("max(hash) over (partition by key)").alias("_high"))
            .where("_low < _high").select("key", "hash").distinct().checkpoint())
     wanted = broadcast_if_small(met.select("hash").distinct())
@@ -134,7 +158,7 @@ def find_repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "te
     pairs = (left.join(right, "key").where((F.col("hash") < F.col("other")) & alike(F.col("letters"), F.col("_letters"), limit))
              .select("hash", "other").distinct())
     close = (pairs.join(texts, "hash").join(texts.select(F.col("hash").alias("other"), F.col("line").alias("_line"), F.col("first").alias("_first")), "other")
-             .where(edits_within(F.col("line"), F.col("_line"), limit)))
+             .where(lines_match(F.col("line"), F.col("_line"), limit, edit_chars)))
     later = close.select(F.when(F.col("first") > F.col("_first"), F.col("hash")).otherwise(F.col("other")).alias("hash")).distinct()
 
     repeated = (firsts.where("n > 1").select("hash", "first").join(later.withColumn("near", F.lit(True)), "hash", "full")
@@ -144,16 +168,17 @@ def find_repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "te
 
 
 def remove_repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", removed: str | None = None,
-                          limit: int = MAX_EDITS, min_chars: int = MIN_CHARS) -> DataFrame:
-    """``docs`` without lines of ``min_chars`` or more that come earlier, up to ``limit`` edits, in the table.
+                          limit: int = MAX_EDITS, edit_chars: int = EDIT_CHARS) -> DataFrame:
+    """``docs`` without lines that come earlier in the table, up to one edit for each ``edit_chars`` and ``limit`` at most.
 
+    Lines without a letter or digit stay.
     Documents are in order of their ids (null first).  Repeated lines within a
     document count too.  Exact copies of a row, with the same id and text, are
     one document here and keep the same lines.  A null text stays null, and a
     text that loses all its lines becomes empty.  ``removed`` names a column
     for the number of lines taken out; other columns pass through unchanged.
     """
-    places = find_repeated_lines(docs, doc_id, text, limit, min_chars).select(F.col("doc").alias("_doc"), F.col("places").alias("_places"))
+    places = find_repeated_lines(docs, doc_id, text, limit, edit_chars).select(F.col("doc").alias("_doc"), F.col("places").alias("_places"))
     joined = docs.join(broadcast_if_small(places), F.xxhash64(doc_id, text) == F.col("_doc"), "left")
     kept = let(F.split(text, "\n"), lambda lines: F.array_join(F.transform(
         F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col("_places")), lambda i: F.get(lines, i)), "\n"))
