@@ -287,7 +287,7 @@ def _training_columns(df: DataFrame, label: str | None, sparse: bool) -> DataFra
 
 
 def train(spark: SparkSession, data: DataFrame, spec: NetworkSpec, sparse: bool = False,
-          valid: DataFrame | None = None, history: bool = False):
+          valid: DataFrame | None = None, history: bool = False, measured: DataFrame | None = None):
     """Train on prepared ``data`` (see ``prepare``); returns ``(params, history_rows)``.
 
     Each communication round broadcasts the weights, runs local epochs in
@@ -295,7 +295,7 @@ def train(spark: SparkSession, data: DataFrame, spec: NetworkSpec, sparse: bool
     every epoch; a single partition runs all epochs in one round, which is
     exactly sequential mini-batch training.  With ``history`` the rounds are
     one epoch long and ``history_rows`` holds per-epoch mean loss and
-    accuracy on ``data`` and ``valid``.
+    accuracy on ``measured`` (``data`` if not given) and ``valid``.
     """
     ship_package(spark)
     params = init_params(spec)
@@ -309,7 +309,7 @@ def train(spark: SparkSession, data: DataFrame, spec: NetworkSpec, sparse: bool
     buckets = max(1, math.isqrt(n_parts - 1) + 1) if n_parts > 1 else 1
     # One partition: averaging is the identity, so all epochs run in one task and
     # per-epoch metrics are measured there (the validation rows ride along, flagged).
-    in_task_history = history and single and (valid is None or valid.rdd.getNumPartitions() == 1)
+    in_task_history = history and single and measured is None and (valid is None or valid.rdd.getNumPartitions() == 1)
     per_round = spec.epochs if (single and (not history or in_task_history)) else 1
     source = data
     if in_task_history and valid is not None:
@@ -392,7 +392,7 @@ def train(spark: SparkSession, data: DataFrame, spec: NetworkSpec, sparse: bool
         epoch += local_epochs
         if history and not in_task_history:
             row = {"epoch": epoch}
-            row["loss"], row["accuracy"] = evaluate(spark, data, spec, params, sparse)
+            row["loss"], row["accuracy"] = evaluate(spark, data if measured is None else measured, spec, params, sparse)
             if valid is not None:
                 row["val_loss"], row["val_accuracy"] = evaluate(spark, valid, spec, params, sparse)
             rows.append(row)

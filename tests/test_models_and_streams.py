@@ -151,6 +151,18 @@ def test_title_history_is_finite_and_falls(spark, small_dir):
     assert rows[-1]["loss"] < rows[0]["loss"]
 
 
+def test_title_history_covers_all_training_postings(spark, small_dir, monkeypatch):
+    prepare = nn.prepare
+    monkeypatch.setattr(nn, "prepare", lambda *args, **kwargs: prepare(*args, **kwargs, max_rows=10))
+    data = titles.title_data(spark, small_dir)
+    spec = titles.base_spec(data.n_classes, epochs=2)
+    params, rows = titles._fit(spark, data, spec, history=True)
+    train = data.vectors.where("split = 'train' and label_index is not null")
+    assert train.count() > 10
+    want = nn.evaluate(spark, nn.prepare_evaluation(train, "label_index", sparse=True), spec, params, sparse=True)
+    assert np.allclose((rows[-1]["loss"], rows[-1]["accuracy"]), want)
+
+
 def test_newswire_vocabulary_and_classifier(spark, mid_dir):
     seqs = newswires.sequence_encoding(spark, mid_dir)
     assert seqs.select(F.max(F.array_max("seq"))).first()[0] <= 999
