@@ -66,11 +66,11 @@ def template_weights(spark: SparkSession, templates=TEMPLATES) -> DataFrame:
 def own_licenses(files: DataFrame, path: str = "path", text: str = "text") -> DataFrame:
     """``(path, license, cosine)`` of the best-matching passage in each file that has one.
 
-    A passage is a line, or a paragraph between blank lines, that mentions licensing.
+    A passage is a line, a paragraph between blank lines or the whole text, if it mentions licensing.
     """
     weights = F.broadcast(template_weights(files.sparkSession).coalesce(1))  # a few hundred terms
     unseen = F.lit(1.0 + math.log(len(TEMPLATES)))
-    passages = F.array_distinct(F.concat(F.split(text, "\\n"), F.split(text, r"\\n\\s*\\n")))
+    passages = F.array_distinct(F.concat(F.split(text, r"\n"), F.split(text, r"\n\s*\n"), F.array(text)))
     found = (files.where(F.col(text).rlike(MENTIONS))
              .select(F.col(path).alias("path"), F.explode(F.filter(passages, lambda p: p.rlike(MENTIONS))).alias("passage")))
     terms = (found.select("path", F.xxhash64("passage").alias("passage"), F.explode(_terms(F.col("passage"))).alias("term"))
