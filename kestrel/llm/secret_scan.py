@@ -28,13 +28,28 @@ CLASSES = (
 )
 CANDIDATE = re.compile(r"[A-Za-z0-9+/=_-]{20,}")
 #: Harmless strings that look random: plain words and word lists, numbers, UUIDs, and keys published as examples.
-ALLOWED = re.compile(r"[A-Za-z_/=+-]+|[0-9_/=+-]+|[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}|.*EXAMPLE.*|(?:/?[a-z]++[0-9]{0,4}+[-_/=]?+)++")
+ALLOWED = re.compile(r"[A-Za-z_/=+-]+|[0-9_/=+-]+|[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}|.*EXAMPLE.*")
+#: Lower-case words with numbers are harmless too, if their letters are long enough runs to be words and can be spoken.
+NUMBERED = re.compile(r"(?:/?[a-z]++[0-9]{0,4}+[-_/=]?+)++")
+LETTER_RUN = re.compile(r"[a-z]+")
+WORD_CHARS = 4
+UNSPEAKABLE = re.compile(r"[bcdfghjklmnpqrstvwxz]{5}")
 
 SPANS = T.ArrayType(T.StructType([T.StructField("kind", T.StringType()), T.StructField("start", T.LongType()),
                                   T.StructField("end", T.LongType())]))
 SPANS_ARROW = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64())]))
 
 
+def is_harmless(candidate: str) -> bool:
+    """Whether a string consists of words and numbers or is known not to be a key."""
+    if ALLOWED.fullmatch(candidate):
+        return True
+    if not NUMBERED.fullmatch(candidate) or UNSPEAKABLE.search(candidate):
+        return False
+    runs = LETTER_RUN.findall(candidate)
+    return sum(map(len, runs)) >= WORD_CHARS * len(runs)
+
+
 def random_part(candidate: str) -> tuple[int, int] | None:
     """From the first to the last window whose Shannon entropy reaches its class's bound.
 
@@ -64,7 +79,7 @@ def find_secrets(text: str) -> list[dict]:
              for m in form.finditer(text) if m.end(group) - m.start(group) >= least]
     known = list(found)
     for m in CANDIDATE.finditer(text):
-        if ALLOWED.fullmatch(m[0]):
+        if is_harmless(m[0]):
             continue
         part = random_part(m[0])
         if part:
