@@ -2,8 +2,9 @@
 
 Each paragraph earns points for its length and its commas and passes them on
 to the elements around it, less with distance.  An element's points are
-discounted by the share of its text that is links.  The best element and those
-of its siblings that also carry prose are kept.
+discounted by the share of its text that is links.  The best element, or the
+whole article or main element around it, and those siblings that also carry
+prose are kept.
 """
 
 from __future__ import annotations
@@ -184,6 +185,10 @@ def extract_text(html: str) -> str:
     if worth(best) <= 0 or best.parent is None:
         return "\n".join(_blocks([best if worth(best) > 0 else builder.root]))
     enough, kept = max(10.0, worth(best) / 5), []
+    around = best
+    while around is not None and around.tag not in ("article", "main"):
+        around = around.parent
+    best = around or best
     for node in best.parent.children:
         if isinstance(node, Element) and not node.dropped:
             chars, linked = sizes[id(node)]
