@@ -135,7 +135,10 @@ def _tasks(df: DataFrame, text: str, run, schema: str) -> DataFrame:
 
 
 def frequent_words(docs: DataFrame, text: str = "text", size: int = HEAD_WORDS) -> list[bytes]:
-    """The ``size`` most frequent words of all documents, of at most ``SHORT_BYTES`` bytes each."""
+    """Words that make up at least one in ``size`` of all words, so ``size`` of them at most; the commonest first.
+
+    Words of more than ``SHORT_BYTES`` bytes are left out.
+    """
     def batch(counts: Counter) -> pa.RecordBatch:
         return pa.RecordBatch.from_arrays([pa.array(list(counts), pa.binary()), pa.array(list(counts.values()), pa.int64())],
                                           names=["word", "n"])
@@ -150,9 +153,11 @@ def frequent_words(docs: DataFrame, text: str = "text", size: int = HEAD_WORDS)
                 counts = Counter()
         yield batch(counts)
 
-    counted = _tasks(docs, text, run, "word binary, n long").where(F.length("word") <= SHORT_BYTES)
-    top = counted.groupBy("word").agg(F.sum("n").alias("n")).orderBy(F.col("n").desc(), "word").limit(size)
-    return [bytes(r["word"]) for r in top.collect()]
+    checkpoint_root(docs.sparkSession)
+    counted = _tasks(docs, text, run, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n")).checkpoint()
+    total = counted.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
+    found = counted.where((F.col("n") * size >= total) & (F.length("word") <= SHORT_BYTES)).collect()
+    return [bytes(r["word"]) for r in sorted(found, key=lambda r: (-r["n"], r["word"]))]
 
 
 def bucket_totals(docs: DataFrame, vocabulary: Vocabulary, text: str = "text", buckets: int = BUCKETS) -> np.ndarray:
