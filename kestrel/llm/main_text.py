@@ -5,11 +5,16 @@ to the elements around it, less with distance.  An element's points are
 discounted by the share of its text that is links.  The best element, or the
 whole article or main element around it, and those siblings that also carry
 prose are kept.
+
+Names such as "sidebar" or "comments" are also found on wrappers around whole
+pages, so an element goes by its name only if it holds the smaller part of the
+page's text.
 """
 
 from __future__ import annotations
 
 import re
+from collections import Counter
 from html.parser import HTMLParser
 
 import pyarrow as pa
@@ -24,14 +29,17 @@ BLOCKS = frozenset("address article aside blockquote body caption center dd deta
                    "footer form h1 h2 h3 h4 h5 h6 header hr html li main nav ol p pre section summary table tbody td tfoot th "
                    "thead tr ul".split())
 #: Elements that never hold article text.
-DROPPED = frozenset("aside button canvas dialog footer form head iframe input menu nav noscript object option script select "
+DROPPED = frozenset("aside button canvas dialog footer head iframe input menu nav noscript object option script select "
                     "style svg template textarea title".split())
 DROPPED_ROLES = frozenset("alert alertdialog banner complementary contentinfo dialog menu menubar navigation search".split())
 #: Words in a class or id that mark an element as something other than the article.
-DROPPED_NAMES = frozenset("ad ads advert advertisement adverts advertising banner breadcrumb breadcrumbs comment comments consent cookie "
-                          "cookies disqus footer gdpr hidden login menu modal nav navbar navigation newsletter notice outbrain "
-                          "pager pagination popup promo promoted promotion related replies respond share sharing sidebar signup "
-                          "social sponsor sponsored subscribe taboola toolbar widget".split())
+DROPPED_NAMES = frozenset("ad ads advert advertisement adverts advertising banner breadcrumb breadcrumbs consent cookie cookies footer "
+                          "gdpr hidden login menu modal nav navbar navigation newsletter notice outbrain pager pagination popup promo "
+                          "promoted promotion related share sharing sidebar signup social sponsor sponsored subscribe taboola toolbar "
+                          "widget".split())
+COMMENT_NAMES = frozenset("comment comments disqus replies respond".split())
+#: Shares of the page's text, without links, above which an element stays although its name speaks against it.
+COMMENTS_STAY, OTHERS_STAY = 0.9, 0.5
 #: Words in a class or id, and elements, that speak for the article.
 GOOD_NAMES = frozenset("article blog body content entry main page post story text".split())
 GOOD_TAGS = {"article": 25.0, "main": 15.0, "section": 3.0, "div": 5.0, "td": 3.0, "blockquote": 3.0}
@@ -57,6 +65,9 @@ class TreeBuilder(HTMLParser):
     def __init__(self):
         super().__init__(convert_charrefs=True)
         self.root = self.at = Element("html", None)
+        self.open: Counter = Counter()
+        self.comments: list[Element] = []
+        self.doubtful: list[Element] = []
 
     def handle_starttag(self, tag: str, attrs: list) -> None:
         if tag in ("html", "body"):
@@ -69,12 +80,17 @@ class TreeBuilder(HTMLParser):
         for key in ("class", "id"):
             names.update(NAME.findall((given.get(key) or "").lower()))
         inside = self._inside({"article", "main"}) if tag == "header" else True
-        dropped = (tag in DROPPED or not inside or "hidden" in given or bool(names & DROPPED_NAMES and tag not in ("article", "main"))
-                   or given.get("role") in DROPPED_ROLES or given.get("aria-hidden") == "true")
+        dropped = tag in DROPPED or not inside or "hidden" in given or given.get("aria-hidden") == "true"
         node = Element(tag, self.at, GOOD_TAGS.get(tag, 0.0) + 25.0 * bool(names & GOOD_NAMES), dropped)
+        whole = tag in ("article", "main")
+        if "comment" in names if whole else names & COMMENT_NAMES:
+            self.comments.append(node)
+        elif tag == "form" or given.get("role") in DROPPED_ROLES or names & DROPPED_NAMES and not whole:
+            self.doubtful.append(node)
         self.at.children.append(node)
         if tag not in VOID:
             self.at = node
+            self.open[tag] += 1
 
     def handle_endtag(self, tag: str) -> None:
         if tag not in ("html", "body"):
@@ -83,6 +99,12 @@ class TreeBuilder(HTMLParser):
     def handle_data(self, data: str) -> None:
         self.at.children.append(data)
 
+    def parse_marked_section(self, i: int, report: int = 1) -> int:
+        """Sections other than character data are comments, as in browsers; the standard parser stops at some."""
+        if self.rawdata.startswith("<![CDATA[", i):
+            return super().parse_marked_section(i, report)
+        return self.parse_bogus_comment(i)
+
     def _inside(self, tags: set) -> bool:
         node = self.at
         while node is not None and node.tag not in tags:
@@ -91,10 +113,14 @@ class TreeBuilder(HTMLParser):
 
     def _end(self, tags: set, limits: frozenset | set) -> None:
         """Close the innermost open element of ``tags``, unless one of ``limits`` lies between."""
+        if not any(self.open[t] for t in tags):
+            return
         node = self.at
         while node.parent is not None:
             if node.tag in tags:
-                self.at = node.parent
+                while self.at is not node.parent:
+                    self.open[self.at.tag] -= 1
+                    self.at = self.at.parent
                 return
             if node.tag in limits:
                 return
@@ -112,6 +138,22 @@ def _walk(root: Element):
             stack.extend((c, True) for c in reversed(node.children) if isinstance(c, str) or not c.dropped)
 
 
+def _drop_smaller(root: Element, nodes: list[Element], share: float) -> None:
+    """Drop those of ``nodes`` that hold at most ``share`` of the text under ``root``, links left out."""
+    chars, links, starts, sizes = 0, 0, {}, {}
+    for node, entering in _walk(root):
+        if isinstance(node, str):
+            chars += len(node.strip()) if entering and not links else 0
+        elif entering:
+            links += node.tag == "a"
+            starts[id(node)] = chars
+        else:
+            links -= node.tag == "a"
+            sizes[id(node)] = chars - starts[id(node)]
+    for node in nodes:
+        node.dropped = node.dropped or sizes.get(id(node), 0) <= share * chars
+
+
 def _score(root: Element) -> dict[int, tuple[int, int]]:
     """Give paragraphs' points to the elements around them; returns each element's text and link lengths."""
     sizes, open_sizes, links = {}, [], 0
@@ -174,6 +216,8 @@ def extract_text(html: str) -> str:
     builder = TreeBuilder()
     builder.feed(html)
     builder.close()
+    _drop_smaller(builder.root, builder.comments, COMMENTS_STAY)
+    _drop_smaller(builder.root, builder.doubtful, OTHERS_STAY)
     sizes = _score(builder.root)
 
     def worth(node: Element) -> float:

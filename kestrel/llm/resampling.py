@@ -83,9 +83,9 @@ class Vocabulary:
     def of(cls, words: list[bytes]) -> Vocabulary:
         crc = np.array([crc32(w) for w in words], np.uint32)
         length = np.array([len(w) for w in words], np.int64)
-        first = slice(0, PAIR_WORDS)
-        a, b = (x.ravel() for x in np.indices((len(words[first]),) * 2))
-        pairs = _continued(crc[a], crc[b], length[b]).reshape(len(words[first]), -1)
+        size = min(len(words), PAIR_WORDS)
+        a, b = (x.ravel() for x in np.indices((size, size)))
+        pairs = _continued(crc[a], crc[b], length[b]).reshape(size, size)
         return cls({w: i for i, w in enumerate(words)}, crc, length, pairs)
 
     def features(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
