@@ -20,6 +20,13 @@ SCHEMAS: dict[str, T.StructType] = {
         *[T.StructField(m, T.DoubleType()) for m in WASHER_MEASURES],
         T.StructField("status", T.StringType()),
     ]),
+    "site_readings": T.StructType([
+        T.StructField("reading_id", T.LongType()),
+        T.StructField("machine_id", T.LongType()),
+        T.StructField("ts", T.LongType()),
+        T.StructField("received_at", T.TimestampType()),
+        T.StructField("power_w", T.DoubleType()),
+    ]),
     "accel_samples": T.StructType([
         T.StructField("recording_id", T.LongType()),
         T.StructField("sample_no", T.IntegerType()),

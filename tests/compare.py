@@ -9,7 +9,7 @@ import os
 import duckdb
 import pandas as pd
 
-TABLES = ("washer_readings", "accel_samples", "vibration_recordings", "vibration_samples",
+TABLES = ("washer_readings", "site_readings", "accel_samples", "vibration_recordings", "vibration_samples",
           "job_postings", "newswires", "wire_topics", "digit_images")
 
 
