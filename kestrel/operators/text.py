@@ -7,10 +7,13 @@ the corpus is spread over the cluster by term or by document.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kestrel.functions.columns import ENGLISH_STOP_WORDS, WORD_CLASS, drop_stop_words
+from kestrel.session import checkpoint_root
 
 
 def rake_keywords(docs: DataFrame, keys: list[str], text: str,
@@ -71,27 +74,40 @@ def ngram_terms(tokens: Column, n_max: int = 3) -> Column:
     return F.flatten(F.array(*grams))
 
 
-def smoothed_tfidf(docs: DataFrame, key: str, text: str, n_max: int = 3, min_len: int = 2,
-                   stop_words=ENGLISH_STOP_WORDS) -> DataFrame:
-    """Unit-length smoothed TF-IDF of word n-grams: ``tf * (ln((1+N)/(1+df)) + 1)``.
+def term_frequencies(docs: DataFrame, key: str, text: str, n_max: int = 3, min_len: int = 2,
+                     stop_words=ENGLISH_STOP_WORDS) -> DataFrame:
+    """``(key, term, tf)``: how often each document holds each n-gram of its words.
 
-    Tokens are lower-cased runs of at least ``min_len`` word characters, stop
-    words removed before n-grams are formed.  ``N`` counts every document,
-    including those without terms.  Returns ``(key, term, weight)``.
+    Words are lower-cased runs of at least ``min_len`` word characters, stop
+    words removed before n-grams are formed.
     """
-    n_docs = docs.select(key).distinct().count()
     toks = drop_stop_words(
         F.regexp_extract_all(F.lower(F.coalesce(F.col(text), F.lit(""))),
                              F.lit(f"({WORD_CLASS}{{{min_len},}})"), 1), stop_words)
     terms = docs.select(key, F.explode(ngram_terms(toks, n_max)).alias("term"))
-    tf = terms.groupBy(key, "term").agg(F.count(F.lit(1)).alias("tf"))
-    df = tf.groupBy("term").agg(F.count(F.lit(1)).alias("df"))
+    return terms.groupBy(key, "term").agg(F.count(F.lit(1)).alias("tf"))
+
+
+def unit_tfidf(tf: DataFrame, df: DataFrame, n_docs: int, key: str) -> DataFrame:
+    """``(key, term, weight)``: unit-length ``tf * (ln((1+N)/(1+df)) + 1)``; terms missing in ``df`` are left out."""
     raw = tf.join(df, "term").withColumn(
         "raw", F.col("tf") * (F.log((F.lit(1.0 + n_docs)) / (F.col("df") + 1)) + 1))
     norm = Window.partitionBy(key)
     return raw.select(key, "term", (F.col("raw") / F.sqrt(F.sum(F.col("raw") * F.col("raw")).over(norm))).alias("weight"))
 
 
+def smoothed_tfidf(docs: DataFrame, key: str, text: str, n_max: int = 3, min_len: int = 2,
+                   stop_words=ENGLISH_STOP_WORDS) -> DataFrame:
+    """Unit-length smoothed TF-IDF of word n-grams.
+
+    ``N`` counts every document, including those without terms.  Returns
+    ``(key, term, weight)``.
+    """
+    n_docs = docs.select(key).distinct().count()
+    tf = term_frequencies(docs, key, text, n_max, min_len, stop_words)
+    return unit_tfidf(tf, tf.groupBy("term").agg(F.count(F.lit(1)).alias("df")), n_docs, key)
+
+
 def cosine_pairs(weights: DataFrame, key: str, term: str = "term", weight: str = "weight",
                  hot_term_rows: int = 50_000, queries: DataFrame | None = None) -> DataFrame:
     """Dot products of unit vectors for every pair of different keys sharing a term.
@@ -120,24 +136,38 @@ def cosine_pairs(weights: DataFrame, key: str, term: str = "term", weight: str =
     return pairs
 
 
-def top_similar(pairs: DataFrame, weights: DataFrame, key: str, k: int = 10,
-                include_self: bool = True, digits: int = 9, queries: DataFrame | None = None) -> DataFrame:
-    """The ``k`` most similar keys per query key, ranked by rounded score then key.
+#: Weights of queries that are sent to every task at once; more queries are compared in blocks.
+QUERY_BLOCK_ROWS = 1_000_000
+
+
+def top_matches(queries: DataFrame, items: DataFrame, k: int = 10, query: str = "query", item: str = "item",
+                digits: int = 9) -> DataFrame:
+    """For every query, the ``k`` items with the largest positive dot product of term weights.
 
-    Candidates are keys with a positive score; with ``include_self`` the
-    query itself is a candidate with its own squared norm as score.  Spark
-    plans the per-query limit as a partial top-k before the shuffle.
-    Returns ``(query_<key>, rank, <key>, score)``.
+    ``queries`` and ``items`` hold a key (columns ``query`` and ``item``),
+    ``term`` and ``weight``.  Items are laid out by key once, and blocks of queries
+    of bounded size are sent to them, so each task has the whole scores of its own items
+    and passes on only its best ``k`` for each query: pairs are never shuffled,
+    and a term that all items hold makes no task larger than others.  Ranked by
+    score rounded to ``digits``, then by key.  Returns ``(query, rank, item, score)``.
     """
-    cand = pairs.select(F.col(f"{key}_a").alias(f"query_{key}"), F.col(f"{key}_b").alias(key), "score")
-    if include_self:
-        mine = weights if queries is None else weights.join(queries.select(key).distinct(), key, "left_semi")
-        own = mine.groupBy(key).agg(F.sum(F.col("weight") * F.col("weight")).alias("score"))
-        cand = cand.unionByName(own.select(F.col(key).alias(f"query_{key}"), F.col(key), "score"))
-    cand = cand.where(F.col("score") > 0)
-    w = Window.partitionBy(f"query_{key}").orderBy(F.round("score", digits).desc(), F.col(key).asc())
-    return (cand.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
-            .select(f"query_{key}", F.col("rank").cast("int"), key, "score"))
+    checkpoint_root(queries.sparkSession)
+    wanted = queries.select(F.col(query).alias("_query"), "term", F.col("weight").alias("_weight"))
+    blocks = wanted.count() // QUERY_BLOCK_ROWS + 1
+    # A stated number of partitions keeps the product parallel: it has far more rows than the weights.
+    tasks = int(queries.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    layout = items.select(F.col(item).alias("_item"), "term", "weight").repartition(tasks, "_item")
+    if blocks > 1:
+        wanted, layout = wanted.checkpoint(), layout.checkpoint()
+    order = Window.partitionBy("_query").orderBy(F.round("score", digits).desc(), F.col("_item").asc())
+    found = []
+    for b in range(blocks):
+        block = wanted if blocks == 1 else wanted.where(F.pmod(F.xxhash64("_query"), F.lit(blocks)) == b)
+        scores = (layout.join(F.broadcast(block), "term").groupBy("_item", "_query")
+                  .agg(F.sum(F.col("weight") * F.col("_weight")).alias("score")).where(F.col("score") > 0))
+        found.append(scores.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k))
+    return reduce(DataFrame.unionByName, found).select(
+        F.col("_query").alias(query), F.col("rank").cast("int").alias("rank"), F.col("_item").alias(item), "score")
 
 
 def overlap_ratio(recs: DataFrame, sets: DataFrame, query: str, item: str, key: str, members: str) -> DataFrame:

@@ -8,7 +8,7 @@ are copies.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kestrel.functions.columns import (ENGLISH_STOP_WORDS, capitalize_words, hash_fraction,
@@ -17,9 +17,10 @@ from kestrel.functions.columns import (ENGLISH_STOP_WORDS, capitalize_words, has
 from kestrel.operators.ordering import ordered_index
 from kestrel.operators.stats import pair_correlations
 from kestrel.operators.text import (cosine_pairs, overlap_ratio, rake_keywords, ranked_vocabulary,
-                                    smoothed_tfidf, top_similar)
+                                    smoothed_tfidf, term_frequencies, top_matches, unit_tfidf)
 from kestrel.session import work_dir
-from kestrel.sources.tables import read_table
+from kestrel.sources.merged import MergedTable
+from kestrel.sources.tables import SCHEMAS, read_table
 
 DOC_KEY = ["job_id", "posting_type"]
 
@@ -33,15 +34,19 @@ def distinct_postings(spark: SparkSession, data_dir: str) -> DataFrame:
     return postings(spark, data_dir).dropDuplicates(DOC_KEY)
 
 
-def clean_postings(df: DataFrame) -> DataFrame:
-    """Keep the needed columns, cast counts and salaries, impute the full-time flag, split texts.
+def full_time_flag(salary: Column, flag: str = "full_time_part_time", only_missing: bool = False) -> Column:
+    """``F`` above a lower salary of 2000 and ``P`` below it; at exactly 2000 or without a salary, the stored flag.
 
-    The flag becomes ``F`` above a lower salary of 2000 and ``P`` below it;
-    exactly 2000 or an unknown salary keeps the stored flag.
+    With ``only_missing`` a stored flag is never changed.
     """
+    known = F.col(flag) if only_missing else F.lit(None)
+    return F.coalesce(known, F.when(salary > 2000, F.lit("F")).when(salary < 2000, F.lit("P")), F.col(flag))
+
+
+def clean_postings(df: DataFrame) -> DataFrame:
+    """Keep the needed columns, cast counts and salaries, impute the full-time flag, split texts."""
     sal_from = text_to_int("salary_range_from")
-    flag = (F.when(sal_from > 2000, F.lit("F")).when(sal_from < 2000, F.lit("P"))
-            .otherwise(F.col("full_time_part_time")))
+    flag = full_time_flag(sal_from)
     return df.select(
         "job_id", "posting_type", "agency",
         text_to_int("num_positions").alias("num_positions"),
@@ -163,16 +168,47 @@ def title_cosine_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     return cosine_pairs(_title_weights(spark, data_dir), "title")
 
 
-def title_recommendations(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
-    """The ``k`` titles most similar to each title, itself included."""
-    weights = _title_weights(spark, data_dir)
-    return top_similar(cosine_pairs(weights, "title"), weights, "title", k=k)
+def _recommended(weights: DataFrame, k: int = 10, titles: list[str] | None = None) -> DataFrame:
+    queries = weights if titles is None else weights.where(F.col("title").isin(titles))
+    return top_matches(queries.withColumnRenamed("title", "query_title"), weights, k, "query_title", "title")
+
+
+def title_recommendations(spark: SparkSession, data_dir: str, k: int = 10, titles: list[str] | None = None) -> DataFrame:
+    """The ``k`` titles most similar to each title, itself included; with ``titles`` only for those."""
+    return _recommended(_title_weights(spark, data_dir), k, titles)
+
+
+def default_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What people look for in other words: civil-service titles, job categories and a free text."""
+    df = postings(spark, data_dir)
+    stored = df.select(F.explode(F.array("civil_service_title", "job_category")).alias("request"))
+    return stored.distinct().unionByName(spark.createDataFrame([("data & records clerk",)], "request string"))
+
+
+def title_search(spark: SparkSession, data_dir: str, requests: list[str] | None = None, k: int = 10) -> DataFrame:
+    """The ``k`` titles whose keywords fit each requested title or text best.
+
+    A request is trimmed and title-cased like the titles.  A known title is
+    compared by its own keyword document and any other request by its own
+    words, weighted by how many titles hold them; words that no title holds are
+    ignored.  Null requests and those without known words have no rows.
+    """
+    docs = title_keyword_documents(spark, data_dir).checkpoint()
+    weights = title_ngram_tfidf(spark, data_dir, docs).checkpoint()
+    asked = default_requests(spark, data_dir) if requests is None else \
+        spark.createDataFrame([(r,) for r in requests], "request string")
+    asked = asked.select(title_case(F.trim("request")).alias("request")).where("request is not null").distinct().checkpoint()
+    known = asked.join(weights, F.col("request") == F.col("title")).select("request", "term", "weight")
+    new = asked.join(docs, F.col("request") == F.col("title"), "left_anti").withColumn("text", F.col("request"))
+    holders = weights.groupBy("term").agg(F.count(F.lit(1)).alias("df"))
+    weighed = unit_tfidf(term_frequencies(new, "request", "text"), holders, docs.count(), "request")
+    return top_matches(known.unionByName(weighed), weights, k, "request", "title")
 
 
 def _overlap(spark: SparkSession, data_dir: str, unit: str) -> DataFrame:
     docs = title_keyword_documents(spark, data_dir).checkpoint(eager=True)
     weights = title_ngram_tfidf(spark, data_dir, docs).checkpoint(eager=True)
-    recs = top_similar(cosine_pairs(weights, "title"), weights, "title", k=10)
+    recs = _recommended(weights)
     if unit == "word":
         members = F.array_distinct(F.filter(F.split("keywords", ", "), lambda w: w != ""))
     else:
@@ -317,3 +353,50 @@ def title_similarity_groups(spark: SparkSession, data_dir: str, threshold: float
     groups = connected_components(titles, links, "title", "title_a", "title_b")
     sizes = groups.groupBy("component").agg(F.count(F.lit(1)).alias("group_size"))
     return groups.join(sizes, "component").select("title", F.col("component").alias("group_title"), "group_size")
+
+
+def _newest_postings(rows: DataFrame) -> DataFrame:
+    """The last updated row of each posting; of several, always the same one."""
+    others = [c for c in SCHEMAS["job_postings"].names if c not in (*DOC_KEY, "posting_updated")]
+    newest = F.max(F.struct("posting_updated", *others, "version")).alias("_row")
+    return rows.groupBy(*DOC_KEY).agg(newest).select(*DOC_KEY, "_row.*")
+
+
+def postings_table(spark: SparkSession, path: str) -> MergedTable:
+    """Postings as last updated, one row for each job and posting type, merged from batches in any order."""
+    return MergedTable(spark, path, SCHEMAS["job_postings"], _newest_postings)
+
+
+def current_jobs(df: DataFrame) -> DataFrame:
+    """One row per job: its last updated posting, ties going to the smaller posting type, and all its posting types.
+
+    Only a missing full-time flag is filled in from the salary.  ``df`` holds one
+    row for each job and posting type.
+    """
+    salary = text_to_int("salary_range_from")
+    row = F.struct("posting_updated", "posting_type", "agency", "business_title",
+                   text_to_int("num_positions").alias("num_positions"),
+                   full_time_flag(salary, only_missing=True).alias("full_time_part_time"),
+                   salary.alias("salary_range_from"), text_to_int("salary_range_to").alias("salary_range_to"), "salary_frequency")
+    latest = F.max("posting_updated").over(Window.partitionBy("job_id"))
+    ranked = df.select("job_id", row.alias("_row"), F.col("posting_updated").eqNullSafe(latest).alias("_latest"))
+    jobs = ranked.groupBy("job_id").agg(
+        F.array_sort(F.collect_set("_row.posting_type")).alias("posting_types"),
+        F.min_by("_row", F.when(F.col("_latest"), F.col("_row.posting_type"))).alias("_row"))
+    return jobs.select("job_id", "posting_types", *[F.col("_row")[c].alias(c) for c in (
+        "posting_updated", "agency", "business_title", "num_positions", "full_time_part_time", "salary_range_from",
+        "salary_range_to", "salary_frequency")])
+
+
+def job_register(spark: SparkSession, data_dir: str, target: str | None = None,
+                 batches: list[DataFrame] | None = None) -> DataFrame:
+    """One current record per job, merged from its internal and external postings.
+
+    The postings of ``data_dir``, or the given ``batches``, are merged into the
+    table at ``target``.  Later batches may come in any order, and merging one
+    again changes nothing.
+    """
+    table = postings_table(spark, target or work_dir(spark, "job_register"))
+    for batch in batches if batches is not None else [postings(spark, data_dir)]:
+        table.add(batch)
+    return current_jobs(table.write_whole())

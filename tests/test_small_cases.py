@@ -15,7 +15,8 @@ from kestrel.operators.ordering import forward_window, ordered_index
 from kestrel.operators.signals import dft, fft_across_axes
 from kestrel.operators.stats import (box_stats, equal_width_histogram, moment_profile, pair_correlations,
                                      unpivot_measures)
-from kestrel.operators.text import cosine_pairs, rake_keywords, smoothed_tfidf, top_similar
+from kestrel.operators import text
+from kestrel.operators.text import cosine_pairs, rake_keywords, smoothed_tfidf, top_matches
 from kestrel.plans.postings import clean_postings
 
 
@@ -210,7 +211,7 @@ def test_tfidf_cosine_and_recommendations(spark):
     assert pairs == {("a", "b"): pytest.approx(0.366447, abs=1e-6), ("b", "a"): pytest.approx(0.366447, abs=1e-6)}
     norms = w.groupBy("t").agg(F.sum(F.col("weight") ** 2).alias("s")).collect()
     assert all(r["s"] == pytest.approx(1) for r in norms)
-    recs = top_similar(cosine_pairs(w, "t", hot_term_rows=1), w, "t", k=10).collect()
+    recs = top_matches(w.withColumnRenamed("t", "query_t"), w, 10, "query_t", "t").collect()
     assert sorted((r["query_t"], r["rank"], r["t"]) for r in recs) == [
         ("a", 1, "a"), ("a", 2, "b"), ("b", 1, "b"), ("b", 2, "a"), ("c", 1, "c")]
 
@@ -347,8 +348,21 @@ def test_similarity_for_requested_queries_only(spark):
     q = spark.createDataFrame([("a",)], "t string")
     part = {(r["t_a"], r["t_b"]): r["score"] for r in cosine_pairs(w, "t", queries=q).collect()}
     assert part == full
-    recs = top_similar(cosine_pairs(w, "t", queries=q), w, "t", queries=q).collect()
-    assert {r["query_t"] for r in recs} == {"a"} and recs[0]["t"] == "a" or min(recs, key=lambda r: r["rank"])["t"] == "a"
+
+
+def test_matches_in_blocks_equal_numpy(spark, monkeypatch):
+    """Ties, a term that every item holds, and several query blocks."""
+    rng = np.random.default_rng(5)
+    table = np.round(rng.random((60, 9)) * (rng.random((60, 9)) < 0.4), 1)
+    table[:, 0], table[7], table[8] = 0.5, table[3], 0
+    rows = [(i, f"t{j}", float(v)) for i, r in enumerate(table) for j, v in enumerate(r) if v]
+    w = spark.createDataFrame(rows, "item long, term string, weight double")
+    scores = table @ table.T
+    expected = [(i, rank, j, pytest.approx(scores[i, j])) for i in range(60) for rank, j in enumerate(
+        sorted((j for j in range(60) if scores[i, j] > 0), key=lambda j: (-round(scores[i, j], 9), j))[:10], 1)]
+    for block in (1_000_000, 50):
+        monkeypatch.setattr(text, "QUERY_BLOCK_ROWS", block)
+        assert sorted(map(tuple, top_matches(w.withColumnRenamed("item", "query"), w).collect())) == expected
 
 
 def test_connected_components_match_union_find(spark):
