@@ -256,14 +256,18 @@ def postings_split(spark: SparkSession, data_dir: str, test: float = 0.2, valid:
     return tagged.unionByName(tests)
 
 
+def posting_tokens(docs: DataFrame, *keep: str) -> DataFrame:
+    """Lower-cased words of each posting's joint text, one row each."""
+    toks = F.filter(F.split(F.lower("joint"), r"[,\s\p{Z}]+"), lambda t: t != "")
+    return docs.select(*DOC_KEY, *keep, F.explode(toks).alias("token"))
+
+
 def training_tokens(spark: SparkSession, data_dir: str):
     """Distinct postings with label, joint text and split, and their lower-cased tokens."""
     norm = posting_text_normalize(spark, data_dir)
     split = postings_split(spark, data_dir).select(*DOC_KEY, "split")
     docs = norm.join(split, DOC_KEY).checkpoint(eager=True)
-    toks = F.filter(F.split(F.lower("joint"), r"[,\s\p{Z}]+"), lambda t: t != "")
-    tokens = docs.select(*DOC_KEY, "split", F.explode(toks).alias("token"))
-    return docs, tokens
+    return docs, posting_tokens(docs, "split")
 
 
 def is_training(col="split"):
