@@ -7,7 +7,9 @@ from __future__ import annotations
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.ml.classification import LogisticRegressionModel
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.stat import Summarizer
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -72,6 +74,29 @@ def pixel_gram_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     return matrix.gram(train, "pixels", PIXELS, scale=1.0 / 255.0)
 
 
+def digit_weighted_templates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A template image per digit in which images like the digit's mean weigh more: ``U' (W o (U S))``.
+
+    U holds the training images in rows, S the mean image of each digit in
+    columns, and W marks each image's own digit.  The mask leaves one product
+    for each image, with its own digit's mean, so that is computed in the
+    image's row; only sums per digit are shuffled.  The ten mean images go to every task.
+    ``total`` is the sum of all cells.
+    """
+    train = (images(spark, data_dir)
+             .where((F.col("subset") == "train") & problem(F.col("pixels")).isNull() & F.col("label").between(0, 9))
+             .select(F.col("label").alias("digit"), F.transform("pixels", lambda p: p / F.lit(255.0)).alias("u")))
+    means = train.groupBy("digit").agg(vector_to_array(Summarizer.mean(array_to_vector("u"))).alias("mean"))
+    likeness = F.aggregate(F.zip_with("u", "mean", lambda a, b: a * b), F.lit(0.0), lambda total, x: total + x)
+    weighed = train.join(F.broadcast(means), "digit").select("digit", "u", likeness.alias("weight"))
+    templates = weighed.groupBy("digit").agg(
+        F.sum("weight").alias("weights"), vector_to_array(Summarizer.mean(array_to_vector("u"), F.col("weight"))).alias("template"))
+    # One row for each digit: 7,840 cells at most.
+    cells = templates.select("digit", "weights", F.posexplode("template").alias("j", "template")).where("template > 0")
+    summed = cells.select("digit", "j", (F.col("template") * F.col("weights")).alias("weighted_sum"), "template")
+    return summed.withColumn("total", F.sum("weighted_sum").over(Window.partitionBy()))
+
+
 def _labelled(df: DataFrame) -> DataFrame:
     return df.where(F.col("label").isNotNull())
 

@@ -17,6 +17,7 @@ from pyspark.sql import types as T
 
 from kestrel.functions.columns import hash_fraction
 from kestrel.operators import network as nn
+from kestrel.operators.ordering import ordered_index
 from kestrel.operators.signals import fft_across_axes, scaled_real_spectrum
 from kestrel.session import ship_package, work_dir
 from kestrel.sources.files import read_signal_files, signal_file_errors, signal_samples
@@ -60,7 +61,7 @@ def feature_rows(sample_df: DataFrame, length: int = LENGTH) -> DataFrame:
 
     def per_recording(pdf: pd.DataFrame) -> pd.DataFrame:
         out = recording_features(pdf, length)
-        return out if out is not None else pd.DataFrame({"recording_id": [], "axis": [], "features": []})
+        return out if out is not None else pd.DataFrame(columns=FEATURE_SCHEMA.names, dtype=object)
 
     return (sample_df.select("recording_id", "sample_no", *AXES)
             .groupBy("recording_id").applyInPandas(per_recording, FEATURE_SCHEMA))
@@ -154,7 +155,7 @@ def recording_peaks(pdf: pd.DataFrame, length: int = LENGTH, top: int = 3) -> pd
     """
     pdf = pdf.dropna(subset=AXES).sort_values("sample_no")
     if len(pdf) < length:
-        return pd.DataFrame({c: [] for c in PEAK_SCHEMA.fieldNames()})
+        return pd.DataFrame(columns=PEAK_SCHEMA.names, dtype=object)
     block = pdf[AXES].to_numpy(dtype=float)[:length]
     power = np.abs(np.fft.rfft(block, axis=0)[1:]) ** 2
     rid = int(pdf["recording_id"].iloc[0])
@@ -183,3 +184,63 @@ def spectral_peaks(spark: SparkSession, data_dir: str, length: int = LENGTH, top
             .select("recording_id", "axis", "rank", "k",
                     (F.col("k") * F.col("sample_rate_hz") / F.lit(float(length))).alias("frequency_hz"),
                     "power_share"))
+
+
+AMPLITUDE_SCHEMA = T.StructType([T.StructField("recording_id", T.LongType()),
+                                 *[T.StructField(axis, T.ArrayType(T.DoubleType())) for axis in AXES]])
+
+
+def amplitudes(sample_df: DataFrame, length: int = LENGTH) -> DataFrame:
+    """Amplitudes of frequencies ``1..length/2`` of each axis, over a recording's first ``length`` complete samples.
+
+    Shorter recordings have no row.
+    """
+    ship_package(sample_df.sparkSession)
+
+    def per_recording(pdf: pd.DataFrame) -> pd.DataFrame:
+        block = pdf.sort_values("sample_no")[AXES].to_numpy(dtype=float)[:length]
+        if len(block) < length:
+            return pd.DataFrame(columns=AMPLITUDE_SCHEMA.names, dtype=object)
+        spectrum = np.abs(np.fft.rfft(block, axis=0)[1:])
+        return pd.DataFrame({"recording_id": [pdf["recording_id"].iloc[0]], **{a: [spectrum[:, i].tolist()] for i, a in enumerate(AXES)}})
+
+    complete = sample_df.dropna(subset=AXES).select("recording_id", "sample_no", *AXES)
+    return complete.groupBy("recording_id").applyInPandas(per_recording, AMPLITUDE_SCHEMA)
+
+
+CHANGE_SCHEMA = T.StructType([
+    T.StructField("recording_id", T.LongType()), T.StructField("axis", T.StringType()), T.StructField("previous_id", T.LongType()),
+    T.StructField("correlation", T.DoubleType()), T.StructField("rms_change", T.DoubleType())])
+
+
+def _compared(batches):
+    """Correlation and root mean square difference of paired amplitudes, for each row and axis."""
+    for pdf in batches:
+        for axis in AXES if len(pdf) else ():
+            now, before = np.stack(pdf[axis]), np.stack(pdf[f"previous_{axis}"])
+            a, b = (x - x.mean(axis=1, keepdims=True) for x in (now, before))
+            constant = (np.ptp(now, axis=1) == 0) | (np.ptp(before, axis=1) == 0)
+            size = np.where(constant, 1.0, np.sqrt((a * a).sum(axis=1) * (b * b).sum(axis=1)))
+            yield pd.DataFrame({
+                "recording_id": pdf["recording_id"], "axis": axis, "previous_id": pdf["previous_id"],
+                "correlation": pd.Series(np.clip((a * b).sum(axis=1) / size, -1, 1)).astype(object).where(~constant, None),
+                "rms_change": np.sqrt(((now - before) ** 2).mean(axis=1))})
+
+
+def spectrum_change(spark: SparkSession, data_dir: str, length: int = LENGTH) -> DataFrame:
+    """Each recording's spectrum compared with that of the machine's previous one at the same sample rate.
+
+    Recordings are numbered per machine and rate by ranges of time, and each is
+    joined with the one numbered before it, so a machine with many recordings
+    is spread over many tasks.  Only ids take part in the numbering; the spectra
+    are joined to the pairs by recording.
+    """
+    spectra = amplitudes(samples(spark, data_dir), length).checkpoint()
+    series = ["machine_id", "sample_rate_hz"]
+    recordings = read_table(spark, data_dir, "vibration_recordings").select("recording_id", "recorded_at", *series)
+    numbered = ordered_index(recordings.join(spectra.select("recording_id"), "recording_id"), ["recorded_at", "recording_id"], by=series,
+                             index_col="place").select("recording_id", "place", *series)
+    before = numbered.select(F.col("recording_id").alias("previous_id"), (F.col("place") + 1).alias("place"), *series)
+    pairs = numbered.join(before, [*series, "place"]).select("recording_id", "previous_id")
+    previous = spectra.select(F.col("recording_id").alias("previous_id"), *[F.col(a).alias(f"previous_{a}") for a in AXES])
+    return pairs.join(spectra, "recording_id").join(previous, "previous_id").mapInPandas(_compared, CHANGE_SCHEMA)
