@@ -13,13 +13,14 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupStateTimeout
+from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 
 from kestrel.operators import network as nn
 from kestrel.operators.models import softmax_scores
 from kestrel.plans import digits, vibration
 from kestrel.session import ship_package
 from kestrel.sources.tables import SCHEMAS
+from kestrel.streaming.state import state_on_disk
 
 
 def _is_directory(spark: SparkSession, path: str) -> bool:
@@ -46,8 +47,9 @@ def table_stream(spark: SparkSession, data_dir: str, name: str, max_files: int |
 
 def run_available(df: DataFrame, out: str, checkpoint: str) -> None:
     """Process everything available now, append it to ``out``, and stop."""
-    q = (df.writeStream.format("parquet").outputMode("append")
-         .option("checkpointLocation", checkpoint).trigger(availableNow=True).start(out))
+    with state_on_disk(df.sparkSession):
+        q = (df.writeStream.format("parquet").outputMode("append")
+             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start(out))
     q.awaitTermination()
 
 
@@ -57,57 +59,78 @@ def digit_stream(spark: SparkSession, stream: DataFrame, model_path: str) -> Dat
     return softmax_scores(model, digits.scaled(stream), "features").select("image_id", "prediction", "probabilities")
 
 
-STATE_SCHEMA = T.StructType([T.StructField("samples", T.BinaryType()), T.StructField("done", T.BooleanType())])
 SCORE_SCHEMA = T.StructType([T.StructField("recording_id", T.LongType()), T.StructField("score", T.DoubleType()),
                              T.StructField("predicted", T.IntegerType())])
 
 
+FEATURE_SCHEMA = T.StructType([T.StructField("recording_id", T.LongType()),
+                               *[T.StructField(a, T.ArrayType(T.DoubleType())) for a in vibration.AXES]])
+
+
+class RecordingCollector(StatefulProcessor):
+    """Gathers each recording's samples and returns its features once its first ``length`` complete ones are certain.
+
+    New samples are appended to a list in the state store, so a batch writes
+    only what it brings.  The list is read when it holds enough samples, and
+    cleared when the features are returned.
+    """
+
+    def __init__(self, length: int):
+        self.length = length
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.chunks = handle.getListState("chunks", "samples binary")
+        self.received = handle.getValueState("received", "n long")  # -1 once the features are returned
+
+    def handleInputRows(self, key, rows, timerValues):
+        n = self.received.get()[0] if self.received.exists() else 0
+        if n < 0:
+            return
+        block = np.concatenate([b[["sample_no", *vibration.AXES]].to_numpy(dtype=float) for b in rows])
+        self.chunks.appendValue((block.tobytes(),))
+        n += len(block)
+        features = self._features() if n >= self.length else None
+        if features is not None:
+            self.chunks.clear()
+            yield pd.DataFrame({"recording_id": [key[0]], **{a: [features[:, i].tolist()] for i, a in enumerate(vibration.AXES)}})
+        self.received.update((n if features is None else -1,))
+
+    def _features(self) -> np.ndarray | None:
+        block = np.concatenate([np.frombuffer(bytes(c[0]), dtype=np.float64).reshape(-1, 4) for c in self.chunks.get()])
+        block = block[np.unique(block[:, 0], return_index=True)[1]]
+        known = block[block[:, 0] == np.arange(len(block))]  # samples 0, 1, 2, ... without a gap
+        complete = known[~np.isnan(known).any(axis=1)][:self.length]
+        return vibration.scaled_real_spectrum(complete[:, 1:]) if len(complete) == self.length else None
+
+    def close(self) -> None:
+        pass
+
+
 def health_stream(spark: SparkSession, stream: DataFrame, model_path: str) -> DataFrame:
     """Scores recordings from a stream of vibration samples once they can be scored exactly.
 
-    Samples are kept per recording in streaming state.  A recording is ready
-    when its samples numbered 0..m have all arrived and include at least
-    ``L`` complete ones: later arrivals cannot change its first ``L``
-    complete samples, so the score equals the batch score whatever the
-    arrival order.  It is emitted once and its samples are then dropped.
+    A recording is ready when its samples numbered 0..m have all arrived and
+    include at least ``L`` complete ones: later arrivals cannot change its first
+    ``L`` complete samples, so the score equals the batch score whatever the
+    arrival order.  Queries over it must start inside ``state_on_disk``.
     """
     ship_package(spark)
     spec, params, meta = nn.load_network(spark, model_path)
-    length = int(meta.get("length", vibration.LENGTH))
-    weights = spark.sparkContext.broadcast(params)
-    spec_json = spec.to_json()
-
-    def step(key, batches, state):
-        if state.exists and state.get[1]:
-            return
-        parts = [b[["sample_no", "x", "y", "z"]].to_numpy(dtype=float) for b in batches]
-        if state.exists and state.get[0]:
-            parts.insert(0, np.frombuffer(state.get[0], dtype=np.float64).reshape(-1, 4))
-        block = np.concatenate(parts) if parts else np.zeros((0, 4))
-        _, first = np.unique(block[:, 0], return_index=True)
-        block = block[np.sort(first)]
-        block = block[np.argsort(block[:, 0], kind="stable")]
-        contiguous = int(np.sum(block[:, 0] == np.arange(len(block))))
-        prefix = block[:contiguous]
-        complete = prefix[~np.isnan(prefix[:, 1:]).any(axis=1)]
-        if len(complete) >= length:
-            sp = nn.NetworkSpec.from_json(spec_json)
-            rid = int(key[0])
-            pdf = pd.DataFrame({"recording_id": rid, "sample_no": complete[:length, 0].astype(int),
-                                "x": complete[:length, 1], "y": complete[:length, 2], "z": complete[:length, 3]})
-            feats = vibration.recording_features(pdf, length)
-            x = np.stack([np.asarray(f, dtype=float) for f in feats["features"]])
-            probs, _, _ = nn.forward(sp, weights.value, x)
-            score = float(probs[:, 0].mean())
-            state.update((b"", True))
-            yield pd.DataFrame({"recording_id": [rid], "score": [score], "predicted": [int(score >= 0.5)]})
-        else:
-            state.update((block.tobytes(), False))
-
+    weights, spec_json = spark.sparkContext.broadcast(params), spec.to_json()
     rows = stream.select("recording_id", "sample_no",
-                         *[F.coalesce(F.col(c), F.lit(float("nan"))).alias(c) for c in ("x", "y", "z")])
-    return rows.groupBy("recording_id").applyInPandasWithState(
-        step, SCORE_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
+                         *[F.coalesce(F.col(c), F.lit(float("nan"))).alias(c) for c in vibration.AXES])
+    ready = rows.groupBy("recording_id").transformWithStateInPandas(
+        RecordingCollector(int(meta.get("length", vibration.LENGTH))), FEATURE_SCHEMA, "Append", "None")
+
+    def score(batches):
+        for pdf in batches:
+            if len(pdf):
+                axes = [np.stack(pdf[a]) for a in vibration.AXES]
+                probs, _, _ = nn.forward(nn.NetworkSpec.from_json(spec_json), weights.value, np.concatenate(axes))
+                scores = probs[:, 0].reshape(len(axes), -1).mean(axis=0)
+                yield pd.DataFrame({"recording_id": pdf["recording_id"], "score": scores, "predicted": (scores >= 0.5).astype(int)})
+
+    return ready.mapInPandas(score, SCORE_SCHEMA)
 
 
 def _score_twice(spark: SparkSession, stream_fn, name: str) -> DataFrame:
