@@ -96,14 +96,6 @@ def weighted_product_sum(u: DataFrame, s: DataFrame, w: DataFrame) -> DataFrame:
     return ru.join(rm, "i").agg(F.sum(F.col("_u") * F.col("_m")).alias("total"))
 
 
-def random_matrix(spark, rows: int, cols: int, seed: int) -> DataFrame:
-    """Dense ``rows x cols`` cells with uniform values in [0, 1) from a seeded hash of the cell."""
-    from kestrel.functions.columns import hash_fraction
-    cells = spark.range(rows * cols).select((F.col("id") / cols).cast("long").alias("i"),
-                                            (F.col("id") % cols).cast("long").alias("j"))
-    return cells.withColumn("v", hash_fraction(F.concat_ws(",", "i", "j"), seed))
-
-
 def matrix_map(m: DataFrame, fn, shape: tuple[int, int] | None = None) -> DataFrame:
     """Apply ``fn`` (a function of the value column) to every cell.
 

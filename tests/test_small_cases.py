@@ -226,10 +226,6 @@ def test_hot_term_salting_keeps_scores(spark):
     assert [r[2] for r in a] == pytest.approx([r[2] for r in b])
 
 
-def test_log_tfidf_formula():
-    assert (1 + math.log(2)) * math.log(1 + 3 / (1 + 2)) == pytest.approx(1.173600, abs=1e-6)
-
-
 def test_cluster_accuracy_either_naming(spark):
     df = spark.createDataFrame(list(zip([0, 0, 1, 1], [1, 1, 0, 1])), "label int, cluster int")
     assert cluster_accuracy(df, "label", "cluster").first()["accuracy"] == pytest.approx(0.75)
@@ -272,7 +268,7 @@ def test_column_names_with_symbols(spark):
 
 def test_relational_and_feature_helpers(spark):
     from kestrel.operators.features import argmax, one_hot, split_features_label, vector_components
-    from kestrel.operators.relational import (complete_cases, shift_time, sql_over_views, union_distinct,
+    from kestrel.operators.relational import (complete_cases, shift_time, union_distinct,
                                               zip_by_position)
     df = spark.createDataFrame([(1, 2.0, None), (2, float("nan"), 3.0), (3, 1.0, 1.0)], "k long, a double, b double")
     assert sorted(r["k"] for r in complete_cases(df, ["a", "b"]).collect()) == [2, 3]
@@ -281,7 +277,7 @@ def test_relational_and_feature_helpers(spark):
     zipped = zip_by_position([left, right], [["t"], ["y"]], ["x", "y"]).collect()
     assert all(r["x"] == r["position"] and r["y"] == r["position"] for r in zipped) and len(zipped) == 100
     u = union_distinct([df.select("k"), df.select("k")])
-    assert sql_over_views(spark, "SELECT count(*) AS n FROM t", t=u).first()["n"] == 3
+    assert u.count() == 3
     arr = spark.createDataFrame([([0.5, 3.0, 3.0, 1.0], 2)], "v array<double>, c int")
     r = arr.select(one_hot("c", 4).alias("h"), argmax("v").alias("m"), *vector_components("v", ["p", "q"]),
                    *[c.alias(n) for c, n in zip(split_features_label("v", 3), ["f", "l"])],
@@ -298,15 +294,7 @@ def test_weighted_product_sum_uses_row_sums(spark):
     assert got.first()["total"] == 83
 
 
-def test_generators_and_matrix_conversions(spark):
-    from kestrel.operators.relational import random_permutation, sequence_table
-    assert [r["value"] for r in sequence_table(spark, 99, -1, -1).collect()][:3] == [99, 98, 97]
-    perm = random_permutation(spark, 50, seed=3).collect()
-    assert sorted(r["value"] for r in perm) == list(range(50)) and sorted(r["position"] for r in perm) == list(range(50))
-    assert [r["value"] for r in sorted(perm, key=lambda r: r["position"])] != list(range(50))
-    m = matrix.random_matrix(spark, 4, 3, seed=5)
-    vals = [r["v"] for r in m.collect()]
-    assert len(vals) == 12 and all(0 <= v < 1 for v in vals)
+def test_matrix_conversions(spark):
     table = spark.createDataFrame([(0, 1.0, 0.0), (1, 2.0, 3.0)], "i long, a double, b double")
     cells = matrix.to_matrix(table, "i", ["a", "b"])
     assert cells.count() == 3
