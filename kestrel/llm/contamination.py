@@ -8,7 +8,6 @@ the original text.
 from __future__ import annotations
 
 import re
-from collections import defaultdict
 
 import ahocorasick
 import numpy as np
@@ -47,13 +46,12 @@ def _words(text: str) -> list[bytes]:
 
 def build_automaton(items: list[tuple[str | None, str | None]], window: int = WINDOW) -> ahocorasick.Automaton | None:
     """All windows of the items' words, each with its length in words and the items that hold it."""
-    holders: dict[bytes, tuple[int, set]] = defaultdict(lambda: (0, set()))
+    holders: dict[bytes, tuple[int, set]] = {}
     for item_id, text in items:
         words = _words(text or "")
         for i in range(max(1, len(words) - window + 1) if words else 0):
             part = words[i:i + window]
-            key = b" ".join(part)
-            holders[key] = (len(part), holders[key][1] | {item_id})
+            holders.setdefault(b" ".join(part), (len(part), set()))[1].add(item_id)
     if not holders:
         return None
     automaton = ahocorasick.Automaton()

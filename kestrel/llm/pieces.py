@@ -25,8 +25,8 @@ from kestrel.llm.arrow import with_text_column
 #: SentencePiece's mark for a space.
 SPACE = "▁"
 UNIT = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
-#: Units that a worker remembers before it starts anew.
-MEMORY = 700_000
+#: Units that a worker remembers before it starts anew, and the characters in them: without spaces, a unit may be a whole paragraph.
+MEMORY, MEMORY_CHARS = 700_000, 10_000_000
 
 ENCODED = T.StructType([T.StructField("ids", T.BinaryType()), T.StructField("decoded", T.StringType())])
 
@@ -49,6 +49,7 @@ class PieceEncoder:
         self.order = {piece: (-lib.get_score(i), i) for piece, i in self.ids.items()}
         self.bytes = [lib.piece_to_id(f"<0x{b:02X}>") for b in range(256)]
         self.known: dict[str, bytes] = {}
+        self.chars = 0
 
     def merge(self, unit: str) -> list[str]:
         """The unit's pieces: the best-scored adjacent pair is joined first, the leftmost of equals, until none is in the vocabulary."""
@@ -87,9 +88,10 @@ class PieceEncoder:
         fresh = list(units.difference(self.known))
         if not fresh:
             return
-        if len(self.known) + len(fresh) > MEMORY:
+        if len(self.known) + len(fresh) > MEMORY or self.chars + sum(map(len, fresh)) > MEMORY_CHARS:
             self.known.clear()
-            fresh = list(units)
+            self.chars, fresh = 0, list(units)
+        self.chars += sum(map(len, fresh))
         # The library puts one space before each text, unless it is empty.
         expected_ids = self.library.encode([u[1:] for u in fresh])
         for unit, ids, expected in zip(fresh, map(self.unit_ids, fresh), expected_ids):

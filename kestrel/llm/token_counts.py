@@ -24,6 +24,8 @@ from kestrel.session import ship_package
 CHUNK_CHARS = 1_000_000
 #: Transitions and units that a worker remembers before it starts anew.
 MAX_TRANSITIONS, MAX_UNITS = 1_000_000, 700_000
+#: Longer units, as in languages without spaces, are counted but not remembered.
+MAX_UNIT_CHARS = 50
 
 
 class CountingTransducer:
@@ -92,8 +94,11 @@ class CountingTransducer:
         return total
 
     def count(self, units: list[str]) -> int:
-        """Tokens of consecutive units, each counted once and remembered."""
+        """Tokens of consecutive units; short ones are counted once and remembered."""
         known = self.units
+        long = [u for u in units if len(u) > MAX_UNIT_CHARS]
+        if long:
+            return sum(map(self.unit, long)) + self.count([u for u in units if len(u) <= MAX_UNIT_CHARS])
         for new in set(units).difference(known):
             if len(known) > MAX_UNITS:
                 known.clear()
