@@ -93,10 +93,10 @@ def softmax_scores(model, df: DataFrame, features: str) -> DataFrame:
 
 def save_with_metadata(model, path: str, settings: dict) -> None:
     """Save an MLlib model under ``path/model`` and its settings as JSON next to it."""
-    model.write().overwrite().save(f"{path}/model")
+    model.save(f"{path}/model")
     spark = _active()
     spark.createDataFrame([(json.dumps(settings, sort_keys=True),)], "settings string") \
-        .coalesce(1).write.mode("overwrite").text(f"{path}/settings")
+        .coalesce(1).write.text(f"{path}/settings")
 
 
 def load_settings(path: str) -> dict:

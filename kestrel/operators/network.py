@@ -462,10 +462,10 @@ def save_network(spark: SparkSession, path: str, spec: NetworkSpec, params, extr
                 yield (i, c // CHUNK, json.dumps(list(p.shape)), flat[c:c + CHUNK].tobytes())
 
     spark.createDataFrame(list(rows()), "tensor int, chunk int, shape string, data binary") \
-        .write.mode("overwrite").parquet(f"{path}/weights")
+        .write.parquet(f"{path}/weights")
     meta = {"spec": json.loads(spec.to_json()), **(extra or {})}
     spark.createDataFrame([(json.dumps(meta, sort_keys=True),)], "meta string").coalesce(1) \
-        .write.mode("overwrite").text(f"{path}/settings")
+        .write.text(f"{path}/settings")
 
 
 def load_network(spark: SparkSession, path: str):

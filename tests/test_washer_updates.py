@@ -4,6 +4,8 @@ import datetime
 import itertools
 import os
 
+import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -110,3 +112,39 @@ def test_readings_before_an_event_by_brute_force(spark):
     pairs = sorted((r["event"], r["reading_id"]) for r in got.collect())
     assert pairs == sorted(expected) and (0, 90) in pairs and (0, 93) in pairs
     assert (0, 91) not in pairs and (0, 92) not in pairs
+
+
+def test_energy_of_the_evening_goes_to_two_days(spark):
+    """1000 W from 22:00 to 01:00 gives 2 kWh, then 1 kWh; unknown power counts as time only."""
+    hour, day = 3_600_000, maintenance.DAY_MS
+    rows = [(1, 1, 22 * hour, 5.0), (2, 1, 25 * hour, 1000.0), (2, 1, 25 * hour, 1000.0), (3, 1, 26 * hour, None), (4, None, 27 * hour, 9.0),
+            (5, 2, 0, 1.0), (6, 2, 3 * day, 100.0), (7, 2, 3 * day, 700.0)]
+    got = maintenance.daily_energy(spark.createDataFrame(rows, "reading_id long, machine_id long, ts long, power_w double")).collect()
+    assert sorted(map(tuple, got)) == [(1, 0, 2.0, 2 * hour, 0), (1, day, 1.0, hour, hour), *[(2, d * day, 2.4, day, 0) for d in range(3)]]
+
+
+def test_failure_model_minimises_its_loss(spark, data_root):
+    """The risks are those of the weights at which the penalised loss has no slope."""
+    features = maintenance.failure_features(spark, f"{data_root}/sf0.1").toPandas()
+    rng = np.random.default_rng(6)
+    more = pd.concat([features.assign(recording_id=features["recording_id"] + 1_000_000 * k) for k in range(5)], ignore_index=True)
+    columns = list(washer.WINDOW_FEATURES)
+    more[columns] += rng.normal(size=(len(more), len(columns)))
+    more["min_speed"] = 7.0  # constant
+    df = spark.createDataFrame(more.astype(object).where(more.notna(), None), spark.read.parquet(f"{data_root}/sf0.1/vibration_recordings.parquet").select(
+        "recording_id", "machine_id", "healthy").withColumns({"n_readings": F.lit(0).cast("long"), **{c: F.lit(0.0) for c in columns}}).schema)
+    got = maintenance.failure_model(spark, "", df).toPandas().set_index("recording_id").loc[more["recording_id"]]
+    train = ((got["split"] == "train") & got["healthy"].notna()).to_numpy()
+    x = more[columns].to_numpy(dtype=float)
+    mean, dev = np.nanmean(x[train], axis=0), np.nanstd(x[train], axis=0)
+    x = np.nan_to_num((x - mean) / np.where(dev > 0, dev, np.inf))
+    y, w, c = 1 - got["healthy"].to_numpy(dtype=float)[train], np.zeros(len(columns)), 0.0
+    for _ in range(50):  # Newton's method
+        p = 1 / (1 + np.exp(-(x[train] @ w + c)))
+        a = np.column_stack([x[train], np.ones(train.sum())])
+        penalty = np.diag([0.01] * len(w) + [0])
+        step = np.linalg.solve(a.T @ (a * (p * (1 - p))[:, None]) / len(y) + penalty, a.T @ (p - y) / len(y) + penalty @ np.append(w, c))
+        w, c = w - step[:-1], c - step[-1]
+    assert np.allclose(got["failure_risk"], 1 / (1 + np.exp(-(x @ w + c))), atol=1e-5)
+    assert maintenance.failure_model(spark, "", df.where("healthy = 0")).agg(F.min("failure_risk")).first()[0] == 1
+    assert maintenance.failure_model(spark, "", df.where("healthy is null")).agg(F.count("failure_risk")).first()[0] == 0
