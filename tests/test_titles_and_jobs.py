@@ -2,11 +2,12 @@
 
 import itertools
 import os
+import random
 
 import pytest
 from pyspark.sql import functions as F
 
-from kestrel.plans import postings
+from kestrel.plans import postings, skills
 from kestrel.sources.tables import SCHEMAS
 
 
@@ -63,3 +64,28 @@ def test_default_requests_cover_stored_names(spark, small_dir):
     df = postings.postings(spark, small_dir)
     stored = {r[0] for c in ("civil_service_title", "job_category") for r in df.select(postings.title_case(F.trim(c))).distinct().collect()}
     assert got - {"Data & Records Clerk"} <= stored and got
+
+
+def test_skill_rules_equal_counts_of_all_word_sets(spark, tmp_path):
+    rng = random.Random(8)
+    texts = [" ".join(rng.choices(["Weld", "weld,", "cut", "the", "drive", "read", "Éclair", "x"], [4, 2, 5, 9, 3, 2, 2, 9], k=rng.randint(1, 9))) for _ in range(120)]
+    rows = [_posting(i // 2, ("External", "Internal")[i % 2], None, preferred_skills=t if i % 9 else None) for i, t in enumerate(texts)]
+    spark.createDataFrame(rows + rows[:9], SCHEMAS["job_postings"]).write.parquet(f"{tmp_path}/job_postings.parquet")
+    jobs = {}
+    for i, text in enumerate(texts):
+        if i % 9:
+            jobs.setdefault(i // 2, set()).update({w.strip(",").lower() for w in text.split()} - {"the", "x"})
+    jobs = [s for s in jobs.values() if s]
+    having = lambda words: sum(set(words) <= s for s in jobs)
+    expected = {}
+    for size in range(1, 5):
+        for words in itertools.combinations(sorted(set().union(*jobs)), size):
+            for implied in set().union(*jobs) - set(words):
+                count = having([*words, implied])
+                if count >= max(10, 0.02 * len(jobs)) and 2 * count >= having(words):
+                    confidence = count / having(words)
+                    expected[" ".join(words), implied] = (count, pytest.approx(confidence), pytest.approx(confidence * len(jobs) / having([implied])))
+    got = {(r["words"], r["implied"]): (r["count"], r["confidence"], r["lift"]) for r in skills.skill_rules(spark, str(tmp_path)).collect()}
+    assert expected and got == expected
+    spark.createDataFrame([], SCHEMAS["job_postings"]).write.parquet(f"{tmp_path}/none/job_postings.parquet")
+    assert skills.skill_rules(spark, f"{tmp_path}/none").count() == 0
