@@ -102,7 +102,10 @@ def own_licenses(files: DataFrame, path: str = "path", text: str = "text") -> Da
     passages = F.array_distinct(F.concat(F.split(text, r"\n"), F.split(text, r"\n\s*\n"), F.array(text)))
     found = (files.where(F.col(text).rlike(MENTIONS))
              .select(F.col(path).alias("path"), F.explode(F.filter(passages, lambda p: p.rlike(MENTIONS))).alias("passage")))
-    terms = (found.select("path", F.struct(F.xxhash64("passage").alias("hash"), _facts(F.col("passage")).alias("facts")).alias("passage"), F.explode(_terms(F.col("passage"))).alias("term"))
+    # Told apart before its terms are laid out, so that this is done once for each passage.
+    told = found.select("path", F.struct(F.xxhash64("passage").alias("hash"), _facts(F.col("passage")).alias("facts")).alias("passage"),
+                        _terms(F.col("passage")).alias("terms"))
+    terms = (told.select("path", "passage", F.explode("terms").alias("term"))
              .groupBy("path", "passage", "term").count().join(weights, "term", "left")
              .withColumn("w", F.col("count") * F.coalesce("idf", unseen)))
     lengths = terms.groupBy("path", "passage").agg(F.sqrt(F.sum(F.col("w") * F.col("w"))).alias("norm"))
