@@ -2,7 +2,7 @@
 
 from pyspark.sql import functions as F
 
-from kestrel.plans import postings
+from kestrel.plans import maintenance, postings
 
 
 def test_keywords_are_counted_in_tasks_of_few_postings(spark, mid_dir, monkeypatch):
@@ -12,3 +12,9 @@ def test_keywords_are_counted_in_tasks_of_few_postings(spark, mid_dir, monkeypat
     per_task = found.select("task", *postings.DOC_KEY).distinct().groupBy("task").count()
     assert per_task.agg(F.max("count")).first()[0] < 60
     assert sorted(map(tuple, found.drop("task").collect())) == sorted(map(tuple, want.collect()))
+
+
+def test_hours_meet_later_hours_without_a_shuffle(spark, small_dir):
+    plan = maintenance.lead_lag(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
+    after_last_shuffle = plan.split("Exchange")[0]
+    assert after_last_shuffle.count("Generate explode") == 2, "one for the later hours and one for the pairs of measures"
