@@ -1,7 +1,9 @@
 """Jobs whose intermediate data must not outgrow their input."""
 
+import numpy as np
 from pyspark.sql import functions as F
 
+from kestrel.operators import network as nn
 from kestrel.plans import maintenance, postings
 
 
@@ -18,3 +20,16 @@ def test_hours_meet_later_hours_without_a_shuffle(spark, small_dir):
     plan = maintenance.lead_lag(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
     after_last_shuffle = plan.split("Exchange")[0]
     assert after_last_shuffle.count("Generate explode") == 2, "one for the later hours and one for the pairs of measures"
+
+
+def test_only_the_best_class_leaves_python(spark):
+    spec = nn.NetworkSpec(inputs=3, hidden=[4], outputs=3, seed=5)
+    params = nn.init_params(spec)
+    rows = spark.createDataFrame([(1, 2, [0, 2], [1.0, 0.5]), (2, None, [1], [2.0]), (3, 0, [], [])],
+                                 "id long, label int, indices array<int>, values array<double>")
+    found = nn.predict_class(spark, rows, spec, params, ["id", "label"], "best", sparse=True, label="label").orderBy("id").collect()
+    probs = nn.forward(spec, params, np.array([[1, 0, 0.5], [0, 2, 0], [0, 0, 0]]))[0]
+    assert [r["best"] for r in found] == probs.argmax(axis=1).tolist()
+    assert np.allclose([r["probability"] for r in found], probs.max(axis=1))
+    assert found[1]["label_probability"] is None
+    assert np.allclose([found[0]["label_probability"], found[2]["label_probability"]], [probs[0, 2], probs[2, 0]])
