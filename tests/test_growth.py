@@ -1,6 +1,7 @@
 """Jobs whose intermediate data must not outgrow their input."""
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import functions as F
 
 from kestrel.operators import network as nn
@@ -33,3 +34,10 @@ def test_only_the_best_class_leaves_python(spark):
     assert np.allclose([r["probability"] for r in found], probs.max(axis=1))
     assert found[1]["label_probability"] is None
     assert np.allclose([found[0]["label_probability"], found[2]["label_probability"]], [probs[0, 2], probs[2, 0]])
+
+
+def test_large_batches_are_scored_in_blocks():
+    batches = [pd.DataFrame({"row": range(n)}) for n in (2 * nn.SCORED_ROWS + 1, 0, 3)]
+    blocks = list(nn._blocks(batches))
+    assert max(map(len, blocks)) == nn.SCORED_ROWS
+    assert pd.concat(blocks)["row"].tolist() == pd.concat(batches)["row"].tolist()
