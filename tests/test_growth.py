@@ -41,3 +41,14 @@ def test_large_batches_are_scored_in_blocks():
     blocks = list(nn._blocks(batches))
     assert max(map(len, blocks)) == nn.SCORED_ROWS
     assert pd.concat(blocks)["row"].tolist() == pd.concat(batches)["row"].tolist()
+
+
+def test_descent_in_place_equals_an_update_by_gradients(monkeypatch):
+    monkeypatch.setattr(nn, "BLOCK", 8)
+    spec = nn.NetworkSpec(inputs=6, hidden=[5, 4], outputs=3, dropout=[0.2, 0.2], max_norm={0: 0.5}, learning_rate=0.5)
+    rng = np.random.default_rng(2)
+    x, y = rng.normal(size=(7, 6)), rng.integers(0, 3, 7)
+    whole, blocks = nn.init_params(spec), nn.init_params(spec)
+    nn.apply_update(spec, whole, [], nn.gradients(spec, whole, x, y, np.random.default_rng(3)), 1)
+    nn.descend(spec, blocks, x, y, np.random.default_rng(3))
+    assert all(np.allclose(a, b, atol=1e-12) for a, b in zip(whole, blocks))
