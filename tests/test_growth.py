@@ -5,7 +5,7 @@ import pandas as pd
 from pyspark.sql import functions as F
 
 from kestrel.operators import network as nn
-from kestrel.plans import maintenance, postings
+from kestrel.plans import maintenance, postings, titles
 
 
 def test_keywords_are_counted_in_tasks_of_few_postings(spark, mid_dir, monkeypatch):
@@ -52,3 +52,16 @@ def test_descent_in_place_equals_an_update_by_gradients(monkeypatch):
     nn.apply_update(spec, whole, [], nn.gradients(spec, whole, x, y, np.random.default_rng(3)), 1)
     nn.descend(spec, blocks, x, y, np.random.default_rng(3))
     assert all(np.allclose(a, b, atol=1e-12) for a, b in zip(whole, blocks))
+
+
+def test_wide_network_is_trained_by_several_tasks(spark, small_dir, monkeypatch):
+    tasks = []
+
+    def untrained(spark, data, spec, **_):
+        tasks.append(data.rdd.getNumPartitions())
+        return nn.init_params(spec), []
+
+    monkeypatch.setattr(nn, "train", untrained)
+    monkeypatch.setattr(titles, "WIDE_TASK_ROWS", 5)
+    titles.title_classifier_wide(spark, small_dir)
+    assert tasks[0] > 1
