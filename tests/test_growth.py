@@ -17,6 +17,14 @@ def test_keywords_are_counted_in_tasks_of_few_postings(spark, mid_dir, monkeypat
     assert sorted(map(tuple, found.drop("task").collect())) == sorted(map(tuple, want.collect()))
 
 
+def test_title_texts_are_prepared_in_tasks_of_few_postings(spark, mid_dir, monkeypatch):
+    want = postings.posting_text_normalize(spark, mid_dir).collect()
+    monkeypatch.setattr(postings, "KEYWORD_TASK_ROWS", 20)
+    found = postings.posting_text_normalize(spark, mid_dir).withColumn("task", F.spark_partition_id()).cache()
+    assert found.groupBy("task").count().agg(F.max("count")).first()[0] < 60
+    assert sorted(map(str, found.drop("task").collect())) == sorted(map(str, want))
+
+
 def test_hours_meet_later_hours_without_a_shuffle(spark, small_dir):
     plan = maintenance.lead_lag(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
     after_last_shuffle = plan.split("Exchange")[0]
