@@ -25,6 +25,12 @@ def test_title_texts_are_prepared_in_tasks_of_few_postings(spark, mid_dir, monke
     assert sorted(map(str, found.drop("task").collect())) == sorted(map(str, want))
 
 
+def test_evaluation_is_shared_by_several_tasks(spark):
+    rows = spark.range(20_000).selectExpr("cast(id % 3 as int) as label", "array(0) as indices", "array(1D) as values")
+    data = nn.prepare_evaluation(rows, "label", sparse=True)
+    assert data.rdd.getNumPartitions() == 3 and data.count() == 20_000
+
+
 def test_hours_meet_later_hours_without_a_shuffle(spark, small_dir):
     plan = maintenance.lead_lag(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
     after_last_shuffle = plan.split("Exchange")[0]
