@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.ml.fpm import FPGrowth
+from pyspark.ml.fpm import PrefixSpan
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,21 +19,31 @@ def job_skills(df: DataFrame) -> DataFrame:
     return words.groupBy("job_id").agg(F.array_sort(F.collect_list("word")).alias("skills"))
 
 
+def word_sets(jobs: DataFrame, n: int, least: int) -> DataFrame:
+    """``(items, freq)``: every set of words that at least ``least`` of the ``n`` jobs have, and how many have it.
+
+    The words of a job are in order, so a set is a sequence of words that others may
+    interrupt.  Sequences grow from their first word, over short lists of the words
+    after it.  FPGrowth finds the same sets, but spends most of its time on Spark
+    measuring the size of its trees while they grow.
+    """
+    # Half a job below the bound, so that rounding can't drop a set that just meets it.
+    grown = PrefixSpan(minSupport=min(1.0, (least - 0.5) / max(n, 1)), maxPatternLength=2**31 - 1)
+    found = grown.findFrequentSequentialPatterns(jobs.select(F.transform("skills", lambda word: F.array(word)).alias("sequence")))
+    return found.select(F.flatten("sequence").alias("items"), "freq").where(F.col("freq") >= least)
+
+
 def skill_rules(spark: SparkSession, data_dir: str, least_count: int = 10, least_share: float = 0.02,
                 least_confidence: float = 0.5) -> DataFrame:
     """Rules saying that jobs wanting certain skills mostly want another one too.
 
-    Word sets are found by growing frequent patterns, which spreads the jobs
-    over the cluster by the words that their sets end in.  A rule needs
-    ``least_count`` jobs and ``least_share`` of all jobs with skills.
+    A rule needs ``least_count`` jobs and ``least_share`` of all jobs with skills.
     """
     checkpoint_root(spark)
     jobs = job_skills(postings(spark, data_dir)).checkpoint()
     n = jobs.count()
     least = max(least_count, math.ceil(round(least_share * n, 6)))
-    # Half a job below the bound, so that rounding can't drop a set that just meets it.
-    model = FPGrowth(itemsCol="skills", minSupport=min(1.0, (least - 0.5) / max(n, 1)), minConfidence=0.0).fit(jobs)
-    sets = model.freqItemsets.select(F.array_sort("items").alias("items"), "freq").where(F.col("freq") >= least).checkpoint()
+    sets = word_sets(jobs, n, least).checkpoint()
     single = sets.where(F.size("items") == 1).select(F.col("items")[0].alias("implied"), F.col("freq").alias("_implied"))
     rules = (sets.where(F.size("items") > 1).select("items", F.col("freq").alias("count"), F.explode("items").alias("implied"))
              .withColumn("words", F.array_remove("items", F.col("implied"))))

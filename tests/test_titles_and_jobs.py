@@ -89,3 +89,23 @@ def test_skill_rules_equal_counts_of_all_word_sets(spark, tmp_path):
     assert expected and got == expected
     spark.createDataFrame([], SCHEMAS["job_postings"]).write.parquet(f"{tmp_path}/none/job_postings.parquet")
     assert skills.skill_rules(spark, f"{tmp_path}/none").count() == 0
+
+
+def test_word_sets_of_any_size_grow_from_lists(spark):
+    """Twelve words that ten jobs share have 4095 sets; no task builds a tree of all jobs."""
+    shared = [f"w{i:02}" for i in range(12)]
+    jobs = spark.createDataFrame([(i, shared + [f"x{i}"]) for i in range(10)] + [(10, ["w03", "w07"]), (11, ["z"])], "job_id long, skills array<string>")
+    found = skills.word_sets(jobs, 12, 10)
+    assert "PrefixSpan" in found.rdd.toDebugString().decode()
+    got = {tuple(r["items"]): r["freq"] for r in found.collect()}
+    assert got == {words: 11 if set(words) <= {"w03", "w07"} else 10 for k in range(1, 13) for words in itertools.combinations(shared, k)}
+
+
+def test_skill_rules_of_odd_postings(spark, tmp_path):
+    """Missing, empty and repeated texts, and postings without a job, which count as one job."""
+    texts = ["weld cut"] * 12 + [None, "", " , ", "the a"] * 3
+    rows = [_posting(i, "External", None, preferred_skills=t) for i, t in enumerate(texts)] * 2
+    rows += [_posting(None, "External", None, preferred_skills=t) for t in ("weld", "saw", None)]
+    spark.createDataFrame(rows, SCHEMAS["job_postings"]).write.parquet(f"{tmp_path}/job_postings.parquet")
+    got = sorted(map(tuple, skills.skill_rules(spark, str(tmp_path)).collect()))
+    assert got == [("cut", "weld", 12, 1.0, pytest.approx(1.0)), ("weld", "cut", 12, pytest.approx(12 / 13), pytest.approx(1.0))]
