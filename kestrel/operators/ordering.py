washer_window_pca: number only the rows of very long keys

Symptom: Window features of 2.3 million readings (0.04 GB) shuffled 373 MB and read 459 MB.
Evidence: The plan had 9 exchanges; every reading was sorted by range, numbered and moved again to cut machines into buckets of a million rows, though all machines had fewer.
Fix: Count rows of each key first. Keys that fit one bucket go straight to their frames; only longer ones are numbered and cut.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1151 -> 491 s, shuffle 3.76 -> 1.73 GB, spill 0.00 -> 0.00 GB, read 0.27 -> 0.27 GB, longest task 47 -> 10 s, peak JVM execution memory of a task 403 -> 403 MB; at 6 GB of input CPU 5513 -> 1951 s, shuffle 22.61 -> 10.47 GB, spill 0.00 -> 0.00 GB, read 1.63 -> 1.63 GB, longest task 53 -> 13 s, peak JVM execution memory of a task 805 -> 805 MB; with hot keys, at 1 GB of input CPU 1209 -> 526 s, shuffle 3.74 -> 1.83 GB, spill 0.00 -> 0.00 GB, read 0.27 -> 0.27 GB, longest task 53 -> 11 s, peak JVM execution memory of a task 403 -> 403 MB.

@@ -8,10 +8,11 @@ row count then gives its starting offset: the count table has one row per
 partition, so it is small by construction; the running sums are taken on the
 driver and the offsets are broadcast back.
 
-``forward_window`` builds on it: rows are cut into buckets of consecutive
-index values, each bucket borrows the first ``following`` rows of the next
-one, and the frame is evaluated per bucket.  The result equals one frame over
-the whole ordered sequence, but every task holds at most one bucket.
+``forward_window`` builds on it where a key has more rows than one task should
+hold: its rows are cut into buckets of consecutive index values, each bucket
+borrows the first ``following`` rows of the next one, and the frame is evaluated
+per bucket.  The result equals one frame over the whole ordered sequence.  Other
+keys need no numbers and are shuffled only once, for their frames.
 """
 
 from __future__ import annotations
@@ -77,6 +78,20 @@ def running_total(df: DataFrame, amount: str, order_by: list[str], by: list[str]
             .withColumn(into, F.col(into) + F.col("_start")).drop("_part", "_start"))
 
 
+def _split_long_keys(df: DataFrame, by: list[str] | tuple, most: int) -> tuple[DataFrame, DataFrame]:
+    """Rows of keys with up to ``most`` rows, and rows of the longer keys.
+
+    At most one key for every ``most`` rows is longer, so a list of them fits into every task.
+    """
+    long_keys = df.groupBy(*by).agg(F.count(F.lit(1)).alias("_rows")).where(F.col("_rows") > most).select(*by)
+    found = long_keys.collect()
+    if not found:
+        return df, df.limit(0)
+    listed = F.broadcast(df.sparkSession.createDataFrame(found, long_keys.schema))
+    same = [df[k].eqNullSafe(listed[k]) for k in by]
+    return df.join(listed, same, "left_anti"), df.join(listed, same, "left_semi")
+
+
 def forward_window(df: DataFrame, aggregates: dict[str, tuple[str, str]], order_by: list[str],
                    following: int = 10, by: list[str] | tuple = (),
                    bucket_rows: int = 1 << 20) -> DataFrame:
@@ -89,7 +104,14 @@ def forward_window(df: DataFrame, aggregates: dict[str, tuple[str, str]], order_
     """
     if bucket_rows < following:
         raise ValueError("bucket_rows must be at least `following`")
-    idx = ordered_index(df, order_by, by=by, index_col="_idx")
+    funcs = {"min": F.min, "max": F.max}
+
+    def framed(rows: DataFrame, keys: list[str], order: list[str]) -> DataFrame:
+        w = Window.partitionBy(*keys).orderBy(*order).rowsBetween(0, following)
+        return rows.select("*", *[funcs[f](c).over(w).alias(name) for name, (f, c) in aggregates.items()])
+
+    short, long = _split_long_keys(df, by, bucket_rows) if by else (df.limit(0), df)
+    idx = ordered_index(long, order_by, by=by, index_col="_idx")
     bucket = F.floor(F.col("_idx") / F.lit(bucket_rows)).cast("long")
     value_cols = sorted({c for _, c in aggregates.values()})
     own = idx.withColumn("_bucket", bucket).withColumn("_copy", F.lit(False))
@@ -98,7 +120,5 @@ def forward_window(df: DataFrame, aggregates: dict[str, tuple[str, str]], order_
                 .withColumn("_bucket", bucket - 1)
                 .withColumn("_copy", F.lit(True)))
     both = own.unionByName(borrowed, allowMissingColumns=True)
-    w = Window.partitionBy(*by, "_bucket").orderBy("_idx").rowsBetween(0, following)
-    funcs = {"min": F.min, "max": F.max}
-    out = both.select("*", *[funcs[f](c).over(w).alias(name) for name, (f, c) in aggregates.items()])
-    return out.where(~F.col("_copy")).drop("_bucket", "_copy", "_idx")
+    cut = framed(both, [*by, "_bucket"], ["_idx"]).where(~F.col("_copy")).drop("_bucket", "_copy", "_idx")
+    return framed(short, by, order_by).unionByName(cut)

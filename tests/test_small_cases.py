@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from kestrel.functions.columns import (capitalize_words, hash_fraction, split_tokens, text_to_int, title_case,
                                        token_count)
-from kestrel.operators import matrix
+from kestrel.operators import matrix, ordering
 from kestrel.operators.models import cluster_accuracy
 from kestrel.operators.ordering import forward_window, ordered_index
 from kestrel.operators.signals import dft, fft_across_axes
@@ -107,6 +107,26 @@ def test_bucketed_window_equals_single_frame(spark):
         assert got == expect
 
 
+def test_window_numbers_only_rows_of_long_keys(spark, monkeypatch):
+    """Short keys need no positions; null is a key, and equal rows stay apart."""
+    sizes = {None: 5, 1: 3, 2: 40, 3: 16}
+    rows = [(k, t // 2, t, float((t * 7) % 11) if t % 3 else None) for k, n in sizes.items() for t in range(n)]
+    numbered = []
+
+    def index(df, *args, **named):
+        numbered.append({r["k"] for r in df.select("k").distinct().collect()})
+        return ordered_index(df, *args, **named)
+
+    monkeypatch.setattr(ordering, "ordered_index", index)
+    df = spark.createDataFrame(rows, "k long, t long, id long, v double")
+    for most, long_keys in ((1 << 20, set()), (16, {2}), (4, {None, 2, 3})):
+        got = forward_window(df, {"lo": ("min", "v")}, ["t", "id"], following=4, by=["k"], bucket_rows=most)
+        expected = [(k, t, i, v, min((w for m, _, j, w in rows if m == k and i <= j <= i + 4 and w is not None), default=None)) for k, t, i, v in rows]
+        assert sorted(map(tuple, got.collect()), key=str) == sorted(expected, key=str)
+        assert numbered.pop() == long_keys
+    assert forward_window(df.limit(0), {"lo": ("min", "v")}, ["t", "id"], by=["k"]).count() == 0
+
+
 def test_ordered_index_does_not_depend_on_partitioning(spark):
     df = spark.createDataFrame([(i, (i * 7919) % 1000) for i in range(1000)], "id long, t long")
     a = ordered_index(df.repartition(7), ["t", "id"], num_partitions=5).select("id", "row_index")
