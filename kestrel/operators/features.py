washer_window_pca: let Spark compile the covariances

Symptom: Projecting 2.3 million readings took 2,697 CPU seconds a GB, most of it in one aggregate over 12 columns.
Evidence: Its 78 covariances keep 312 columns, and Spark runs plans of more than 100 columns uncompiled; alone, the aggregate took 138 CPU seconds, and 4 with a higher spark.sql.codegen.maxFields.
Fix: Raise that setting while this aggregate runs, and put it back afterwards.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1151 -> 491 s, shuffle 3.76 -> 1.73 GB, spill 0.00 -> 0.00 GB, read 0.27 -> 0.27 GB, longest task 47 -> 10 s, peak JVM execution memory of a task 403 -> 403 MB; at 6 GB of input CPU 5513 -> 1951 s, shuffle 22.61 -> 10.47 GB, spill 0.00 -> 0.00 GB, read 1.63 -> 1.63 GB, longest task 53 -> 13 s, peak JVM execution memory of a task 805 -> 805 MB; with hot keys, at 1 GB of input CPU 1209 -> 526 s, shuffle 3.74 -> 1.83 GB, spill 0.00 -> 0.00 GB, read 0.27 -> 0.27 GB, longest task 53 -> 11 s, peak JVM execution memory of a task 403 -> 403 MB.

@@ -6,6 +6,8 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from kestrel.session import setting
+
 
 def one_hot(col: Column | str, num_classes: int) -> Column:
     """Integer class as a full-width 0/1 array; null or out-of-range classes give all zeros."""
@@ -67,7 +69,9 @@ def principal_components(df: DataFrame, cols: list[str], k: int = 3) -> np.ndarr
     d = len(cols)
     pairs = [F.covar_samp(F.col(a), F.col(b)).alias(f"c{i}_{j}")
              for i, a in enumerate(cols) for j, b in enumerate(cols) if j >= i]
-    row = df.agg(F.count(F.lit(1)).alias("n"), *pairs).first()
+    # A covariance keeps four numbers.  Spark compiles no plan with more than 100 columns unless told to.
+    with setting(df.sparkSession, "spark.sql.codegen.maxFields", str(100 + 4 * len(pairs))):
+        row = df.agg(F.count(F.lit(1)).alias("n"), *pairs).first()
     if row["n"] < 2:
         raise ValueError("principal components need at least two rows")
     cov = np.empty((d, d))

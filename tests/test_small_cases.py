@@ -1,8 +1,10 @@
 """Known answers on tiny tables built in the tests."""
 
 import math
+import re
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import Row
 from pyspark.sql import functions as F
@@ -10,6 +12,7 @@ from pyspark.sql import functions as F
 from kestrel.functions.columns import (capitalize_words, hash_fraction, split_tokens, text_to_int, title_case,
                                        token_count)
 from kestrel.operators import matrix, ordering
+from kestrel.operators.features import principal_components
 from kestrel.operators.models import cluster_accuracy
 from kestrel.operators.ordering import forward_window, ordered_index
 from kestrel.operators.signals import dft, fft_across_axes
@@ -18,6 +21,7 @@ from kestrel.operators.stats import (box_stats, equal_width_histogram, moment_pr
 from kestrel.operators import text
 from kestrel.operators.text import cosine_pairs, rake_keywords, smoothed_tfidf, top_matches
 from kestrel.plans.postings import clean_postings
+from kestrel.session import setting
 
 
 def _values(spark, vals, name="v"):
@@ -107,6 +111,28 @@ def test_bucketed_window_equals_single_frame(spark):
         assert got == expect
 
 
+def test_covariances_of_many_columns_are_compiled(spark, monkeypatch):
+    """Missing values only leave out the pairs that they are in."""
+    rng = np.random.default_rng(4)
+    x = rng.normal(size=(60, 12)) * np.arange(1, 13)
+    x[rng.random(x.shape) < 0.05] = np.nan
+    names = [f"c{i}" for i in range(12)]
+    df = spark.createDataFrame([tuple(None if v != v else float(v) for v in r) for r in x], ", ".join(f"{n} double" for n in names))
+    plans, first = [], type(df).first
+
+    def planned(rows):
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        return first(rows)
+
+    monkeypatch.setattr(type(df), "first", planned)
+    with setting(spark, "spark.sql.adaptive.enabled", "false"):
+        got = principal_components(df, names, 2)
+    assert re.findall(r"(\S+ )HashAggregate", plans[0]) == ["*(2) ", "*(1) "]
+    assert spark.conf.get("spark.sql.codegen.maxFields") == "100"
+    vals, vecs = np.linalg.eigh(pd.DataFrame(x).cov().to_numpy())
+    assert np.allclose(np.abs(got), np.abs(vecs[:, np.argsort(vals)[::-1][:2]]), atol=1e-9)
+
+
 def test_window_numbers_only_rows_of_long_keys(spark, monkeypatch):
     """Short keys need no positions; null is a key, and equal rows stay apart."""
     sizes = {None: 5, 1: 3, 2: 40, 3: 16}
