washer_window_pca: number long keys in one run, without a join

Symptom: When every machine is longer than a bucket, its window frames shuffled 489 MB for 2.3 million readings, more than the 373 MB before short keys were told apart.
Evidence: With buckets of 1,000 rows, 130 MB of it went into a join that gave each row the first number of its machine.
Fix: Let numbers run on from one machine to the next. Frames only need the order within a machine, so the join goes.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1151 -> 491 s, shuffle 3.76 -> 1.73 GB, spill 0.00 -> 0.00 GB, read 0.27 -> 0.27 GB, longest task 47 -> 10 s, peak JVM execution memory of a task 403 -> 403 MB; at 6 GB of input CPU 5513 -> 1951 s, shuffle 22.61 -> 10.47 GB, spill 0.00 -> 0.00 GB, read 1.63 -> 1.63 GB, longest task 53 -> 13 s, peak JVM execution memory of a task 805 -> 805 MB; with hot keys, at 1 GB of input CPU 1209 -> 526 s, shuffle 3.74 -> 1.83 GB, spill 0.00 -> 0.00 GB, read 0.27 -> 0.27 GB, longest task 53 -> 11 s, peak JVM execution memory of a task 403 -> 403 MB.

@@ -111,7 +111,8 @@ def forward_window(df: DataFrame, aggregates: dict[str, tuple[str, str]], order_
         return rows.select("*", *[funcs[f](c).over(w).alias(name) for name, (f, c) in aggregates.items()])
 
     short, long = _split_long_keys(df, by, bucket_rows) if by else (df.limit(0), df)
-    idx = ordered_index(long, order_by, by=by, index_col="_idx")
+    # Numbers run on from key to key; the rows of one key follow each other all the same.
+    idx = ordered_index(long, [*by, *order_by], index_col="_idx")
     bucket = F.floor(F.col("_idx") / F.lit(bucket_rows)).cast("long")
     value_cols = sorted({c for _, c in aggregates.values()})
     own = idx.withColumn("_bucket", bucket).withColumn("_copy", F.lit(False))

@@ -150,6 +150,7 @@ def test_window_numbers_only_rows_of_long_keys(spark, monkeypatch):
         expected = [(k, t, i, v, min((w for m, _, j, w in rows if m == k and i <= j <= i + 4 and w is not None), default=None)) for k, t, i, v in rows]
         assert sorted(map(tuple, got.collect()), key=str) == sorted(expected, key=str)
         assert numbered.pop() == long_keys
+        assert "SortMergeJoin" not in got._jdf.queryExecution().executedPlan().toString(), "numbers need no start for each key"
     assert forward_window(df.limit(0), {"lo": ("min", "v")}, ["t", "id"], by=["k"]).count() == 0
 
 
