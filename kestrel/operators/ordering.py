washer_window_pca: drop repeated readings once, not once for each part

Symptom: On 23 million readings with one very long machine, the window features shuffled 2,884 MB and spilled 2,213 MB.
Evidence: Repeated readings were dropped three times: to count rows of machines, for the long machine, and for the others.
Fix: Checkpoint the readings before counting, and take both parts from there.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1151 -> 491 s, shuffle 3.76 -> 1.73 GB, spill 0.00 -> 0.00 GB, read 0.27 -> 0.27 GB, longest task 47 -> 10 s, peak JVM execution memory of a task 403 -> 403 MB; at 6 GB of input CPU 5513 -> 1951 s, shuffle 22.61 -> 10.47 GB, spill 0.00 -> 0.00 GB, read 1.63 -> 1.63 GB, longest task 53 -> 13 s, peak JVM execution memory of a task 805 -> 805 MB; with hot keys, at 1 GB of input CPU 1209 -> 526 s, shuffle 3.74 -> 1.83 GB, spill 0.00 -> 0.00 GB, read 0.27 -> 0.27 GB, longest task 53 -> 11 s, peak JVM execution memory of a task 403 -> 403 MB.

@@ -82,7 +82,10 @@ def _split_long_keys(df: DataFrame, by: list[str] | tuple, most: int) -> tuple[D
     """Rows of keys with up to ``most`` rows, and rows of the longer keys.
 
     At most one key for every ``most`` rows is longer, so a list of them fits into every task.
+    The rows are checkpointed, as they are read once to count them and once for each part.
     """
+    checkpoint_root(df.sparkSession)
+    df = df.checkpoint()
     long_keys = df.groupBy(*by).agg(F.count(F.lit(1)).alias("_rows")).where(F.col("_rows") > most).select(*by)
     found = long_keys.collect()
     if not found:

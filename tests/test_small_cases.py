@@ -154,6 +154,19 @@ def test_window_numbers_only_rows_of_long_keys(spark, monkeypatch):
     assert forward_window(df.limit(0), {"lo": ("min", "v")}, ["t", "id"], by=["k"]).count() == 0
 
 
+def test_window_computes_its_rows_once(spark):
+    computed = spark.sparkContext.accumulator(0)
+
+    def rows(batches):
+        for batch in batches:
+            computed.add(len(batch))
+            yield batch
+
+    df = spark.createDataFrame([(i % 4 // 3, i) for i in range(80)], "k long, t long").mapInPandas(rows, "k long, t long")
+    assert forward_window(df, {"hi": ("max", "t")}, ["t"], following=2, by=["k"], bucket_rows=30).count() == 80
+    assert computed.value == 80
+
+
 def test_ordered_index_does_not_depend_on_partitioning(spark):
     df = spark.createDataFrame([(i, (i * 7919) % 1000) for i in range(1000)], "id long, t long")
     a = ordered_index(df.repartition(7), ["t", "id"], num_partitions=5).select("id", "row_index")
